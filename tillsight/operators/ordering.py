@@ -1,0 +1,37 @@
+"""A global, gap-free row number computed without moving all rows into one task.
+
+``row_number()`` over a window without ``partitionBy`` sends every row to a single partition.
+Instead the frame is range-sorted across all partitions, each row takes its partition index and
+a position that increases within the partition, and a table of one row per partition gives each
+partition's starting offset. That table is bounded by the number of partitions, so it is small
+enough to broadcast whatever the data size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
+    """``df`` with a 1-based position ``name`` in the total order ``order``.
+
+    The order must be total (no ties) for the numbering to be reproducible. The sorted frame is
+    checkpointed, so positions are computed once and both of its readers see the same ones."""
+    ranked = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranked.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+        .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .select("_part", "_first", "_offset")
+    )
+    numbered = ranked.join(F.broadcast(offsets), "_part").withColumn(
+        name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
+    )
+    return numbered.drop("_part", "_pos", "_first", "_offset")

@@ -1,0 +1 @@
+SELECT DISTINCT * EXCLUDE (offline_sale) FROM line_exprs

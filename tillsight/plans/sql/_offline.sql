@@ -1,0 +1,2 @@
+SELECT * REPLACE ('INSTORE' AS type_canal)
+FROM (SELECT DISTINCT * EXCLUDE (offline_sale) FROM line_exprs WHERE offline_sale)

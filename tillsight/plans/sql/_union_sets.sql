@@ -1,0 +1,3 @@
+SELECT * FROM all_channel
+UNION ALL
+SELECT * REPLACE (store_name AS cnt_country_code, cnt_country_code AS store_name) FROM offline

@@ -1,0 +1,2 @@
+-- uses: joined, line_exprs
+SELECT DISTINCT * EXCLUDE (offline_sale) FROM line_exprs

@@ -1,0 +1,2 @@
+-- uses: joined, line_exprs, offline
+SELECT * FROM offline
