@@ -90,7 +90,8 @@ def _split(total: Column, parts: Column, index: Column, units: int) -> Column:
     share = base + F.when(index <= remainder, F.lit(1)).otherwise(F.lit(0))
     if units == 1:
         return share
-    return share.cast("decimal(38,0)") * F.lit(1 / units).cast(f"decimal(1,{len(str(units)) - 1})")
+    scale = len(str(units)) - 1
+    return share.cast("decimal(38,0)") * F.lit(1 / units).cast(f"decimal({scale + 1},{scale})")
 
 
 def prorated_payment_totals(src: Sources, params: ReportParams) -> DataFrame:

@@ -1,0 +1,3 @@
+SELECT * FROM all_channel
+UNION ALL
+SELECT * FROM offline

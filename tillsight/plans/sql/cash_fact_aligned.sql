@@ -1,0 +1,14 @@
+-- uses: joined, line_exprs, all_channel, offline, union_aligned
+SELECT
+    year, month, week, the_transaction_id, cashier_id, cnt_country_code, store_name, store_number,
+    the_date_transaction, type_canal, item_code,
+    CAST(sum(item_quantity) AS BIGINT) AS item_quantity,
+    sku_ean_num, mdl_num_model, model_label, fam_idr_family, family_label, unv_num_univers,
+    unv_label, tdt_serial_number_rfid, cur_code_currency,
+    CAST(sum(tax_amount) AS DECIMAL(38, 4)) AS tax_amount,
+    CAST(sum(amount_excluding_tax) AS DECIMAL(38, 4)) AS amount_excluding_tax,
+    CAST(sum(amount_including_tax) AS DECIMAL(38, 4)) AS amount_including_tax,
+    CAST(sum(discount_amount_including_tax) AS DECIMAL(38, 4)) AS discount_amount_including_tax,
+    tax_rate, tnt_tender_group, mop
+FROM union_aligned
+GROUP BY ALL

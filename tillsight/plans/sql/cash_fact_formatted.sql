@@ -1,0 +1,27 @@
+-- uses: joined, line_exprs, all_channel, offline, union_sets, cash, by_line
+SELECT * REPLACE (
+    CASE WHEN round(CAST(tax_amount AS DECIMAL(38, 4)), 3) IS NULL THEN NULL
+         WHEN abs(round(CAST(tax_amount AS DECIMAL(38, 4)), 3)) >= 1000000000 THEN (CASE WHEN round(CAST(tax_amount AS DECIMAL(38, 4)), 3) < 0 THEN '-' ELSE ' ' END) || '### ### ###.###'
+         ELSE lpad((CASE WHEN round(CAST(tax_amount AS DECIMAL(38, 4)), 3) < 0 THEN '-' ELSE '' END)
+                   || replace(format('{:,}', CAST(trunc(abs(round(CAST(tax_amount AS DECIMAL(38, 4)), 3))) AS BIGINT)), ',', ' ')
+                   || right(CAST(CAST(abs(round(CAST(tax_amount AS DECIMAL(38, 4)), 3)) AS DECIMAL(38, 3)) AS VARCHAR), 4), 16, ' ')
+    END AS tax_amount,
+    CASE WHEN round(CAST(amount_excluding_tax AS DECIMAL(38, 4)), 3) IS NULL THEN NULL
+         WHEN abs(round(CAST(amount_excluding_tax AS DECIMAL(38, 4)), 3)) >= 1000000000 THEN (CASE WHEN round(CAST(amount_excluding_tax AS DECIMAL(38, 4)), 3) < 0 THEN '-' ELSE ' ' END) || '### ### ###.###'
+         ELSE lpad((CASE WHEN round(CAST(amount_excluding_tax AS DECIMAL(38, 4)), 3) < 0 THEN '-' ELSE '' END)
+                   || replace(format('{:,}', CAST(trunc(abs(round(CAST(amount_excluding_tax AS DECIMAL(38, 4)), 3))) AS BIGINT)), ',', ' ')
+                   || right(CAST(CAST(abs(round(CAST(amount_excluding_tax AS DECIMAL(38, 4)), 3)) AS DECIMAL(38, 3)) AS VARCHAR), 4), 16, ' ')
+    END AS amount_excluding_tax,
+    CASE WHEN round(CAST(amount_including_tax AS DECIMAL(38, 4)), 3) IS NULL THEN NULL
+         WHEN abs(round(CAST(amount_including_tax AS DECIMAL(38, 4)), 3)) >= 1000000000 THEN (CASE WHEN round(CAST(amount_including_tax AS DECIMAL(38, 4)), 3) < 0 THEN '-' ELSE ' ' END) || '### ### ###.###'
+         ELSE lpad((CASE WHEN round(CAST(amount_including_tax AS DECIMAL(38, 4)), 3) < 0 THEN '-' ELSE '' END)
+                   || replace(format('{:,}', CAST(trunc(abs(round(CAST(amount_including_tax AS DECIMAL(38, 4)), 3))) AS BIGINT)), ',', ' ')
+                   || right(CAST(CAST(abs(round(CAST(amount_including_tax AS DECIMAL(38, 4)), 3)) AS DECIMAL(38, 3)) AS VARCHAR), 4), 16, ' ')
+    END AS amount_including_tax,
+    CASE WHEN round(CAST(discount_amount_including_tax AS DECIMAL(38, 4)), 3) IS NULL THEN NULL
+         WHEN abs(round(CAST(discount_amount_including_tax AS DECIMAL(38, 4)), 3)) >= 1000000000 THEN (CASE WHEN round(CAST(discount_amount_including_tax AS DECIMAL(38, 4)), 3) < 0 THEN '-' ELSE ' ' END) || '### ### ###.###'
+         ELSE lpad((CASE WHEN round(CAST(discount_amount_including_tax AS DECIMAL(38, 4)), 3) < 0 THEN '-' ELSE '' END)
+                   || replace(format('{:,}', CAST(trunc(abs(round(CAST(discount_amount_including_tax AS DECIMAL(38, 4)), 3))) AS BIGINT)), ',', ' ')
+                   || right(CAST(CAST(abs(round(CAST(discount_amount_including_tax AS DECIMAL(38, 4)), 3)) AS DECIMAL(38, 3)) AS VARCHAR), 4), 16, ' ')
+    END AS discount_amount_including_tax
+) FROM by_line

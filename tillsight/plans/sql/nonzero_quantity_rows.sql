@@ -1,0 +1,2 @@
+-- uses: joined, line_exprs, all_channel, offline, union_sets, cash, spine, comparison
+SELECT * FROM comparison WHERE item_quantity_n <> 0

@@ -1,0 +1,5 @@
+-- uses: joined, line_exprs, all_channel, offline, union_sets, cash, spine
+SELECT *, row_number() OVER (ORDER BY the_date_transaction ASC NULLS LAST, the_date_transaction_comp ASC NULLS LAST,
+    cnt_country_code ASC NULLS LAST, store_number ASC NULLS LAST, store_name ASC NULLS LAST,
+    cur_code_currency ASC NULLS LAST, type_canal ASC NULLS LAST, mop ASC NULLS LAST, unv_label ASC NULLS LAST) AS row_number
+FROM spine

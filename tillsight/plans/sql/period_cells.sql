@@ -1,0 +1,10 @@
+-- uses: joined, line_exprs, all_channel, offline, union_sets, cash
+SELECT store_name, store_number, type_canal, the_date_transaction, mop, cnt_country_code, unv_label,
+    count(*) AS row_count,
+    CAST(sum(item_quantity) AS BIGINT) AS item_quantity,
+    CAST(sum(tax_amount) AS DECIMAL(38, 4)) AS tax_amount,
+    CAST(sum(amount_excluding_tax) AS DECIMAL(38, 4)) AS amount_excluding_tax,
+    CAST(sum(amount_including_tax) AS DECIMAL(38, 4)) AS amount_including_tax,
+    CAST(sum(discount_amount_including_tax) AS DECIMAL(38, 4)) AS discount_amount_including_tax
+FROM cash
+GROUP BY store_name, store_number, type_canal, the_date_transaction, mop, cnt_country_code, unv_label

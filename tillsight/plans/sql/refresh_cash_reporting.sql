@@ -1,0 +1,5 @@
+-- uses: joined, line_exprs, all_channel, offline, union_sets, cash, by_line, spine, comparison
+SELECT 'cash_fact' AS table_name, (SELECT count(*) FROM cash) AS row_count
+UNION ALL SELECT 'cash_fact_formatted', (SELECT count(*) FROM by_line)
+UNION ALL SELECT 'reporting_spine', (SELECT count(*) FROM spine)
+UNION ALL SELECT 'period_comparison', (SELECT count(*) FROM comparison)

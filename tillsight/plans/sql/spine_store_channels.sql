@@ -1,0 +1,4 @@
+-- uses: joined, line_exprs, all_channel, offline, union_sets, cash
+SELECT cnt_country_code, store_name, store_number, cur_code_currency, ch.type_canal
+FROM (SELECT DISTINCT cnt_country_code, store_name, store_number, cur_code_currency FROM cash) s,
+    (VALUES ('INSTORE'), ('OUTSTORE')) ch(type_canal)

@@ -1,0 +1,6 @@
+-- uses: joined, line_exprs, all_channel, offline, union_sets, cash
+SELECT year, week, store_number, type_canal, mop,
+    CAST(sum(item_quantity) AS BIGINT) AS item_quantity,
+    CAST(sum(amount_including_tax) AS DECIMAL(38, 4)) AS amount_including_tax
+FROM cash
+GROUP BY year, week, store_number, type_canal, mop

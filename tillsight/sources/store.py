@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Version of the table layout; a new layout gets a new folder rather than mixing with the old.
+LAYOUT_VERSION = "2"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,7 +62,7 @@ class TableStore:
     def for_dataset(cls, spark: SparkSession, source_dir: str, params: object) -> "TableStore":
         """The store for one source folder and parameter set, inside the shared folder."""
         key = dataset_key(source_dir.rstrip("/"), getattr(params, "key", lambda: params)())
-        return cls(spark, f"{shared_folder(spark)}/tillsight/{key}")
+        return cls(spark, f"{shared_folder(spark)}/tillsight/v{LAYOUT_VERSION}/{key}")
 
     def child(self, name: str) -> "TableStore":
         """A store in a sub-folder, for tables kept apart from this store's."""

@@ -122,11 +122,12 @@ def start_incremental_cash_fact(
 def run_incremental_cash_fact(
     spark: SparkSession, source_dir: str, params: ReportParams, store: TableStore
 ) -> DataFrame:
-    """Bring the store's sales table up to date with every receipt-line file under the source
-    folder's ``transaction_detail.parquet``; return the table."""
+    """Bring the store's sales table up to date with every receipt-line file of the source
+    folder's ``transaction_detail.parquet`` (a file or a folder of part files, new files being
+    picked up by the next run); return the table."""
     src = Sources.load(spark, source_dir)
     query = start_incremental_cash_fact(
-        spark, source_path(source_dir, "transaction_detail"), src, params, store,
+        spark, source_path(source_dir, "transaction_detail") + "*", src, params, store,
         f"{store.root}/_streams/{TABLE}",
     )
     query.awaitTermination()
