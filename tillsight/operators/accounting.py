@@ -35,16 +35,16 @@ MONEY_UNITS = 10_000
 
 
 def receipt_lines(src: Sources, params: ReportParams, require_article: bool = False) -> DataFrame:
-    """One row per in-scope receipt line (transaction, line number) with its store, currency
-    and article, and its five measures.
+    """One row per in-scope receipt line with its store, currency and article, and its five
+    measures, plus ``line_key``: the source row's columns, which identify the line.
 
-    Rows loaded more than once collapse; should two different rows share a line number, the
-    greatest row (in column order) is kept, so the choice is reproducible. The article and
-    currency joins are outer unless ``require_article``: a line without them still counts."""
+    A row loaded more than once is one line. Two different rows that share a transaction id
+    and line number are two lines (a key collision, not a correction), so neither is lost.
+    The article and currency joins are outer unless ``require_article``: a line without them
+    still counts."""
     td = filter_not_canceled(filter_date_window(src.transaction_detail, params.start_date, params.as_of))
-    one_per_line = td.groupBy(TXN, LINE).agg(
-        F.max(F.struct(*[c for c in td.columns if c not in (TXN, LINE)])).alias("_row")
-    ).select(TXN, LINE, "_row.*")
+    source_columns = [c for c in td.columns]
+    one_per_line = td.select(*source_columns, F.struct(*source_columns).alias("line_key")).distinct()
     how = "inner" if require_article else "left"
     stores = listed_stores(src.business_unit.select(*STORE_COLUMNS), params.store_numbers)
     return (
@@ -52,7 +52,7 @@ def receipt_lines(src: Sources, params: ReportParams, require_article: bool = Fa
         .join(src.currency.select("cur_idr_currency", "cur_code_currency"), "cur_idr_currency", how)
         .join(src.sku.select(*SKU_COLUMNS), "sku_idr_sku", how)
         .select(
-            TXN, LINE,
+            TXN, LINE, "line_key",
             F.col("but_num_business_unit").alias("store_number"),
             F.col("but_name_business_unit").alias("store_name"),
             "cnt_country_code",
@@ -107,7 +107,7 @@ def prorated_payment_totals(src: Sources, params: ReportParams) -> DataFrame:
         .join(delivery_channels(src.delivery_detail), TXN)
         .join(known_payments(src.transaction_tender, src.tender_type), TXN)
     )
-    line_window = Window.partitionBy(TXN, LINE)
+    line_window = Window.partitionBy(TXN, LINE, "line_key")
     ordered = line_window.orderBy(
         *[F.col(c).asc_nulls_first() for c in ("type_canal", "mop", "tnt_tender_group", "tax_rate")]
     )
