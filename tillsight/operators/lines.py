@@ -124,12 +124,26 @@ def offline_sale_lines(transaction_detail: DataFrame, business_unit: DataFrame)
     )
 
 
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan yields fewer partitions than the cluster
+    has cores (a small extract in one or a few files), so the joins and aggregates after it use
+    every core; the later operators that group on ``key`` reuse this partitioning. A large input
+    already arrives in many partitions and is left as it is, adding no shuffle."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def scoped_lines(src: Sources, params: ReportParams) -> DataFrame:
     """In-scope receipt lines with their store, currency and article attributes.
 
     The date and status filters reach the Parquet scan; the listed stores (a few rows) join
     first, so every later join sees only the lines of listed stores."""
     td = filter_not_canceled(filter_date_window(src.transaction_detail, params.start_date, params.as_of))
+    td = spread_small_input(td, TXN)
     stores = listed_stores(src.business_unit.select(*STORE_COLUMNS), params.store_numbers)
     currency = src.currency.select("cur_idr_currency", "cur_code_currency")
     return (

@@ -40,19 +40,34 @@ def _side(cells: DataFrame, keys: tuple[str, ...], day_column: str, suffix: str)
 
 
 def period_comparison(spine: DataFrame, cash_fact: DataFrame, params: ReportParams) -> DataFrame:
-    """Each grid row with the five measures for its day (``_n``) and comparison day (``_n_1``)."""
+    """Each grid row with the five measures for its day (``_n``) and comparison day (``_n_1``).
+
+    Each side first keeps only the sales rows of its own days. The predicates name the sales
+    table's ``year`` and ``month`` too (the calendar year and month of its day), so a table
+    stored by month is pruned to the months each side needs."""
     keys = CELL_KEYS + (("cur_code_currency",) if params.match_currency else ())
-    cells = period_cells(cash_fact, keys)
     day = F.col("the_date_transaction")
-    current = _side(
-        cells.where(day.between(F.lit(params.year_start), F.lit(params.as_of))),
-        keys, "the_date_transaction", "_n",
+    year_to_date = (
+        (F.col("year") == params.as_of.year)
+        & (F.col("month") <= params.as_of.month)
+        & day.between(F.lit(params.year_start), F.lit(params.as_of))
     )
-    comparison_days = spine.select(F.col("the_date_transaction_comp").alias("the_date_transaction")).distinct()
-    comparison = _side(
-        cells.join(F.broadcast(comparison_days), "the_date_transaction", "left_semi"),
-        keys, "the_date_transaction_comp", "_n_1",
+    current = _side(period_cells(cash_fact.where(year_to_date), keys), keys, "the_date_transaction", "_n")
+    comp_day = F.col("the_date_transaction_comp")
+    # At most one row per year-to-date day: a bounded broadcast.
+    comparison_days = spine.select(
+        F.year(comp_day).alias("year"), F.month(comp_day).alias("month"), comp_day.alias("the_date_transaction")
+    ).distinct()
+    # The months those days fall in: at most thirteen, known before the scan, so the sales
+    # table is pruned to them statically.
+    months = comparison_days.select("year", "month").distinct().collect()
+    in_months = F.lit(False)
+    for row in months:
+        in_months = in_months | ((F.col("year") == row["year"]) & (F.col("month") == row["month"]))
+    comparison_rows = cash_fact.where(in_months).join(
+        F.broadcast(comparison_days), ["year", "month", "the_date_transaction"], "left_semi"
     )
+    comparison = _side(period_cells(comparison_rows, keys), keys, "the_date_transaction_comp", "_n_1")
     current_keys = list(keys)
     comparison_keys = ["the_date_transaction_comp" if k == "the_date_transaction" else k for k in keys]
     joined = spine.join(current, current_keys, "left").join(comparison, comparison_keys, "left")

@@ -8,7 +8,7 @@ broadcast only after its row count has been checked against a limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import INSTORE, OUTSTORE, ReportParams
@@ -86,9 +86,55 @@ SPINE_ORDER = (
     "the_date_transaction", "the_date_transaction_comp", "cnt_country_code", "store_number",
     "store_name", "cur_code_currency", "type_canal", "mop", "unv_label",
 )
+# The grid's factors, in display order: each sorts on its columns, and the display order of
+# the grid is the lexicographic order of the factors.
+SPINE_FACTORS: tuple[tuple[str, ...], ...] = (
+    ("the_date_transaction", "the_date_transaction_comp"),
+    ("cnt_country_code", "store_number", "store_name", "cur_code_currency"),
+    ("type_canal",),
+    ("mop",),
+    ("unv_label",),
+)
+
+
+def _ranked_members(grid: DataFrame, columns: tuple[str, ...], prefix: str) -> DataFrame:
+    """Distinct values of ``columns`` with their 1-based rank in ascending order, nulls last.
+
+    The member set is small (it is one factor of the grid), so ranking it in one task is cheap."""
+    order = [F.col(c).asc_nulls_last() for c in columns]
+    return grid.select(*columns).distinct().select(
+        *[F.col(c).alias(f"{prefix}{c}") for c in columns],
+        F.row_number().over(Window.orderBy(*order)).alias(f"{prefix}rank"),
+    )
 
 
-def ordered_spine(spine: DataFrame) -> DataFrame:
-    """The grid in display order with each row's 1-based position; nulls sort after values."""
-    order = [F.col(c).asc_nulls_last() for c in SPINE_ORDER]
-    return with_row_number(spine, order).select(*SPINE_COLUMNS, "row_number")
+def ordered_spine(spine: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The grid in display order with each row's 1-based position; nulls sort after values.
+
+    The grid is the full product of its factors and the display order is lexicographic over
+    them, so a row's position follows from its rank in each factor:
+    ``1 + sum((rank_f - 1) * size of the factors after f)``. The factor ranks are small tables
+    broadcast to every task; no global sort is needed. Should the frame not be a full product
+    (checked by counting), positions come from a distributed sort instead."""
+    sizes = [spine.select(*cols).distinct().count() for cols in SPINE_FACTORS]
+    product = 1
+    for size in sizes:
+        product *= size
+    if product != spine.count() or max(sizes, default=0) > max_broadcast_rows:
+        order = [F.col(c).asc_nulls_last() for c in SPINE_ORDER]
+        return with_row_number(spine, order).select(*SPINE_COLUMNS, "row_number")
+    numbered = spine
+    position = F.lit(1).cast("long")
+    for i, cols in enumerate(SPINE_FACTORS):
+        prefix = f"_f{i}_"
+        ranks = _ranked_members(spine, cols, prefix)
+        cond = None
+        for c in cols:
+            eq = numbered[c].eqNullSafe(ranks[f"{prefix}{c}"])
+            cond = eq if cond is None else cond & eq
+        numbered = numbered.join(F.broadcast(ranks), cond)
+        after = 1
+        for size in sizes[i + 1:]:
+            after *= size
+        position = position + (F.col(f"{prefix}rank") - 1).cast("long") * F.lit(after)
+    return numbered.select(*SPINE_COLUMNS, position.alias("row_number"))
