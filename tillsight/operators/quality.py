@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.config import ReportParams
-from tillsight.functions import store_number_from_id
+from tillsight.config import EXCLUDED_STATUS, ReportParams
+from tillsight.functions import format_tax_rate, store_number_from_id
 from tillsight.operators.joins import LINE, TXN, valid_tenders
 from tillsight.operators.lines import filter_date_window, filter_not_canceled, listed_stores
 from tillsight.sources import SOURCE_TABLES, Sources, missing_columns, read_table
@@ -164,3 +164,50 @@ def dropped_lines(src: Sources, params: ReportParams) -> DataFrame:
     )
     reaches = F.col("_any_both") & ~F.col("no_delivery") & ~F.col("no_tender")
     return flagged.where(~reaches).drop("_any_both")
+
+
+# Letters with accents as they appear in the sources' labels, and the plain letters they fold
+# to, position by position.
+ACCENTED = "àâäáãåçéèêëíìîïñóòôöõúùûüýÿÀÂÄÁÃÅÇÉÈÊËÍÌÎÏÑÓÒÔÖÕÚÙÛÜÝ"
+PLAIN = "aaaaaaceeeeiiiinooooouuuuyyAAAAAACEEEEIIIINOOOOOUUUUY"
+
+
+def fold_text(column: str):
+    """Lower-case, without accents and surrounding blanks: how a person reads the label."""
+    return F.lower(F.trim(F.translate(F.col(column), ACCENTED, PLAIN)))
+
+
+def _colliding_variants(df: DataFrame, column: str, count_name: str) -> DataFrame:
+    """Distinct values of ``column`` that fold to the same text as another distinct value, with
+    the folded text and their number of rows. Nulls are not a variant of anything."""
+    per_value = (
+        df.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias(count_name))
+        .withColumn("folded", fold_text(column))
+    )
+    colliding = per_value.groupBy("folded").agg(F.count(F.lit(1)).alias("_variants")).where("_variants > 1")
+    return per_value.join(colliding.select("folded"), "folded").select(column, "folded", count_name)
+
+
+def status_variants(transaction_detail: DataFrame) -> DataFrame:
+    """Receipt statuses written in more than one way ('canceled' / 'CANCELED', 'finished' /
+    'finished '), with their line counts and whether the report's exact status filter keeps
+    them: a variant of 'canceled' is kept, so its lines are reported as sales."""
+    variants = _colliding_variants(transaction_detail, "the_transaction_status", "line_count")
+    return variants.withColumn("kept_by_report", F.col("the_transaction_status") != F.lit(EXCLUDED_STATUS))
+
+
+def universe_label_variants(sku: DataFrame) -> DataFrame:
+    """Universe labels that differ only by case, accents or surrounding blanks. Each variant is
+    a separate member of the reporting grid, so one universe shows as several."""
+    return _colliding_variants(sku, "unv_label", "article_count")
+
+
+def mistyped_tax_rates(taxes: DataFrame) -> DataFrame:
+    """Tax rows whose rate is negative or 100 and above, with the text that keys the sales
+    table (rates of 100 and above all read '##.##')."""
+    rate = F.col("f_amt_percent")
+    return taxes.where((rate < 0) | (rate >= 100)).select(
+        TXN, "ttx_num_line", "txt_tax_name", "f_amt_percent", format_tax_rate("f_amt_percent").alias("tax_rate")
+    )

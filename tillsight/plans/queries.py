@@ -275,6 +275,18 @@ def duplicate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_source_rows(_sources(spark, source_dir))
 
 
+def status_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.status_variants(_sources(spark, source_dir).transaction_detail)
+
+
+def universe_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.universe_label_variants(_sources(spark, source_dir).sku)
+
+
+def mistyped_tax_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.mistyped_tax_rates(_sources(spark, source_dir).transaction_tax)
+
+
 def dropped_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine the in-scope lines that reach no sales row, in their own table."""
     report = _report(spark, source_dir)
