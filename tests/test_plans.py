@@ -55,3 +55,52 @@ def test_comparison_joins_cells_not_rows(src, capsys):
     text = plan_text(periods.period_comparison(grid, cash, PARAMS), capsys)
     assert "CartesianProduct" not in text
     assert "count(1)" in text
+
+
+def test_hot_transaction_is_split_and_result_unchanged(spark, data_dir, capsys):
+    """A third of the lines under one transaction id: adaptive execution splits that id in the
+    joins (the grouping then shuffles on its full key) and the sales table is unchanged."""
+    from pyspark.sql import functions as F
+
+    from tillsight.config import apply_recommended_conf
+
+    apply_recommended_conf(spark)
+    src = Sources.load(spark, os.path.join(data_dir, "sf0.01"))
+    hot = "7-787-999999"
+    skewed = src.replace(
+        transaction_detail=src.transaction_detail.withColumn(
+            "the_transaction_id",
+            F.when(F.col("tdt_num_line") % 3 == 0, F.lit(hot)).otherwise(F.col("the_transaction_id")),
+        ),
+        delivery_detail=src.delivery_detail.unionByName(
+            src.delivery_detail.limit(1).withColumn("the_transaction_id", F.lit(hot))
+        ),
+        transaction_tender=src.transaction_tender.unionByName(
+            src.transaction_tender.limit(1).withColumn("the_transaction_id", F.lit(hot))
+        ),
+    )
+    expected = sorted(map(tuple, lines.cash_fact(lines.line_rows(skewed, PARAMS)).collect()), key=repr)
+    # Test-sized thresholds, so that one transaction of a small extract counts as skewed.
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        df = lines.cash_fact(lines.line_rows(skewed, PARAMS))
+        got = sorted(map(tuple, df.collect()), key=repr)
+        df.explain()
+        plan = capsys.readouterr().out
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert "isFinalPlan=true" in plan
+    assert "SortMergeJoin(skew=true) [the_transaction_id" in plan, [l for l in plan.splitlines() if "Join" in l or "Exchange" in l]
+    assert got == expected

@@ -62,6 +62,29 @@ MONEY_MEASURES: tuple[str, ...] = (
 MEASURES: tuple[str, ...] = ("item_quantity",) + MONEY_MEASURES
 
 
+# Spark settings the report's jobs rely on at scale. Each is applied only where the session
+# leaves it unset, so a cluster's own configuration always wins.
+RECOMMENDED_SPARK_CONF: dict[str, str] = {
+    # Re-plan joins and partition counts from runtime sizes.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The sales table's distinct and sum reuse the join's partitioning on the transaction id.
+    # Should one transaction hold a large share of the lines, split it in the join anyway and
+    # let the aggregate shuffle on its full key (with map-side partial aggregation) instead.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state (distinct line rows, group sums) is kept for all time: keep it on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set each recommended Spark setting that the session does not set itself."""
+    for key, value in RECOMMENDED_SPARK_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+
+
 @dataclasses.dataclass(frozen=True)
 class ReportParams:
     """Parameters of one report run.

@@ -43,8 +43,7 @@ def receipt_lines(src: Sources, params: ReportParams, require_article: bool = Fa
     The article and currency joins are outer unless ``require_article``: a line without them
     still counts."""
     td = filter_not_canceled(filter_date_window(src.transaction_detail, params.start_date, params.as_of))
-    source_columns = [c for c in td.columns]
-    one_per_line = td.select(*source_columns, F.struct(*source_columns).alias("line_key")).distinct()
+    one_per_line = td.distinct().withColumn("line_key", F.struct(*td.columns))
     how = "inner" if require_article else "left"
     stores = listed_stores(src.business_unit.select(*STORE_COLUMNS), params.store_numbers)
     return (

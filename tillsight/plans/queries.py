@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.config import ReportParams
+from tillsight.config import ReportParams, apply_recommended_conf
 from tillsight.operators import accounting, facts, joins, line_rules, lines, periods, quality, spine
 from tillsight.plans.reporting import CashReport
 from tillsight.sources import Sources, TableStore
@@ -46,6 +46,7 @@ def _report(spark: SparkSession, source_dir: str, **options) -> CashReport:
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
+    apply_recommended_conf(spark)
     return Sources.load(spark, source_dir)
 
 

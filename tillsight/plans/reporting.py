@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tillsight.config import ReportParams
+from tillsight.config import ReportParams, apply_recommended_conf
 from tillsight.operators import facts, lines, periods, spine
 from tillsight.sources import Sources, TableStore
 
@@ -58,6 +58,7 @@ class CashReport:
         store: TableStore | None = None,
     ) -> "CashReport":
         """Load and check the sources under ``source_dir``; resolve the run date once."""
+        apply_recommended_conf(spark)
         params = (params or ReportParams()).resolved(spark)
         return cls(Sources.load(spark, source_dir), params, store, source_dir)
 
