@@ -19,3 +19,13 @@ def test_query_matches_reference_sql(spark, data_dir, dataset, name):
     if not os.path.isdir(source_dir):
         pytest.skip(f"no {dataset} tables")
     assert_same_rows(getattr(queries, name)(spark, source_dir), source_dir, load(name))
+
+
+def test_results_stay_readable_while_other_jobs_rewrite(spark, data_dir):
+    source_dir = os.path.join(data_dir, "sf0.001")
+    first = queries.cash_fact(spark, source_dir)
+    expected = first.count()
+    queries.period_comparison(spark, source_dir).count()
+    queries.refresh_cash_reporting(spark, source_dir).count()
+    queries.cash_fact_window_refresh(spark, source_dir).count()
+    assert first.count() == expected

@@ -41,8 +41,15 @@ def report_params(spark: SparkSession, **options) -> ReportParams:
     return params.with_options(**options).resolved(spark)
 
 
-def _report(spark: SparkSession, source_dir: str, **options) -> CashReport:
-    return CashReport.open(spark, source_dir, report_params(spark, **options))
+def _report(spark: SparkSession, source_dir: str, job: str = "", **options) -> CashReport:
+    """The report run of one named job. A job that writes tables gets its own workspace
+    under the dataset's store, so a frame one job returned stays readable while another job
+    rewrites its own tables."""
+    params = report_params(spark, **options)
+    store = None
+    if job:
+        store = TableStore.for_dataset(spark, source_dir, params).child(job)
+    return CashReport.open(spark, source_dir, params, store)
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -88,7 +95,7 @@ def union_line_sets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cash_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the sales table; return it as written."""
-    return _report(spark, source_dir).build_cash_fact()
+    return _report(spark, source_dir, "cash_fact").build_cash_fact()
 
 
 def cash_fact_aligned(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,7 +107,7 @@ def cash_fact_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cash_fact_formatted(spark: SparkSession, source_dir: str) -> DataFrame:
-    report = _report(spark, source_dir)
+    report = _report(spark, source_dir, "cash_fact_formatted")
     return report.build_cash_fact_formatted(report.build_cash_fact())
 
 
@@ -132,17 +139,17 @@ def year_to_date_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reporting_spine(spark: SparkSession, source_dir: str) -> DataFrame:
-    report = _report(spark, source_dir)
+    report = _report(spark, source_dir, "reporting_spine")
     return report.build_reporting_spine(report.build_cash_fact())
 
 
 def ordered_spine(spark: SparkSession, source_dir: str) -> DataFrame:
-    report = _report(spark, source_dir)
+    report = _report(spark, source_dir, "ordered_spine")
     return spine.ordered_spine(report.build_reporting_spine(report.build_cash_fact()))
 
 
-def _comparison(spark: SparkSession, source_dir: str, write: bool, **options) -> DataFrame:
-    report = _report(spark, source_dir, **options)
+def _comparison(spark: SparkSession, source_dir: str, job: str, write: bool, **options) -> DataFrame:
+    report = _report(spark, source_dir, job, **options)
     cash = report.build_cash_fact()
     grid = report.build_reporting_spine(cash)
     if write:
@@ -151,30 +158,29 @@ def _comparison(spark: SparkSession, source_dir: str, write: bool, **options) ->
 
 
 def period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _comparison(spark, source_dir, write=True)
+    return _comparison(spark, source_dir, "period_comparison", write=True)
 
 
 def period_comparison_exact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _comparison(spark, source_dir, write=False, exact_period_totals=True)
+    return _comparison(spark, source_dir, "period_comparison_exact", write=False, exact_period_totals=True)
 
 
 def period_comparison_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _comparison(spark, source_dir, write=False, match_currency=True)
+    return _comparison(spark, source_dir, "period_comparison_by_currency", write=False, match_currency=True)
 
 
 def nonzero_quantity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return periods.nonzero_quantity_rows(_comparison(spark, source_dir, write=True))
+    return periods.nonzero_quantity_rows(_comparison(spark, source_dir, "nonzero_quantity_rows", write=True))
 
 
 def active_payment_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    report = _report(spark, source_dir)
-    comparison = _comparison(spark, source_dir, write=True)
-    return periods.active_payment_preview(comparison, report.params.preview_rows)
+    comparison = _comparison(spark, source_dir, "active_payment_preview", write=True)
+    return periods.active_payment_preview(comparison, report_params(spark).preview_rows)
 
 
 def refresh_cash_reporting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the four report tables in order; return each table's row count."""
-    return _report(spark, source_dir).refresh().row_counts
+    return _report(spark, source_dir, "refresh_cash_reporting").refresh().row_counts
 
 
 # Rules one at a time.
@@ -290,7 +296,7 @@ def mistyped_tax_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dropped_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine the in-scope lines that reach no sales row, in their own table."""
-    report = _report(spark, source_dir)
+    report = _report(spark, source_dir, "dropped_lines")
     return report.store.replace(quality.dropped_lines(report.sources, report.params), "dropped_lines")
 
 
@@ -313,7 +319,7 @@ WINDOW_REFRESH_FROM = dt.date(2023, 3, 1)
 
 def cash_fact_window_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recompute the sales table's days from the refresh date to the run date in place."""
-    return _report(spark, source_dir).refresh_window(WINDOW_REFRESH_FROM)
+    return _report(spark, source_dir, "cash_fact_window_refresh").refresh_window(WINDOW_REFRESH_FROM)
 
 
 def cash_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
