@@ -265,19 +265,21 @@ def cash_fact_from_sets(union_rows: DataFrame) -> DataFrame:
     return sum_measures(union_rows, CASH_FACT_KEYS).select(*LINE_COLUMNS)
 
 
-def cash_fact(rows: DataFrame, align: bool = False) -> DataFrame:
-    """The sales table from line rows in one pass.
-
-    Each row is tagged 0 (all-channel set) and, if offline, also 1 (offline set); rows are made
-    distinct per tag, tag-1 rows are relabelled INSTORE (and swapped unless ``align``), and the
-    measures are summed over the 23 other columns. Nulls group together."""
-    arm = F.explode(
+def tag_line_sets(rows: DataFrame) -> DataFrame:
+    """Each line row once per line set it belongs to: ``line_set`` 0 (all channels) always, and
+    1 (offline) for offline sales. Only the 28 line columns are kept."""
+    line_set = F.explode(
         F.when(F.col("is_offline"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     ).alias("line_set")
-    tagged = rows.select(arm, *LINE_COLUMNS).distinct()
+    return rows.select(line_set, *LINE_COLUMNS)
+
+
+def relabel_line_sets(tagged: DataFrame, align: bool = False) -> DataFrame:
+    """Offline-set rows labelled INSTORE and, unless ``align``, with country and store name
+    exchanged; all-channel rows unchanged. The tag is dropped."""
     offline = F.col("line_set") == 1
     swap = offline if not align else F.lit(False)
-    relabelled = tagged.select(
+    return tagged.select(
         *[
             F.when(offline, F.lit(INSTORE)).otherwise(F.col(c)).alias(c) if c == "type_canal"
             else F.when(swap, F.col("store_name")).otherwise(F.col(c)).alias(c) if c == "cnt_country_code"
@@ -286,4 +288,13 @@ def cash_fact(rows: DataFrame, align: bool = False) -> DataFrame:
             for c in LINE_COLUMNS
         ]
     )
-    return sum_measures(relabelled, CASH_FACT_KEYS).select(*LINE_COLUMNS)
+
+
+def cash_fact(rows: DataFrame, align: bool = False) -> DataFrame:
+    """The sales table from line rows in one pass.
+
+    Rows are tagged with their line sets, made distinct per set, relabelled (offline rows
+    INSTORE, swapped unless ``align``), and the measures are summed over the 23 other columns.
+    Nulls group together."""
+    distinct = tag_line_sets(rows).distinct()
+    return sum_measures(relabel_line_sets(distinct, align), CASH_FACT_KEYS).select(*LINE_COLUMNS)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.config import INSTORE, ReportParams
+from tillsight.config import ReportParams
 from tillsight.operators import lines
 from tillsight.sources import REQUIRED_COLUMNS, Sources, TableStore
 from tillsight.sources.tables import source_path
@@ -32,30 +32,12 @@ TABLE = "cash_fact"
 PARTITIONS = ("year", "month")
 
 
-def _relabel(tagged: DataFrame, align: bool) -> DataFrame:
-    offline = F.col("line_set") == 1
-    swap = offline if not align else F.lit(False)
-    cols = []
-    for c in lines.LINE_COLUMNS:
-        if c == "type_canal":
-            cols.append(F.when(offline, F.lit(INSTORE)).otherwise(F.col(c)).alias(c))
-        elif c == "cnt_country_code":
-            cols.append(F.when(swap, F.col("store_name")).otherwise(F.col(c)).alias(c))
-        elif c == "store_name":
-            cols.append(F.when(swap, F.col("cnt_country_code")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return tagged.select(*cols)
-
-
 def streaming_cash_fact(lines_stream: DataFrame, src: Sources, params: ReportParams) -> DataFrame:
     """The running sales table over a stream of receipt lines, as a streaming aggregate."""
     rows = lines.line_rows(src.replace(transaction_detail=lines_stream), params)
-    arm = F.explode(
-        F.when(F.col("is_offline"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    ).alias("line_set")
-    tagged = rows.select(arm, *lines.LINE_COLUMNS).dropDuplicates()
-    return lines.sum_measures(_relabel(tagged, params.align_union), lines.CASH_FACT_KEYS)
+    distinct = lines.tag_line_sets(rows).dropDuplicates()
+    relabelled = lines.relabel_line_sets(distinct, params.align_union)
+    return lines.sum_measures(relabelled, lines.CASH_FACT_KEYS)
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> object:
