@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import EXCLUDED_STATUS, ReportParams
 from tillsight.functions import format_tax_rate, store_number_from_id
-from tillsight.operators.joins import LINE, TXN, valid_tenders
+from tillsight.operators.joins import LINE, TXN, delivery_channels, known_payments, valid_tenders
 from tillsight.operators.lines import filter_date_window, filter_not_canceled, listed_stores
 from tillsight.sources import SOURCE_TABLES, Sources, missing_columns, read_table
 
@@ -211,3 +211,39 @@ def mistyped_tax_rates(taxes: DataFrame) -> DataFrame:
     return taxes.where((rate < 0) | (rate >= 100)).select(
         TXN, "ttx_num_line", "txt_tax_name", "f_amt_percent", format_tax_rate("f_amt_percent").alias("tax_rate")
     )
+
+
+def multi_channel_transactions(transaction_detail: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Transactions whose delivery rows give more than one channel (a code without a channel
+    counts as one, null), with the channels and the receipt's line rows: each of those lines
+    appears in the sales table once per channel, with its full amounts.
+
+    The channel list of a transaction is built from its distinct channels, so it holds at most
+    three values whatever the number of delivery rows."""
+    channels = delivery_channels(deliveries).groupBy(TXN).agg(
+        F.count(F.lit(1)).alias("channel_count"),
+        F.array_sort(F.collect_list(F.coalesce(F.col("type_canal"), F.lit("")))).alias("channels"),
+    ).where(F.col("channel_count") > 1)
+    lines_per_txn = transaction_detail.groupBy(TXN).agg(F.count(F.lit(1)).alias("line_count"))
+    return channels.join(lines_per_txn, TXN).select(
+        TXN, "channel_count", F.array_join("channels", ",").alias("channels"), "line_count"
+    )
+
+
+def multi_payment_transactions(
+    transaction_detail: DataFrame, tenders: DataFrame, tender_types: DataFrame
+) -> DataFrame:
+    """Transactions paid with more than one known payment type (and group), with the payment
+    types and the receipt's line rows: each of those lines appears in the sales table once per
+    payment type, with its full amounts.
+
+    The list is built from distinct (payment type, group) pairs, so it is bounded by the
+    number of payment types, whatever the number of payment rows."""
+    payments = known_payments(tenders, tender_types).groupBy(TXN).agg(
+        F.count(F.lit(1)).alias("payment_count"),
+        F.array_sort(F.collect_list(F.coalesce(F.col("mop"), F.lit("")))).alias("mops"),
+    ).where(F.col("payment_count") > 1)
+    lines_per_txn = transaction_detail.groupBy(TXN).agg(F.count(F.lit(1)).alias("line_count"))
+    return payments.join(lines_per_txn, TXN).select(
+        TXN, "payment_count", F.array_join("mops", ",").alias("mops"), "line_count"
+    )

@@ -294,6 +294,16 @@ def mistyped_tax_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.mistyped_tax_rates(_sources(spark, source_dir).transaction_tax)
 
 
+def multi_channel_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return quality.multi_channel_transactions(src.transaction_detail, src.delivery_detail)
+
+
+def multi_payment_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return quality.multi_payment_transactions(src.transaction_detail, src.transaction_tender, src.tender_type)
+
+
 def dropped_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine the in-scope lines that reach no sales row, in their own table."""
     report = _report(spark, source_dir, "dropped_lines")
