@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Version of the table layout; a new layout gets a new folder rather than mixing with the old.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def shared_folder(spark: SparkSession) -> str:
