@@ -51,24 +51,29 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> object:
 def merge_updates(store: TableStore, schema, updates: DataFrame, batch_id: int) -> None:
     """Replace, in the written table, every group present in ``updates``; keep all others.
 
-    Only the months of the updated groups are rewritten. The merged months are checkpointed
-    before the rewrite, so the write never reads the partitions it replaces."""
-    updates = updates.select(*schema.names)
-    months = [tuple(r) for r in updates.select(*PARTITIONS).distinct().collect()]
-    if not months:
-        return
-    if store.exists(TABLE):
-        existing = store.read(TABLE, schema)
-        in_months = functools.reduce(
-            lambda a, b: a | b,
-            [(F.col("year") == y) & (F.col("month") == m) for y, m in months],
-        )
-        existing = existing.where(in_months)
-        kept = existing.join(updates, _null_safe_keys(existing, updates, lines.CASH_FACT_KEYS), "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    store.replace_partitions(merged.checkpoint(), TABLE, PARTITIONS)
+    The micro-batch is persisted while it is used (for its months, then for the merge), so its
+    stateful plan runs once. Only the months of the updated groups are rewritten, and the merged
+    months are checkpointed before the rewrite, so the write never reads the partitions it
+    replaces. Re-running a batch after a failure rewrites the same months with the same rows."""
+    updates = updates.select(*schema.names).persist()
+    try:
+        months = [tuple(r) for r in updates.select(*PARTITIONS).distinct().collect()]
+        if not months:
+            return
+        if store.exists(TABLE):
+            existing = store.read(TABLE, schema)
+            in_months = functools.reduce(
+                lambda a, b: a | b,
+                [(F.col("year") == y) & (F.col("month") == m) for y, m in months],
+            )
+            existing = existing.where(in_months)
+            same_group = _null_safe_keys(existing, updates, lines.CASH_FACT_KEYS)
+            merged = existing.join(updates, same_group, "left_anti").unionByName(updates)
+        else:
+            merged = updates
+        store.replace_partitions(merged.checkpoint(), TABLE, PARTITIONS)
+    finally:
+        updates.unpersist()
 
 
 def start_incremental_cash_fact(
