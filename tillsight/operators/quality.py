@@ -6,6 +6,8 @@ map-side partial aggregation, so repeated rows and hot keys are collapsed before
 
 from __future__ import annotations
 
+import concurrent.futures
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +25,19 @@ WELL_FORMED_ID = r"^[0-9]+-[0-9]+-[0-9]+\z"
 def source_column_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source: its row count and the required columns it lacks (',' joined, '' if none).
 
-    Schemas are read from file footers on the driver; the nine row counts run as one job."""
-    parts = []
-    for name in SOURCE_TABLES:
+    Schemas are read from file footers, the nine tables concurrently; the nine row counts run
+    as one job."""
+    def read_or_absent(name: str) -> DataFrame:
         try:
-            df = read_table(spark, source_dir, name)
+            return read_table(spark, source_dir, name)
         except AnalysisException:
             # An absent source has no rows and lacks every required column.
-            df = spark.range(0).select(F.lit(None).alias("_absent"))
+            return spark.range(0).select(F.lit(None).alias("_absent"))
+
+    with concurrent.futures.ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
+        frames = dict(zip(SOURCE_TABLES, pool.map(read_or_absent, SOURCE_TABLES)))
+    parts = []
+    for name, df in frames.items():
         missing = ",".join(missing_columns(df, name))
         parts.append(
             df.agg(F.count(F.lit(1)).alias("row_count")).select(

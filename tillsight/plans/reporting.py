@@ -44,7 +44,7 @@ class CashReport:
         source_dir: str = "",
     ):
         self.sources = sources
-        self.params = params
+        self.params = params.resolved(sources.transaction_detail.sparkSession)
         self.source_dir = source_dir
         self._store = store
         self._rows: DataFrame | None = None

@@ -7,6 +7,7 @@ Only the columns a query uses are read: Spark prunes the rest at the scan.
 
 from __future__ import annotations
 
+import concurrent.futures
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,11 +85,16 @@ class Sources:
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str, check: bool = True) -> "Sources":
-        """Read all nine sources from ``base_dir``; with ``check``, stop on a missing column."""
-        frames = {}
-        for name in SOURCE_TABLES:
-            df = read_table(spark, base_dir, name)
-            frames[name] = require_columns(df, name) if check else df
+        """Read all nine sources from ``base_dir``; with ``check``, stop on a missing column.
+
+        Each read infers the table's schema from its file footers (a small Spark job); the nine
+        reads are independent, so they run concurrently."""
+        with concurrent.futures.ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
+            futures = {name: pool.submit(read_table, spark, base_dir, name) for name in SOURCE_TABLES}
+            frames = {name: future.result() for name, future in futures.items()}
+        if check:
+            for name, df in frames.items():
+                require_columns(df, name)
         return cls(**frames)
 
     def replace(self, **frames: DataFrame) -> "Sources":
