@@ -66,6 +66,7 @@ def test_hot_transaction_is_split_and_result_unchanged(spark, data_dir, capsys):
 
     apply_recommended_conf(spark)
     src = Sources.load(spark, os.path.join(data_dir, "sf0.01"))
+    # A receipt id made up for the test, given to every third line.
     hot = "7-787-999999"
     skewed = src.replace(
         transaction_detail=src.transaction_detail.withColumn(

@@ -13,7 +13,7 @@ from tillsight.sources import SOURCE_TABLES, MissingColumnsError, Sources
 @pytest.fixture(scope="module")
 def broken_dir(spark, data_dir):
     """A copy of the smallest extract whose sku table lacks unv_label and whose currency
-    column names are upper case."""
+    column names are upper case (both defects are made up for the test)."""
     source = os.path.join(data_dir, "sf0.001")
     target = tempfile.mkdtemp(prefix="tillsight-sources-")
     for name in SOURCE_TABLES:
