@@ -98,3 +98,18 @@ def test_stream_equals_batch_build_with_late_and_repeated_rows(spark, data_dir):
     run()
     schema = lines.cash_fact(lines.line_rows(src, PARAMS)).schema
     assert_same_rows(store.read("cash_fact", schema), source_dir, load("cash_fact"))
+
+
+def test_window_refresh_empties_a_month_that_lost_all_its_rows(spark, data_dir):
+    source_dir = os.path.join(data_dir, "odd")
+    full = Sources.load(spark, source_dir)
+    store = TableStore(spark, scratch("store"))
+    CashReport(full, PARAMS, store).build_cash_fact()
+    # March 2023 lines withdrawn from the sources after the table was written.
+    withdrawn = full.replace(
+        transaction_detail=full.transaction_detail.where(F.col("the_date_transaction") < "2023-03-01")
+    )
+    refreshed = CashReport(withdrawn, PARAMS, store).refresh_window(dt.date(2023, 3, 1))
+    assert refreshed.where("year = 2023 AND month = 3").count() == 0
+    expected = lines.cash_fact(lines.line_rows(full, PARAMS)).where("the_date_transaction < '2023-03-01'")
+    assert same_bag(refreshed, expected)

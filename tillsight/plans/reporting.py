@@ -137,8 +137,9 @@ class CashReport:
         Groups dated in the window are rebuilt from the lines of those days only (the date
         filter reaches the scan); rows of other days are kept as written. Only the months the
         window touches are rewritten: their kept rows and the rebuilt groups are checkpointed
-        first, so the rewrite never reads the partitions it replaces. Rerunning gives the same
-        table, so a stop part way is repaired by running again."""
+        first, so the rewrite never reads the partitions it replaces, and a month left without
+        rows is emptied. Rerunning gives the same table, so a stop part way is repaired by
+        running again."""
         table = self.written_cash_fact()
         start = max(refresh_from, self.params.start_date)
         window = dataclasses.replace(self.params, start_date=start)
@@ -147,6 +148,12 @@ class CashReport:
         months = F.lit(start.year * 12 + start.month - 1)
         touched = (F.col("year") * 12 + F.col("month") - 1) >= months
         kept = table.where(touched & ((day < F.lit(start)) | (day > F.lit(self.params.as_of))))
+        # Months of the window as written, and as rebuilt: at most one entry per month each.
+        # A month that had rows and now has none is emptied explicitly after the rewrite.
+        written = {tuple(r) for r in table.where(touched).select(*CASH_FACT_PARTITIONS).distinct().collect()}
         merged = kept.unionByName(rebuilt).checkpoint()
+        refilled = {tuple(r) for r in merged.select(*CASH_FACT_PARTITIONS).distinct().collect()}
         self.store.replace_partitions(merged, "cash_fact", CASH_FACT_PARTITIONS)
+        for year, month in written - refilled:
+            self.store.clear_partition("cash_fact", table.schema, {"year": year, "month": month})
         return self.store.read("cash_fact", table.schema)

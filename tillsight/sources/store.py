@@ -95,6 +95,15 @@ class TableStore:
             .parquet(self.path(name))
         )
 
+    def clear_partition(self, name: str, schema: StructType, values: dict[str, object]) -> None:
+        """Make one partition of table ``name`` empty (an empty file with the table's columns
+        replaces its files); for a partition whose rows all went away, which a dynamic
+        partition overwrite cannot express."""
+        folder = "/".join(f"{k}={v}" for k, v in values.items())
+        columns = [f for f in schema.fields if f.name not in values]
+        empty = self.spark.createDataFrame([], StructType(columns))
+        empty.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Read table ``name`` with ``schema``, columns in the schema's order."""
         df = self.spark.read.schema(schema).parquet(self.path(name))
