@@ -116,11 +116,17 @@ def ordered_spine(spine: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
     ``1 + sum((rank_f - 1) * size of the factors after f)``. The factor ranks are small tables
     broadcast to every task; no global sort is needed. Should the frame not be a full product
     (checked by counting), positions come from a distributed sort instead."""
-    sizes = [spine.select(*cols).distinct().count() for cols in SPINE_FACTORS]
+    # One job: the row count and each factor's number of distinct values (a struct is never
+    # null, so values with null fields count too).
+    counted = spine.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_distinct(F.struct(*cols)).alias(f"size{i}") for i, cols in enumerate(SPINE_FACTORS)],
+    ).first()
+    sizes = [counted[f"size{i}"] for i in range(len(SPINE_FACTORS))]
     product = 1
     for size in sizes:
         product *= size
-    if product != spine.count() or max(sizes, default=0) > max_broadcast_rows:
+    if product != counted["rows"] or max(sizes, default=0) > max_broadcast_rows:
         order = [F.col(c).asc_nulls_last() for c in SPINE_ORDER]
         return with_row_number(spine, order).select(*SPINE_COLUMNS, "row_number")
     numbered = spine
