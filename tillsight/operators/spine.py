@@ -60,6 +60,9 @@ def grid_product(frames: list[DataFrame], max_broadcast_rows: int = MAX_BROADCAS
     def bounded_count(df: DataFrame) -> int:
         return df.limit(max_broadcast_rows + 1).count()
 
+    # Member sets are small; keeping them after counting spares computing them again for the
+    # product. Spark's cleaner releases them once the grid is no longer referenced.
+    frames = [df.persist() for df in frames]
     sized = sorted(((bounded_count(df), i, df) for i, df in enumerate(frames)), reverse=True)
     spark = frames[0].sparkSession
     parallelism = spark.sparkContext.defaultParallelism
