@@ -44,7 +44,7 @@ class PieceEncoder:
         except KeyError:
             if self.chars > STORED_CHARS:
                 self.known, self.chars = {}, 0
-            new = list(set(pieces) - self.known.keys())
+            new = [piece for piece in set(pieces) if piece not in self.known]
             for start in range(0, len(new), 1000):
                 part = new[start : start + 1000]
                 for piece, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
