@@ -8,7 +8,6 @@ follows other characters. A task therefore encodes each distinct piece once with
 from __future__ import annotations
 
 import json
-import os
 import re
 from functools import lru_cache
 
@@ -21,19 +20,40 @@ from tillsight.llm.tables import extended, map_slices
 
 # Characters with Unicode's White_Space property.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# A run of other characters with the white space before it; the next piece starts at white space.
-SPACED_PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-BARE_PIECES = re.compile(f"[^{SPACE}]+")
+# After a run of these letters, white space or this punctuation always starts a new token.
+LETTERS = "[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+"
+WORD = f"{LETTERS}(?![^{SPACE}.,:;!?|%#&*$])"
+# A word, or a run of characters that are no white space, with the white space before it.
+SPACED_PIECES = re.compile(f"[{SPACE}]*(?:{WORD}|[^{SPACE}]+)|[{SPACE}]+")
+BARE_PIECES = re.compile(f"{WORD}|[^{SPACE}]+")
 STORED_CHARS = 8_000_000
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary: printable
+    Latin-1 characters stand for themselves, the other bytes for characters from 256 on."""
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+TO_ALPHABET = {byte: char for char, byte in byte_alphabet().items()}
+
+
 class PieceEncoder:
-    """Encodes texts with a tokenizer file; ids come packed as little-endian 32-bit integers."""
+    """Encodes texts with a tokenizer file; ids come packed as little-endian 32-bit integers.
 
-    def __init__(self, path: str, pieces: re.Pattern):
+    ``spaced``: the vocabulary keeps white space, one space going with the word after it. Otherwise
+    it drops white space and case.
+    """
+
+    def __init__(self, path: str, spaced: bool):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.pieces = pieces
+        self.spaced = spaced
+        self.pieces = SPACED_PIECES if spaced else BARE_PIECES
+        # Such a piece is a single unit for the merges and can skip normalizing and splitting.
+        self.unit = re.compile(f" ?{LETTERS}" if spaced else LETTERS)
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
@@ -44,28 +64,24 @@ class PieceEncoder:
         except KeyError:
             if self.chars > STORED_CHARS:
                 self.known, self.chars = {}, 0
-            new = [piece for piece in set(pieces) if piece not in self.known]
-            for start in range(0, len(new), 1000):
-                part = new[start : start + 1000]
-                for piece, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    self.known[piece] = np.array(made.ids, "<i4").tobytes()
+            for piece in set(pieces):
+                if piece not in self.known:
+                    self.known[piece] = np.array(self._ids(piece), "<i4").tobytes()
                     self.chars += len(piece)
             return b"".join(map(self.known.__getitem__, pieces))
 
+    def _ids(self, piece: str) -> list[int]:
+        if not self.unit.fullmatch(piece):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        piece = piece if self.spaced else piece.lower()
+        merged = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(TO_ALPHABET))
+        return [token.id for token in merged]
+
 
 @lru_cache(maxsize=4)
 def piece_encoder(path: str, spaced: bool) -> PieceEncoder:
     """The task's encoder for a tokenizer file, kept while the Python worker lives."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return PieceEncoder(path, SPACED_PIECES if spaced else BARE_PIECES)
-
-
-def byte_alphabet() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary: printable
-    Latin-1 characters stand for themselves, the other bytes for characters from 256 on."""
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in own]
-    return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
+    return PieceEncoder(path, spaced)
 
 
 @lru_cache(maxsize=4)
