@@ -26,7 +26,7 @@ WORD = f"{LETTERS}(?![^{SPACE}.,:;!?|%#&*$])"
 # A word, or a run of characters that are no white space, with the white space before it.
 SPACED_PIECES = re.compile(f"[{SPACE}]*(?:{WORD}|[^{SPACE}]+)|[{SPACE}]+")
 BARE_PIECES = re.compile(f"{WORD}|[^{SPACE}]+")
-STORED_CHARS = 8_000_000
+STORED_CHARS = 4_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
