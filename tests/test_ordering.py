@@ -1,44 +1,25 @@
-"""Global row numbers: the factor arithmetic and the distributed sort agree with a plain sort."""
+"""Row numbers of the ordered grid agree with a plain sort."""
 
 import datetime as dt
 
-from tillsight.operators.spine import SPINE_COLUMNS, SPINE_ORDER, ordered_spine
+from tillsight.operators.spine import MEMBER_ORDERS, SPINE_COLUMNS, ordered_product
 
-
-def grid_rows(full: bool):
-    days = [dt.date(2023, 1, d) for d in (1, 2, 3)]
-    stores = [("FR", "Lyon", "787", "EUR"), ("BE", None, "775", "EUR"), (None, "X", "1", None)]
-    rows = []
-    for d in days:
-        for country, name, number, currency in stores:
-            for canal in ("INSTORE", "OUTSTORE"):
-                for mop in ("cash", None):
-                    for unv in ("RUN", "run ", None):
-                        rows.append((2023, 1, 1, country, name, number, currency, canal, unv, mop,
-                                     d, d - dt.timedelta(days=364)))
-    return rows if full else rows[::3]
-
-
-def expected_numbers(rows):
-    def key(row):
-        values = dict(zip(SPINE_COLUMNS, row))
-        return tuple((values[c] is None, values[c] if values[c] is not None else 0) for c in SPINE_ORDER)
-
-    return {row: i + 1 for i, row in enumerate(sorted(rows, key=key))}
+DAY, STORE = "the_date_transaction date, the_date_transaction_comp date", (
+    "cnt_country_code string, store_name string, store_number string, cur_code_currency string, type_canal string"
+)
 
 
-def check(spark, rows):
-    schema = ("year int, month int, week int, cnt_country_code string, store_name string, "
-              "store_number string, cur_code_currency string, type_canal string, unv_label string, "
-              "mop string, the_date_transaction date, the_date_transaction_comp date")
-    df = spark.createDataFrame(rows, schema).repartition(4)
-    got = {tuple(r[:-1]): r[-1] for r in ordered_spine(df).collect()}
-    assert got == expected_numbers(rows)
-
-
-def test_full_grid_numbers_by_factor_ranks(spark):
-    check(spark, grid_rows(full=True))
-
-
-def test_partial_grid_falls_back_to_distributed_sort(spark):
-    check(spark, grid_rows(full=False))
+def test_positions_follow_display_order(spark):
+    days = [(2023, 1, 1, dt.date(2023, 1, d), dt.date(2022, 1, d)) for d in (3, 1, 2)]
+    stores = [("FR", "Lyon", "787", "EUR"), ("BE", None, "775", "EUR"), (None, "X", "1", None)]
+    members = [
+        spark.createDataFrame(days, f"year int, month int, week int, {DAY}"),
+        spark.createDataFrame([(*s, c) for s in stores for c in ("OUTSTORE", "INSTORE")], STORE),
+        spark.createDataFrame([("cash",), (None,)], "mop string"),
+        spark.createDataFrame([("RUN",), (None,), ("run ",)], "unv_label string"),
+    ]
+    rows = ordered_product(members).collect()
+    order = [c for columns in MEMBER_ORDERS for c in columns]
+    key = lambda row: tuple((row[c] is None, row[c] or 0) for c in order)
+    assert [r.row_number for r in sorted(rows, key=key)] == list(range(1, 3 * 6 * 2 * 3 + 1))
+    assert set(rows[0].asDict()) == {*SPINE_COLUMNS, "row_number"}

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tillsight.config import ReportParams
+from tillsight.config import ReportParams, apply_recommended_conf
 from tillsight.operators import lines, periods, spine
 from tillsight.sources import Sources
 
@@ -37,6 +37,7 @@ def test_sales_table_sums_in_the_join_partitions(spark, src, capsys):
     """With tables too big to broadcast, the joins on the transaction id shuffle on it; the
     distinct and the sum group by keys that include it, so no exchange sits between the last
     join and the final aggregate."""
+    apply_recommended_conf(spark)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(lines.cash_fact(lines.line_rows(src, PARAMS)), capsys)
@@ -47,12 +48,15 @@ def test_sales_table_sums_in_the_join_partitions(spark, src, capsys):
     assert "SortMergeJoin" in tree
     assert "Exchange" not in top
     assert top.count("HashAggregate") == 4
+    # The lines are shuffled once on the transaction id, for all three joins.
+    shuffles = [node for node in text.split("\n\n") if ") Exchange" in node and "f_qty_item_initial" in node]
+    assert len([node for node in shuffles if "hashpartitioning(the_transaction_id" in node]) == 1
 
 
 def test_comparison_joins_cells_not_rows(src, capsys):
     cash = lines.cash_fact(lines.line_rows(src, PARAMS))
     grid = spine.reporting_spine(cash, src.day_calendar, PARAMS)
-    text = plan_text(periods.period_comparison(grid, cash, PARAMS), capsys)
+    text = plan_text(periods.period_comparison(grid, cash, src.day_calendar, PARAMS), capsys)
     assert "CartesianProduct" not in text
     assert "count(1)" in text
 
@@ -62,8 +66,6 @@ def test_hot_transaction_is_split_and_result_unchanged(spark, data_dir, capsys):
     joins (the grouping then shuffles on its full key) and the sales table is unchanged."""
     from pyspark.sql import functions as F
 
-    from tillsight.config import apply_recommended_conf
-
     apply_recommended_conf(spark)
     src = Sources.load(spark, os.path.join(data_dir, "sf0.01"))
     # A receipt id made up for the test, given to every third line.

@@ -6,11 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.builders import add_transaction, fresh, to_sources
 from tillsight.config import ReportParams
 from tillsight.operators import lines
 from tillsight.plans.reporting import CashReport
-from tillsight.plans.sql import load
 from tillsight.sources import Sources, TableStore
 from tillsight.streaming import incremental
 
@@ -48,56 +47,86 @@ def test_window_refresh_keeps_older_days_and_rebuilds_recent_ones(spark, data_di
     assert sorted(map(tuple, again.collect()), key=repr) == first_rows
 
 
-def _split_lines(spark, source_dir: str, folder: str) -> list[str]:
-    """Receipt lines as several files arriving in turn: recent lines first, a file that
-    repeats rows already sent, and the oldest lines last."""
-    td = spark.read.parquet(os.path.join(source_dir, "transaction_detail.parquet"))
-    parts = [
-        td.where("the_date_transaction >= '2022-07-01'"),
-        td.where("the_date_transaction >= '2022-01-01' AND the_date_transaction < '2022-07-01'"),
-        td.where("the_date_transaction >= '2022-09-01'").limit(500),
-        td.where("the_date_transaction < '2022-01-01'"),
-    ]
-    paths = []
-    for i, part in enumerate(parts):
-        path = os.path.join(folder, f"part-{i}")
-        part.coalesce(1).write.parquet(path)
-        paths.append(path)
-    return paths
-
-
-def test_stream_equals_batch_build_with_late_and_repeated_rows(spark, data_dir):
-    source_dir = os.path.join(data_dir, "odd")
-    src = Sources.load(spark, source_dir)
-    staging = scratch("staging")
-    arrivals = scratch("arrivals")
-    os.makedirs(arrivals)
-    parts = _split_lines(spark, source_dir, staging)
+def test_files_of_any_order_and_age_end_equal_to_a_full_build(spark):
+    """Made-up receipts arrive in files: a recent one, one dated two years earlier, one that repeats a
+    row and adds a line to the first receipt; then a file is replaced under its old name."""
+    rows = fresh()
+    add_transaction(rows, "7-787-2", when=dt.datetime(2021, 1, 4, 10), qty=5)
+    rows["transaction_tax"].append({**rows["transaction_tax"][0], "ttx_num_line": 2})
+    src = to_sources(spark, rows)
+    first, old = rows["transaction_detail"]
+    folder, store = scratch("arrivals"), TableStore(spark, scratch("store"))
+    os.makedirs(folder)
+
+    def arrive(name, lines_of_file, at):
+        frame = to_sources(spark, {**rows, "transaction_detail": lines_of_file}).transaction_detail
+        staged = scratch("staged")
+        frame.coalesce(1).write.parquet(staged)
+        part = next(n for n in os.listdir(staged) if n.endswith(".parquet"))
+        os.replace(os.path.join(staged, part), os.path.join(folder, f"{name}.parquet"))
+        os.utime(os.path.join(folder, f"{name}.parquet"), (at, at))
+
+    def check(lines_so_far):
+        made = incremental.run_incremental_cash_fact(spark, folder, src, PARAMS, store, files_per_batch=1)
+        full = to_sources(spark, {**rows, "transaction_detail": lines_so_far})
+        expected = lines.cash_fact(lines.line_rows(full, PARAMS))
+        columns = ("the_transaction_id", "store_name", "item_quantity", "tax_rate")
+        assert sorted(made.select(*columns).collect()) == sorted(expected.select(*columns).collect())
+        assert same_bag(made, expected)
+
+    now = 1_700_000_000
+    more = {**first, "tdt_num_line": 2, "f_qty_item": 7}
+    arrive("a", [first], now)
+    check([first])
+    arrive("b", [old], now - 30 * 86_400)
+    check([first, old])
+    arrive("c", [first, more], now + 10)
+    check([first, old, more])
+    changed = {**old, "f_qty_item": 9}
+    arrive("b", [changed], now + 20)
+    check([first, changed, more])
+
+
+def test_a_stopped_rewrite_is_finished_on_the_next_start(spark):
+    rows = fresh()
+    add_transaction(rows, "7-787-2", when=dt.datetime(2021, 1, 4, 10), qty=5)
+    report = CashReport(to_sources(spark, rows), PARAMS, TableStore(spark, scratch("store")))
+    table = report.build_cash_fact()
+    months = table.select("year", "month").distinct()
+    expected = sorted(map(tuple, table.collect()), key=repr)
+    # The rewrite is saved, then one month's old folder is already gone when the job stops.
+    saved = table.withColumn("_is_row", F.lit(True)).unionByName(
+        months.select(*[F.col(c) if c in months.columns else F.lit(None).cast(table.schema[c].dataType).alias(c)
+                        for c in table.columns], F.lit(False).alias("_is_row")))
+    report.store.replace(saved, "cash_fact.rewrite")
+    os.rename(report.store.path("cash_fact/year=2021"), scratch("gone"))
+    assert sorted(map(tuple, report.written_cash_fact().collect()), key=repr) == expected
+
+
+def test_an_unfinished_table_does_not_count_as_written(spark):
+    report = CashReport(to_sources(spark, fresh()), PARAMS, TableStore(spark, scratch("store")))
+    report.build_cash_fact()
+    assert report.store.exists("cash_fact")
+    os.rename(report.store.path("cash_fact/_SUCCESS"), scratch("mark"))
+    assert not report.store.exists("cash_fact")
+
+
+def test_grid_follows_the_calendar_and_an_emptied_month(spark):
+    rows = fresh()
+    params = ReportParams(as_of=dt.date(2022, 1, 3))
     store = TableStore(spark, scratch("store"))
-    checkpoint = scratch("checkpoint")
-
-    def arrive(i):
-        for name in os.listdir(parts[i]):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(parts[i], name), os.path.join(arrivals, f"{i}-{name}"))
-
-    def run():
-        query = incremental.start_incremental_cash_fact(
-            spark, arrivals, src, PARAMS, store, checkpoint, files_per_batch=1
-        )
-        query.awaitTermination()
-        return query
-
-    # The first two files arrive, the stream stops, then the rest arrive and it resumes.
-    arrive(0)
-    arrive(1)
-    first = run()
-    assert len([p for p in first.recentProgress if p["numInputRows"] > 0]) == 2
-    arrive(2)
-    arrive(3)
-    run()
-    schema = lines.cash_fact(lines.line_rows(src, PARAMS)).schema
-    assert_same_rows(store.read("cash_fact", schema), source_dir, load("cash_fact"))
+    report = CashReport(to_sources(spark, rows), params, store)
+    result = report.refresh()
+    assert [r.mop for r in result.preview.collect()] == ["cash"]
+    for day in rows["day_calendar"]:
+        day["day_id_day_comp"] = day["day_id_day"] - dt.timedelta(days=371)
+    add_transaction(rows, "7-787-2", when=dt.datetime(2021, 12, 4, 10))
+    rows["transaction_detail"] = rows["transaction_detail"][1:]
+    changed = CashReport(to_sources(spark, rows), params, store)
+    cash = changed.refresh_window(dt.date(2021, 12, 1))
+    assert cash.where("year = 2022").count() == 0 and cash.count() > 0
+    days = changed.build_reporting_spine(cash).select("the_date_transaction", "the_date_transaction_comp").distinct()
+    assert {(d - c).days for d, c in days.collect()} == {371}
 
 
 def test_window_refresh_empties_a_month_that_lost_all_its_rows(spark, data_dir):

@@ -72,9 +72,9 @@ RECOMMENDED_SPARK_CONF: dict[str, str] = {
     # Should one transaction hold a large share of the lines, split it in the join anyway and
     # let the aggregate shuffle on its full key (with map-side partial aggregation) instead.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state (distinct line rows, group sums) is kept for all time: keep it on disk.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A join on (transaction, line) may use a partitioning on the transaction alone, so receipt
+    # lines are shuffled once for all their joins.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

@@ -36,22 +36,23 @@ MONEY_UNITS = 10_000
 
 def receipt_lines(src: Sources, params: ReportParams, require_article: bool = False) -> DataFrame:
     """One row per in-scope receipt line with its store, currency and article, and its five
-    measures, plus ``line_key``: the source row's columns, which identify the line.
+    measures.
 
     A row loaded more than once is one line. Two different rows that share a transaction id
     and line number are two lines (a key collision, not a correction), so neither is lost.
     The article and currency joins are outer unless ``require_article``: a line without them
     still counts."""
     td = filter_not_canceled(filter_date_window(src.transaction_detail, params.start_date, params.as_of))
-    one_per_line = td.distinct().withColumn("line_key", F.struct(*td.columns))
     how = "inner" if require_article else "left"
     stores = listed_stores(src.business_unit.select(*STORE_COLUMNS), params.store_numbers)
+    # Only the listed stores' lines are shuffled to find repeated rows.
+    one_per_line = td.join(stores.select("but_idr_business_unit"), "but_idr_business_unit", "left_semi").distinct()
     return (
         one_per_line.join(stores, "but_idr_business_unit")
         .join(src.currency.select("cur_idr_currency", "cur_code_currency"), "cur_idr_currency", how)
         .join(src.sku.select(*SKU_COLUMNS), "sku_idr_sku", how)
         .select(
-            TXN, LINE, "line_key",
+            TXN, LINE,
             F.col("but_num_business_unit").alias("store_number"),
             F.col("but_name_business_unit").alias("store_name"),
             "cnt_country_code",
@@ -101,26 +102,33 @@ def prorated_payment_totals(src: Sources, params: ReportParams) -> DataFrame:
     Only lines the sales table covers take part (those with an article, a currency, a delivery
     and a payment of known type); each counts once, under its true store."""
     lines = receipt_lines(src, params, require_article=True)
+    # Combinations depend on transaction and line number only: they are numbered once for each.
     combos = (
-        lines.join(line_tax_rates(src.transaction_tax), [TXN, LINE], "left")
+        lines.select(TXN, LINE).distinct()
         .join(delivery_channels(src.delivery_detail), TXN)
         .join(known_payments(src.transaction_tender, src.tender_type), TXN)
+        .join(line_tax_rates(src.transaction_tax), [TXN, LINE], "left")
     )
-    line_window = Window.partitionBy(TXN, LINE, "line_key")
-    ordered = line_window.orderBy(
-        *[F.col(c).asc_nulls_first() for c in ("type_canal", "mop", "tnt_tender_group", "tax_rate")]
+    one_line = Window.partitionBy(TXN, LINE)
+    order = [F.col(c).asc_nulls_first() for c in ("mop", "tnt_tender_group", "type_canal", "tax_rate")]
+    numbered = combos.select(
+        F.col(TXN).alias("_txn"), F.col(LINE).alias("_line"), "mop", "tnt_tender_group",
+        F.count(F.lit(1)).over(one_line).alias("_parts"),
+        F.row_number().over(one_line.orderBy(*order)).alias("_index"),
+        # The first share of a line in its payment group counts the line there.
+        F.row_number().over(Window.partitionBy(TXN, LINE, "mop", "tnt_tender_group").orderBy(*order[2:])).alias("_in_group"),
     )
-    parts = F.count(F.lit(1)).over(line_window)
-    index = F.row_number().over(ordered)
-    shares = combos.select(
+    parts, index = F.col("_parts"), F.col("_index")
+    same_line = (F.col(TXN) == F.col("_txn")) & F.col(LINE).eqNullSafe(F.col("_line"))
+    shares = lines.join(numbered, same_line).select(
         *STORE_DAY_COLUMNS, "mop", "tnt_tender_group",
         _split(F.col("item_quantity"), parts, index, 1).alias("item_quantity"),
         *[_split(F.col(m), parts, index, MONEY_UNITS).cast("decimal(38,4)").alias(m) for m in MONEY_MEASURES],
-        F.lit(1).alias("_line_share"),
+        (F.col("_in_group") == 1).cast("long").alias("_line"),
     )
     keys = STORE_DAY_COLUMNS + ("mop", "tnt_tender_group")
     return shares.groupBy(*keys).agg(
-        F.count("_line_share").alias("line_count"),
+        F.sum("_line").alias("line_count"),
         F.sum("item_quantity").cast("long").alias("item_quantity"),
         *[F.sum(m).cast("decimal(38,4)").alias(m) for m in MONEY_MEASURES],
     ).select(*keys, "line_count", *MEASURES)

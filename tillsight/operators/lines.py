@@ -124,26 +124,12 @@ def offline_sale_lines(transaction_detail: DataFrame, business_unit: DataFrame)
     )
 
 
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan yields fewer partitions than the cluster
-    has cores (a small extract in one or a few files), so the joins and aggregates after it use
-    every core; the later operators that group on ``key`` reuse this partitioning. A large input
-    already arrives in many partitions and is left as it is, adding no shuffle."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def scoped_lines(src: Sources, params: ReportParams) -> DataFrame:
     """In-scope receipt lines with their store, currency and article attributes.
 
     The date and status filters reach the Parquet scan; the listed stores (a few rows) join
     first, so every later join sees only the lines of listed stores."""
     td = filter_not_canceled(filter_date_window(src.transaction_detail, params.start_date, params.as_of))
-    td = spread_small_input(td, TXN)
     stores = listed_stores(src.business_unit.select(*STORE_COLUMNS), params.store_numbers)
     currency = src.currency.select("cur_idr_currency", "cur_code_currency")
     return (
@@ -206,13 +192,14 @@ def line_row_columns() -> list[Column]:
 def joined_lines(src: Sources, params: ReportParams) -> DataFrame:
     """In-scope lines paired with their tax rates (kept when none), channels and known payments.
 
-    The tax join runs first, on (transaction, line); the two joins on the transaction id then
-    share one partitioning, which the later distinct and sum reuse."""
+    All three joins and the later distinct and sum share one partitioning on the transaction id:
+    the tax join, on (transaction, line), comes last and accepts it (see the recommended setting
+    ``spark.sql.requireAllClusterKeysForCoPartition``)."""
     return (
         scoped_lines(src, params)
-        .join(line_tax_rates(src.transaction_tax), [TXN, LINE], "left")
         .join(delivery_channels(src.delivery_detail), TXN)
         .join(known_payments(src.transaction_tender, src.tender_type), TXN)
+        .join(line_tax_rates(src.transaction_tax), [TXN, LINE], "left")
     )
 
 
@@ -235,23 +222,6 @@ def offline_lines(rows: DataFrame) -> DataFrame:
     return distinct.withColumn("type_canal", F.lit(INSTORE))
 
 
-def _swap_labels(df: DataFrame) -> DataFrame:
-    """Exchange country and store name: where the positional union puts offline rows' values."""
-    return df.select(
-        *[
-            F.col("store_name").alias(c) if c == "cnt_country_code"
-            else F.col("cnt_country_code").alias(c) if c == "store_name"
-            else F.col(c)
-            for c in LINE_COLUMNS
-        ]
-    )
-
-
-def union_line_sets(all_channel: DataFrame, offline: DataFrame, align: bool = False) -> DataFrame:
-    """Bag union of the two line sets, offline rows with swapped labels unless ``align``."""
-    return all_channel.unionByName(offline if align else _swap_labels(offline))
-
-
 def sum_measures(df: DataFrame, keys) -> DataFrame:
     """Sum the five measures per group of ``keys``; money as decimal(38,4). An all-null sum is null."""
     return df.groupBy(*keys).agg(
@@ -260,11 +230,6 @@ def sum_measures(df: DataFrame, keys) -> DataFrame:
     )
 
 
-def cash_fact_from_sets(union_rows: DataFrame) -> DataFrame:
-    """The sales table from an already-built union of the two line sets."""
-    return sum_measures(union_rows, CASH_FACT_KEYS).select(*LINE_COLUMNS)
-
-
 def tag_line_sets(rows: DataFrame) -> DataFrame:
     """Each line row once per line set it belongs to: ``line_set`` 0 (all channels) always, and
     1 (offline) for offline sales. Only the 28 line columns are kept."""
@@ -290,11 +255,16 @@ def relabel_line_sets(tagged: DataFrame, align: bool = False) -> DataFrame:
     )
 
 
+def union_line_sets(rows: DataFrame, align: bool = False) -> DataFrame:
+    """Bag union of the two distinct line sets, from one pass over the line rows; offline rows are
+    labelled INSTORE, with country and store name exchanged unless ``align``."""
+    return relabel_line_sets(tag_line_sets(rows).distinct(), align)
+
+
 def cash_fact(rows: DataFrame, align: bool = False) -> DataFrame:
     """The sales table from line rows in one pass.
 
     Rows are tagged with their line sets, made distinct per set, relabelled (offline rows
     INSTORE, swapped unless ``align``), and the measures are summed over the 23 other columns.
     Nulls group together."""
-    distinct = tag_line_sets(rows).distinct()
-    return sum_measures(relabel_line_sets(distinct, align), CASH_FACT_KEYS).select(*LINE_COLUMNS)
+    return sum_measures(union_line_sets(rows, align), CASH_FACT_KEYS).select(*LINE_COLUMNS)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import MEASURES, ReportParams
 from tillsight.operators.facts import CELL_KEYS, period_cells
+from tillsight.operators.spine import year_to_date_days
 
 COMPARISON_KEYS: tuple[str, ...] = (
     "year", "month", "week", "cnt_country_code", "cur_code_currency", "store_name",
@@ -39,7 +40,9 @@ def _side(cells: DataFrame, keys: tuple[str, ...], day_column: str, suffix: str)
     )
 
 
-def period_comparison(spine: DataFrame, cash_fact: DataFrame, params: ReportParams) -> DataFrame:
+def period_comparison(
+    spine: DataFrame, cash_fact: DataFrame, calendar: DataFrame, params: ReportParams
+) -> DataFrame:
     """Each grid row with the five measures for its day (``_n``) and comparison day (``_n_1``).
 
     Each side first keeps only the sales rows of its own days. The predicates name the sales
@@ -53,9 +56,9 @@ def period_comparison(spine: DataFrame, cash_fact: DataFrame, params: ReportPara
         & day.between(F.lit(params.year_start), F.lit(params.as_of))
     )
     current = _side(period_cells(cash_fact.where(year_to_date), keys), keys, "the_date_transaction", "_n")
-    comp_day = F.col("the_date_transaction_comp")
+    comp_day = F.col("day_id_day_comp")
     # At most one row per year-to-date day: a bounded broadcast.
-    comparison_days = spine.select(
+    comparison_days = year_to_date_days(calendar, params).select(
         F.year(comp_day).alias("year"), F.month(comp_day).alias("month"), comp_day.alias("the_date_transaction")
     ).distinct()
     # The months those days fall in: at most thirteen, known before the scan, so the sales

@@ -7,15 +7,16 @@ map-side partial aggregation, so repeated rows and hot keys are collapsed before
 from __future__ import annotations
 
 import concurrent.futures
+import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import EXCLUDED_STATUS, ReportParams
 from tillsight.functions import format_tax_rate, store_number_from_id
 from tillsight.operators.joins import LINE, TXN, delivery_channels, known_payments, valid_tenders
-from tillsight.operators.lines import filter_date_window, filter_not_canceled, listed_stores
+from tillsight.operators.lines import filter_date_window, filter_not_canceled, listed_stores, scoped_lines
 from tillsight.sources import SOURCE_TABLES, Sources, missing_columns, read_table
 
 # A well-formed receipt id: three runs of ASCII digits joined by single '-' characters.
@@ -67,11 +68,6 @@ def orphan_references(src: Sources) -> DataFrame:
 
     known_tender_ids = ids(valid_tenders(src.transaction_tender, src.tender_type))
     checks = [
-        ("detail_sku", td.select("sku_idr_sku"), src.sku.select("sku_idr_sku"), ["sku_idr_sku"]),
-        ("detail_currency", td.select("cur_idr_currency"),
-         src.currency.select("cur_idr_currency"), ["cur_idr_currency"]),
-        ("detail_business_unit", td.select("but_idr_business_unit"),
-         src.business_unit.select("but_idr_business_unit"), ["but_idr_business_unit"]),
         ("detail_delivery", td.select(TXN), ids(src.delivery_detail), [TXN]),
         ("detail_tender", td.select(TXN), known_tender_ids, [TXN]),
         ("delivery_detail", src.delivery_detail.select(TXN), ids(td), [TXN]),
@@ -80,13 +76,26 @@ def orphan_references(src: Sources) -> DataFrame:
         ("tax_line", src.transaction_tax.select(TXN, F.col("ttx_num_line").alias(LINE)),
          td.select(TXN, LINE).distinct(), [TXN, LINE]),
     ]
-    result = None
+    result = _dimension_orphans(src)
     for check in checks:
-        part = _orphans(*check)
-        result = part if result is None else result.unionByName(part)
+        result = result.unionByName(_orphans(*check))
     return result
 
 
+def _dimension_orphans(src: Sources) -> DataFrame:
+    """The checks of the receipt lines' three dimension keys, in one pass over the lines."""
+    lines, counts = src.transaction_detail, []
+    for name, dimension, key in (
+        ("detail_sku", src.sku, "sku_idr_sku"),
+        ("detail_currency", src.currency, "cur_idr_currency"),
+        ("detail_business_unit", src.business_unit, "but_idr_business_unit"),
+    ):
+        known = dimension.select(key).distinct().withColumn(f"_has_{name}", F.lit(True))
+        lines = lines.join(known, key, "left")
+        counts.append(F.struct(F.lit(name).alias("check_name"), F.count_if(F.isnull(f"_has_{name}")).alias("orphan_rows")))
+    return lines.agg(F.array(*counts).alias("checks")).select(F.inline("checks"))
+
+
 def malformed_transaction_ids(transaction_detail: DataFrame) -> DataFrame:
     """Distinct receipt ids not shaped PREFIX-STORE-SEQUENCE, with their number of rows."""
     return (
@@ -254,3 +263,38 @@ def multi_payment_transactions(
     return payments.join(lines_per_txn, TXN).select(
         TXN, "payment_count", F.array_join("mops", ",").alias("mops"), "line_count"
     )
+
+
+def late_receipts(src: Sources, loads: DataFrame, params: ReportParams, previous_run: dt.datetime) -> DataFrame:
+    """Reportable receipt lines dated before the previous report's day but first loaded after that
+    report ran: a full rebuild changes days it had already reported.
+
+    ``loads`` (the_transaction_id, loaded_at) may list a receipt several times; the earliest load
+    counts, and a receipt without a known load time is not late."""
+    day = F.col("the_date_transaction").cast("date")
+    first = loads.groupBy(TXN).agg(F.min("loaded_at").alias("first_loaded_at"))
+    first = first.where(F.col("first_loaded_at") >= F.lit(previous_run.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return (
+        scoped_lines(src, params)
+        .where(day < F.lit(previous_run.date()))
+        .join(first, TXN)
+        .join(src.delivery_detail.select(TXN), TXN, "left_semi")
+        .join(valid_tenders(src.transaction_tender, src.tender_type).select(TXN), TXN, "left_semi")
+        .select(
+            TXN, LINE, day.alias("the_date_transaction"), "but_num_business_unit", "first_loaded_at",
+            F.datediff(F.col("first_loaded_at").cast("date"), day).alias("days_late"),
+        )
+        .distinct()
+    )
+
+
+def universe_translations(cash_fact: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Universe labels of the sales table that name the same universe as another label in use, with
+    their sales rows. ``mapping`` (unv_label, canonical_universe) is applied once; a label without
+    a canonical universe is its own."""
+    labels = cash_fact.where("unv_label IS NOT NULL").groupBy("unv_label").agg(F.count(F.lit(1)).alias("sales_rows"))
+    named = labels.join(mapping.select("unv_label", "canonical_universe").distinct(), "unv_label", "left").select(
+        F.coalesce("canonical_universe", "unv_label").alias("canonical_universe"), "unv_label", "sales_rows"
+    )
+    others = F.count(F.lit(1)).over(Window.partitionBy("canonical_universe"))
+    return named.withColumn("_labels", others).where("_labels > 1").drop("_labels")

@@ -1,19 +1,21 @@
 """The dense reporting grid: every year-to-date day x store x channel x payment type x universe.
 
 Members come from the sales table, so a store without sales has no grid rows, and a null is a
-member like any value. The grid is by definition the product of the member sets; it is built
-by streaming the largest set, spread over all tasks, against broadcasts of the others, each
-broadcast only after its row count has been checked against a limit.
+member like any value. The grid is by definition the product of four member sets. Each set is
+written as a small table first, so Spark plans the product with their real sizes and every build
+reads the sources anew.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import INSTORE, OUTSTORE, ReportParams
 from tillsight.functions import calendar_month, calendar_year, iso_week
-from tillsight.operators.ordering import with_row_number
+from tillsight.sources.store import keep
 
 STORE_MEMBER_COLUMNS = ("cnt_country_code", "store_name", "store_number", "cur_code_currency")
 SPINE_COLUMNS: tuple[str, ...] = (
@@ -21,8 +23,14 @@ SPINE_COLUMNS: tuple[str, ...] = (
     "cur_code_currency", "type_canal", "unv_label", "mop", "the_date_transaction",
     "the_date_transaction_comp",
 )
-# Largest member set that is broadcast to every task when building the grid.
-MAX_BROADCAST_ROWS = 200_000
+# The member sets' columns, in the grid's display order: ordering the grid by all of them is
+# the same as ordering it by each set's own order in turn.
+MEMBER_ORDERS: tuple[tuple[str, ...], ...] = (
+    ("the_date_transaction", "the_date_transaction_comp"),
+    ("cnt_country_code", "store_number", "store_name", "cur_code_currency", "type_canal"),
+    ("mop",),
+    ("unv_label",),
+)
 
 
 def spine_store_channels(cash_fact: DataFrame) -> DataFrame:
@@ -51,99 +59,49 @@ def year_to_date_days(calendar: DataFrame, params: ReportParams) -> DataFrame:
     )
 
 
-def grid_product(frames: list[DataFrame], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The product of several member sets, largest streamed, the others broadcast when small.
-
-    Each set's size is counted (stopping at the limit); the largest set is spread over all
-    tasks so that the product is produced in parallel. A set above the limit is joined without
-    a broadcast."""
-    def bounded_count(df: DataFrame) -> int:
-        return df.limit(max_broadcast_rows + 1).count()
-
-    # Member sets are small; keeping them after counting spares computing them again for the
-    # product. Spark's cleaner releases them once the grid is no longer referenced.
-    frames = [df.persist() for df in frames]
-    sized = sorted(((bounded_count(df), i, df) for i, df in enumerate(frames)), reverse=True)
-    spark = frames[0].sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    grid = sized[0][2].repartition(parallelism)
-    for rows, _, df in sized[1:]:
-        grid = grid.crossJoin(F.broadcast(df) if rows <= max_broadcast_rows else df)
-    return grid
-
-
-def reporting_spine(cash_fact: DataFrame, calendar: DataFrame, params: ReportParams) -> DataFrame:
-    """One row per year-to-date day x store tuple x channel x payment type x universe."""
+def spine_members(cash_fact: DataFrame, calendar: DataFrame, params: ReportParams) -> list[DataFrame]:
+    """The grid's four member sets, in the order of :data:`MEMBER_ORDERS`."""
     days = year_to_date_days(calendar, params).select(
         "year", "month", "week",
         F.col("day_id_day").alias("the_date_transaction"),
         F.col("day_id_day_comp").alias("the_date_transaction_comp"),
     )
-    grid = grid_product(
-        [spine_store_channels(cash_fact), spine_payment_types(cash_fact), spine_universes(cash_fact), days]
-    )
-    return grid.select(*SPINE_COLUMNS)
+    return [days, spine_store_channels(cash_fact), spine_payment_types(cash_fact), spine_universes(cash_fact)]
 
 
-SPINE_ORDER = (
-    "the_date_transaction", "the_date_transaction_comp", "cnt_country_code", "store_number",
-    "store_name", "cur_code_currency", "type_canal", "mop", "unv_label",
-)
-# The grid's factors, in display order: each sorts on its columns, and the display order of
-# the grid is the lexicographic order of the factors.
-SPINE_FACTORS: tuple[tuple[str, ...], ...] = (
-    ("the_date_transaction", "the_date_transaction_comp"),
-    ("cnt_country_code", "store_number", "store_name", "cur_code_currency"),
-    ("type_canal",),
-    ("mop",),
-    ("unv_label",),
-)
+def grid_product(members: list[DataFrame]) -> DataFrame:
+    """Every combination of the member sets' rows. The first two sets' combinations are spread
+    over all tasks before the others multiply them."""
+    first, second, *others = [keep(df) for df in members]
+    grid = first.crossJoin(second).repartition(first.sparkSession.sparkContext.defaultParallelism)
+    for member in others:
+        grid = grid.crossJoin(member)
+    return grid
 
 
-def _ranked_members(grid: DataFrame, columns: tuple[str, ...], prefix: str) -> DataFrame:
-    """Distinct values of ``columns`` with their 1-based rank in ascending order, nulls last.
+def reporting_spine(cash_fact: DataFrame, calendar: DataFrame, params: ReportParams) -> DataFrame:
+    """One row per year-to-date day x store tuple x channel x payment type x universe."""
+    return grid_product(spine_members(cash_fact, calendar, params)).select(*SPINE_COLUMNS)
 
-    The member set is small (it is one factor of the grid), so ranking it in one task is cheap."""
-    order = [F.col(c).asc_nulls_last() for c in columns]
-    return grid.select(*columns).distinct().select(
-        *[F.col(c).alias(f"{prefix}{c}") for c in columns],
-        F.row_number().over(Window.orderBy(*order)).alias(f"{prefix}rank"),
-    )
 
+def ordered_product(members: list[DataFrame]) -> DataFrame:
+    """The product of ``members`` with each row's 1-based position in display order; nulls sort
+    after values.
 
-def ordered_spine(spine: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The grid in display order with each row's 1-based position; nulls sort after values.
-
-    The grid is the full product of its factors and the display order is lexicographic over
-    them, so a row's position follows from its rank in each factor:
-    ``1 + sum((rank_f - 1) * size of the factors after f)``. The factor ranks are small tables
-    broadcast to every task; no global sort is needed. Should the frame not be a full product
-    (checked by counting), positions come from a distributed sort instead."""
-    # One job: the row count and each factor's number of distinct values (a struct is never
-    # null, so values with null fields count too).
-    counted = spine.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_distinct(F.struct(*cols)).alias(f"size{i}") for i, cols in enumerate(SPINE_FACTORS)],
-    ).first()
-    sizes = [counted[f"size{i}"] for i in range(len(SPINE_FACTORS))]
-    product = 1
-    for size in sizes:
-        product *= size
-    if product != counted["rows"] or max(sizes, default=0) > max_broadcast_rows:
-        order = [F.col(c).asc_nulls_last() for c in SPINE_ORDER]
-        return with_row_number(spine, order).select(*SPINE_COLUMNS, "row_number")
-    numbered = spine
+    A row's position follows from its rank in each member set, ``1 + sum((rank - 1) * size of the
+    sets after it)``, so the grid is never sorted. Ranking takes one task per set, which holds
+    one member set and no grid rows."""
+    ranked, sizes = [], []
+    for i, (member, columns) in enumerate(zip(members, MEMBER_ORDERS)):
+        order = Window.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+        ranked.append(keep(member.withColumn(f"_rank{i}", F.row_number().over(order))))
+        sizes.append(ranked[-1].count())
     position = F.lit(1).cast("long")
-    for i, cols in enumerate(SPINE_FACTORS):
-        prefix = f"_f{i}_"
-        ranks = _ranked_members(spine, cols, prefix)
-        cond = None
-        for c in cols:
-            eq = numbered[c].eqNullSafe(ranks[f"{prefix}{c}"])
-            cond = eq if cond is None else cond & eq
-        numbered = numbered.join(F.broadcast(ranks), cond)
-        after = 1
-        for size in sizes[i + 1:]:
-            after *= size
-        position = position + (F.col(f"{prefix}rank") - 1).cast("long") * F.lit(after)
-    return numbered.select(*SPINE_COLUMNS, position.alias("row_number"))
+    for i in range(len(ranked)):
+        position = position + (F.col(f"_rank{i}") - 1) * F.lit(math.prod(sizes[i + 1 :])).cast("long")
+    return grid_product(ranked).select(*SPINE_COLUMNS, position.alias("row_number"))
+
+
+def ordered_spine(cash_fact: DataFrame, calendar: DataFrame, params: ReportParams) -> DataFrame:
+    """The grid with each row's position in display order."""
+    return ordered_product(spine_members(cash_fact, calendar, params))

@@ -16,6 +16,7 @@ from tillsight.config import ReportParams, apply_recommended_conf
 from tillsight.operators import accounting, facts, joins, line_rules, lines, periods, quality, spine
 from tillsight.plans.reporting import CashReport
 from tillsight.sources import Sources, TableStore
+from tillsight.sources.tables import read_table, source_path
 from tillsight.streaming import incremental
 
 # Run date of the current source extract: its receipts end on this day.
@@ -145,7 +146,7 @@ def reporting_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ordered_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     report = _report(spark, source_dir, "ordered_spine")
-    return spine.ordered_spine(report.build_reporting_spine(report.build_cash_fact()))
+    return spine.ordered_spine(report.build_cash_fact(), report.sources.day_calendar, report.params)
 
 
 def _comparison(spark: SparkSession, source_dir: str, job: str, write: bool, **options) -> DataFrame:
@@ -154,7 +155,7 @@ def _comparison(spark: SparkSession, source_dir: str, job: str, write: bool, **o
     grid = report.build_reporting_spine(cash)
     if write:
         return report.build_period_comparison(grid, cash)
-    return periods.period_comparison(grid, cash, report.params)
+    return periods.period_comparison(grid, cash, report.sources.day_calendar, report.params)
 
 
 def period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,6 +311,23 @@ def dropped_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.store.replace(quality.dropped_lines(report.sources, report.params), "dropped_lines")
 
 
+# When the previous report of the current extract ran.
+PREVIOUS_RUN = dt.datetime(2023, 3, 1, 6)
+
+
+def late_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that a full rebuild would move into days the previous report already covered."""
+    report = _report(spark, source_dir)
+    loads = read_table(spark, source_dir, "receipt_load")
+    return quality.late_receipts(report.sources, loads, report.params, PREVIOUS_RUN)
+
+
+def universe_translations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Universe labels in use that name one universe in several languages."""
+    report = _report(spark, source_dir)
+    return quality.universe_translations(report.cash_fact(), read_table(spark, source_dir, "universe_mapping"))
+
+
 # Bookkeeping views.
 
 def accounting_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,4 +354,5 @@ def cash_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring a stream-maintained sales table up to date with all receipt lines; return it."""
     params = report_params(spark)
     store = TableStore.for_dataset(spark, source_dir, params).child("incremental")
-    return incremental.run_incremental_cash_fact(spark, source_dir, params, store)
+    lines_dir = source_path(source_dir, "transaction_detail") + "*"  # a file or a folder of files
+    return incremental.run_incremental_cash_fact(spark, lines_dir, _sources(spark, source_dir), params, store)

@@ -86,7 +86,7 @@ class CashReport:
         return lines.offline_lines(self.line_rows())
 
     def union_line_sets(self) -> DataFrame:
-        return lines.union_line_sets(self.all_channel_lines(), self.offline_lines(), self.params.align_union)
+        return lines.union_line_sets(self.line_rows(), self.params.align_union)
 
     def cash_fact(self) -> DataFrame:
         return lines.cash_fact(self.line_rows(), self.params.align_union)
@@ -99,9 +99,11 @@ class CashReport:
 
     def written_cash_fact(self) -> DataFrame:
         """The sales table as last written, built first if there is none."""
+        schema = self.cash_fact().schema
+        self.store.finish_rewrite("cash_fact", schema, CASH_FACT_PARTITIONS)
         if not self.store.exists("cash_fact"):
             return self.build_cash_fact()
-        return self.store.read("cash_fact", self.cash_fact().schema)
+        return self.store.read("cash_fact", schema)
 
     def build_cash_fact_formatted(self, cash_fact: DataFrame) -> DataFrame:
         return self.store.replace(facts.cash_fact_formatted(cash_fact), "cash_fact_formatted")
@@ -111,7 +113,7 @@ class CashReport:
         return self.store.replace(grid, "reporting_spine")
 
     def build_period_comparison(self, grid: DataFrame, cash_fact: DataFrame) -> DataFrame:
-        comparison = periods.period_comparison(grid, cash_fact, self.params)
+        comparison = periods.period_comparison(grid, cash_fact, self.sources.day_calendar, self.params)
         return self.store.replace(comparison, "period_comparison")
 
     def refresh(self) -> RefreshResult:
@@ -136,24 +138,16 @@ class CashReport:
 
         Groups dated in the window are rebuilt from the lines of those days only (the date
         filter reaches the scan); rows of other days are kept as written. Only the months the
-        window touches are rewritten: their kept rows and the rebuilt groups are checkpointed
-        first, so the rewrite never reads the partitions it replaces, and a month left without
-        rows is emptied. Rerunning gives the same table, so a stop part way is repaired by
-        running again."""
+        window touches are rewritten, and a month left without rows is emptied. A stop part way
+        loses nothing: the next run first finishes the saved rewrite."""
         table = self.written_cash_fact()
         start = max(refresh_from, self.params.start_date)
         window = dataclasses.replace(self.params, start_date=start)
         rebuilt = lines.cash_fact(lines.line_rows(self.sources, window), self.params.align_union)
         day = F.col("the_date_transaction")
         months = F.lit(start.year * 12 + start.month - 1)
-        touched = (F.col("year") * 12 + F.col("month") - 1) >= months
-        kept = table.where(touched & ((day < F.lit(start)) | (day > F.lit(self.params.as_of))))
-        # Months of the window as written, and as rebuilt: at most one entry per month each.
-        # A month that had rows and now has none is emptied explicitly after the rewrite.
-        written = {tuple(r) for r in table.where(touched).select(*CASH_FACT_PARTITIONS).distinct().collect()}
-        merged = kept.unionByName(rebuilt).checkpoint()
-        refilled = {tuple(r) for r in merged.select(*CASH_FACT_PARTITIONS).distinct().collect()}
-        self.store.replace_partitions(merged, "cash_fact", CASH_FACT_PARTITIONS)
-        for year, month in written - refilled:
-            self.store.clear_partition("cash_fact", table.schema, {"year": year, "month": month})
+        written = table.where((F.col("year") * 12 + F.col("month") - 1) >= months)
+        merged = written.where((day < F.lit(start)) | (day > F.lit(self.params.as_of))).unionByName(rebuilt)
+        touched = written.select(*CASH_FACT_PARTITIONS).unionByName(merged.select(*CASH_FACT_PARTITIONS))
+        self.store.replace_partitions(merged, "cash_fact", CASH_FACT_PARTITIONS, touched)
         return self.store.read("cash_fact", table.schema)

@@ -1,9 +1,7 @@
-"""Reference SQL of the report's queries, for DuckDB over the source tables as views.
+"""Reference SQL of some of the report's queries, for DuckDB over the source tables as views.
 
-Each ``<query>.sql`` states what the query of that name returns, written directly as joins and
-groupings over the sources, independently of the Spark code, so that tests can compare the two.
-A file may begin with ``-- uses: a, b`` to prepend the shared fragments ``_a.sql``, ``_b.sql``
-as common table expressions; parameters are the report's fixed values, inline.
+Each ``<query>.sql`` states what the query of that name returns, independently of the Spark code,
+so that tests can compare the two. Parameters are the report's fixed values, inline.
 """
 
 from __future__ import annotations
@@ -13,22 +11,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def _fragment(name: str) -> str:
-    return (_HERE / f"_{name}.sql").read_text().strip()
-
-
 def load(name: str) -> str:
-    """The complete SQL text of query ``name``."""
-    text = (_HERE / f"{name}.sql").read_text()
-    first, _, rest = text.partition("\n")
-    if not first.startswith("-- uses:"):
-        return text
-    ctes = [f"{n} AS (\n{_fragment(n)}\n)" for n in (s.strip() for s in first[8:].split(",")) if n]
-    body = rest.lstrip()
-    if body[:4].upper() == "WITH":
-        return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
-    return "WITH " + ",\n".join(ctes) + "\n" + body
+    """The SQL text of query ``name``."""
+    return (_HERE / f"{name}.sql").read_text()
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
+    return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -6,9 +6,9 @@ report parameters, so runs over different sources or parameters never overwrite
 
 * :meth:`TableStore.replace` rewrites a table whole (Spark's ``overwrite`` mode). A rerun after a
   stop therefore always ends with a complete table built by that rerun.
-* :meth:`TableStore.replace_partitions` rewrites only the partitions present in the frame
-  (dynamic partition overwrite), leaving all others as written. Rewriting the same partitions
-  with the same rows is idempotent, which makes windowed and streaming refreshes safe to retry.
+* :meth:`TableStore.replace_partitions` rewrites some partitions and leaves all others as written.
+  The new rows are first saved whole beside the table; a rewrite that was stopped part way is
+  finished from there on the next start (:meth:`TableStore.finish_rewrite`), so no row is lost.
 
 Partitioned writes are rebalanced on the partition columns first (adaptive execution splits a
 partition that holds too many rows and merges small ones), so each partition gets a few
@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Version of the table layout; a new layout gets a new folder rather than mixing with the old.
@@ -47,6 +48,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Cuts the lineage, survives lost executors, and gives Spark's planner the table's real size,
+    so it broadcasts a small table in later joins and shuffles a large one.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/tillsight/kept/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def dataset_key(*parts: object) -> str:
     return hashlib.sha1("\x1f".join(map(str, parts)).encode()).hexdigest()[:16]
 
@@ -84,21 +97,46 @@ class TableStore:
         return self.read(name, df.schema)
 
     def replace_partitions(
-        self, df: DataFrame, name: str, partition_by: tuple[str, ...]
+        self, df: DataFrame, name: str, partition_by: tuple[str, ...], touched: DataFrame
     ) -> None:
-        """Rewrite only the partitions that ``df`` has rows for; keep every other partition."""
+        """Replace the partitions of table ``name`` that ``touched`` lists by the rows of ``df``, which
+        may read the table itself; a touched partition without rows becomes empty.
+
+        The rows and the list are saved as one table first. Only that complete table is applied,
+        and applying it again gives the same result."""
+        marks = touched.select(*partition_by).distinct().select(
+            *[F.col(c) if c in partition_by else F.lit(None).cast(df.schema[c].dataType).alias(c) for c in df.columns],
+            F.lit(False).alias("_is_row"),
+        )
+        saved = df.withColumn("_is_row", F.lit(True)).unionByName(marks)
+        self.replace(saved, f"{name}.rewrite")
+        self.finish_rewrite(name, df.schema, partition_by)
+
+    def finish_rewrite(self, name: str, schema: StructType, partition_by: tuple[str, ...]) -> None:
+        """Apply the saved rewrite of table ``name``, if a complete one is there, then mark it done by
+        emptying it."""
+        rewrite = f"{name}.rewrite"
+        if not self.exists(rewrite):
+            return
+        saved = self.read(rewrite, StructType([*schema.fields, StructField("_is_row", BooleanType())]))
+        listed = {tuple(r) for r in saved.where("not _is_row").select(*partition_by).collect()}
+        if not listed:
+            return
+        rows = saved.where("_is_row").drop("_is_row")
+        filled = {tuple(r) for r in rows.select(*partition_by).distinct().collect()}
         (
-            df.hint("rebalance", *partition_by)
+            rows.hint("rebalance", *partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
+        for values in listed - filled:
+            self._empty_partition(name, schema, dict(zip(partition_by, values)))
+        self.replace(self.spark.createDataFrame([], saved.schema), rewrite)
 
-    def clear_partition(self, name: str, schema: StructType, values: dict[str, object]) -> None:
-        """Make one partition of table ``name`` empty (an empty file with the table's columns
-        replaces its files); for a partition whose rows all went away, which a dynamic
-        partition overwrite cannot express."""
+    def _empty_partition(self, name: str, schema: StructType, values: dict[str, object]) -> None:
+        """Put an empty file with the table's columns in place of a partition's files."""
         folder = "/".join(f"{k}={v}" for k, v in values.items())
         columns = [f for f in schema.fields if f.name not in values]
         empty = self.spark.createDataFrame([], StructType(columns))
@@ -110,8 +148,6 @@ class TableStore:
         return df.select(*schema.names)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return False
-        return True
+        """Whether table ``name`` was written to its end."""
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
+        return done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done)

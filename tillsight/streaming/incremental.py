@@ -1,124 +1,97 @@
-"""Keep the written sales table current while receipt lines arrive as a stream.
+"""Keep the written sales table current while receipt lines arrive as files.
 
-Receipt lines are read as a file stream; the other sources are read as they stand and joined
-to each micro-batch (stream-static joins). The sales table is a sum over *distinct* line rows,
-so the stream keeps two pieces of state in Spark's state store:
+Every group of the sales table belongs to one transaction. Arrived lines are therefore kept in
+a table, and each micro-batch recomputes the transactions it brings lines of, from all their lines,
+and replaces their rows. Late lines, repeated rows and second lines of an old receipt need no
+special care, and the stream holds no state of its own.
 
-1. the distinct line rows seen so far (``dropDuplicates`` on the set tag and all 28 columns),
-   so a row that arrives twice, or a second line identical to a first, adds nothing;
-2. the running sums per sales-table group (a streaming ``groupBy``), emitted in update mode.
-
-No watermark is set: a line dated long before the others must still reach its group, so state
-is kept for all groups. Each micro-batch's updated groups are merged into the written table by
-rewriting only the months they fall in (existing rows of other groups are kept). Progress and
-state live in the query's checkpoint folder, so a restart resumes where it stopped, and the
-merge of a batch that is re-run after a failure gives the same table.
+A file is read once. If one was replaced under its old name, the next start notices its new
+modification time and builds a new generation of the table from all files.
 """
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.config import ReportParams
 from tillsight.operators import lines
+from tillsight.operators.joins import TXN
 from tillsight.sources import REQUIRED_COLUMNS, Sources, TableStore
-from tillsight.sources.tables import source_path
+from tillsight.sources.store import keep
 
 TABLE = "cash_fact"
+ARRIVED = "arrived_lines"
 PARTITIONS = ("year", "month")
+FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_modification_time")
 
 
-def streaming_cash_fact(lines_stream: DataFrame, src: Sources, params: ReportParams) -> DataFrame:
-    """The running sales table over a stream of receipt lines, as a streaming aggregate."""
-    rows = lines.line_rows(src.replace(transaction_detail=lines_stream), params)
-    distinct = lines.tag_line_sets(rows).dropDuplicates()
-    relabelled = lines.relabel_line_sets(distinct, params.align_union)
-    return lines.sum_measures(relabelled, lines.CASH_FACT_KEYS)
-
-
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> object:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def merge_updates(store: TableStore, schema, updates: DataFrame, batch_id: int) -> None:
-    """Replace, in the written table, every group present in ``updates``; keep all others.
-
-    The micro-batch is persisted while it is used (for its months, then for the merge), so its
-    stateful plan runs once. Only the months of the updated groups are rewritten, and the merged
-    months are checkpointed before the rewrite, so the write never reads the partitions it
-    replaces. Re-running a batch after a failure rewrites the same months with the same rows."""
-    updates = updates.select(*schema.names).persist()
-    try:
-        months = [tuple(r) for r in updates.select(*PARTITIONS).distinct().collect()]
-        if not months:
-            return
-        if store.exists(TABLE):
-            existing = store.read(TABLE, schema)
-            in_months = functools.reduce(
-                lambda a, b: a | b,
-                [(F.col("year") == y) & (F.col("month") == m) for y, m in months],
-            )
-            existing = existing.where(in_months)
-            same_group = _null_safe_keys(existing, updates, lines.CASH_FACT_KEYS)
-            merged = existing.join(updates, same_group, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        store.replace_partitions(merged.checkpoint(), TABLE, PARTITIONS)
-    finally:
-        updates.unpersist()
-
-
-def start_incremental_cash_fact(
-    spark: SparkSession,
-    lines_dir: str,
-    src: Sources,
-    params: ReportParams,
-    store: TableStore,
-    checkpoint_dir: str,
-    files_per_batch: int = 1,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream from ``lines_dir`` (Parquet files of receipt lines, read in arrival
-    order, ``files_per_batch`` files per micro-batch) into the store's sales table."""
-    schema = src.transaction_detail.schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(lines_dir)
-        .select(*REQUIRED_COLUMNS["transaction_detail"])
-    )
-    running = streaming_cash_fact(stream, src, params)
-    table_schema = lines.cash_fact(lines.line_rows(src, params)).schema
-    writer = (
-        running.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: merge_updates(store, table_schema, batch, batch_id))
+def _batch_table(batch_id: int) -> str:
+    return f"{ARRIVED}/batch={batch_id}"
+
+
+def merge_batch(batch: DataFrame, batch_id: int, src: Sources, params: ReportParams, store: TableStore) -> None:
+    """Add a micro-batch of lines to the arrived ones and bring its transactions up to date in the
+    sales table. Running the same batch again gives the same tables."""
+    spark = batch.sparkSession
+    arrived = store.replace(batch, _batch_table(batch_id))
+    touched = keep(arrived.select(TXN).distinct())
+
+    def of_touched(df: DataFrame) -> DataFrame:
+        return df.join(touched, TXN, "left_semi")
+
+    all_lines = spark.read.schema(batch.schema).parquet(store.path(ARRIVED))
+    touched_src = src.replace(
+        transaction_detail=of_touched(all_lines),
+        delivery_detail=of_touched(src.delivery_detail),
+        transaction_tender=of_touched(src.transaction_tender),
+        transaction_tax=of_touched(src.transaction_tax),
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    changed = keep(lines.cash_fact(lines.line_rows(touched_src, params), params.align_union))
+    store.finish_rewrite(TABLE, changed.schema, PARTITIONS)
+    if not store.exists(TABLE):
+        store.replace(changed, TABLE, PARTITIONS)
+        return
+    # Lines are only ever added, so a transaction's old rows lie in the months of its new ones.
+    months = changed.select(*PARTITIONS).distinct()
+    table = store.read(TABLE, changed.schema).join(F.broadcast(months), [*PARTITIONS], "left_semi")
+    others = table.join(touched, TXN, "left_anti").select(*changed.columns)
+    store.replace_partitions(others.unionByName(changed), TABLE, PARTITIONS, months)
+
+
+def current_generation(spark: SparkSession, lines_dir: str, store: TableStore) -> TableStore:
+    """The newest generation's tables, or a new generation if a file it has read was replaced."""
+    files = spark.read.parquet(lines_dir).select(*FILE_COLUMNS).distinct()
+    number = 0
+    while True:
+        generation = store.child(f"generation-{number}")
+        if not generation.exists(_batch_table(0)):
+            return generation
+        seen = spark.read.parquet(generation.path(ARRIVED)).select("file_path", F.col("file_modification_time").alias("read"))
+        if seen.distinct().join(files, "file_path").where("read <> file_modification_time").isEmpty():
+            return generation
+        number += 1
 
 
 def run_incremental_cash_fact(
-    spark: SparkSession, source_dir: str, params: ReportParams, store: TableStore
+    spark: SparkSession, lines_dir: str, src: Sources, params: ReportParams, store: TableStore,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Bring the store's sales table up to date with every receipt-line file of the source
-    folder's ``transaction_detail.parquet`` (a file or a folder of part files, new files being
-    picked up by the next run); return the table."""
-    src = Sources.load(spark, source_dir)
-    query = start_incremental_cash_fact(
-        spark, source_path(source_dir, "transaction_detail") + "*", src, params, store,
-        f"{store.root}/_streams/{TABLE}",
+    """Read every receipt-line file under ``lines_dir`` that has not been read yet, however old its
+    date, and return the sales table. ``files_per_batch`` limits a micro-batch, not the run."""
+    store = current_generation(spark, lines_dir, store)
+    stream = spark.readStream.schema(src.transaction_detail.schema).option("maxFileAge", "100000d")
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    query = (
+        stream.parquet(lines_dir)
+        .select(*REQUIRED_COLUMNS["transaction_detail"], *FILE_COLUMNS)
+        .writeStream.option("checkpointLocation", store.path("stream"))
+        .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, src, params, store))
+        .trigger(availableNow=True)
+        .start()
     )
     query.awaitTermination()
     schema = lines.cash_fact(lines.line_rows(src, params)).schema
-    if not store.exists(TABLE):
-        return spark.createDataFrame([], schema)
-    return store.read(TABLE, schema)
+    store.finish_rewrite(TABLE, schema, PARTITIONS)
+    return store.read(TABLE, schema) if store.exists(TABLE) else spark.createDataFrame([], schema)
