@@ -1,29 +1,18 @@
-"""Shared helpers: intermediate tables and row-wise Arrow stages."""
+"""Shared helpers: intermediate tables (``keep``) and row-wise Arrow stages."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillsight.sources.store import shared_folder
-
-ROWS_PER_SLICE = 256
+from tillsight.sources.store import keep
 
+__all__ = ["keep", "extended", "map_slices", "ROWS_PER_SLICE"]
 
-def keep(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new table in the cluster's shared folder and read it back.
-
-    Cuts the lineage, survives lost executors, and gives Spark's planner the table's real size,
-    so it broadcasts a small table in later joins and shuffles a large one.
-    """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/tillsight/llm/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+ROWS_PER_SLICE = 256
 
 
 def extended(schema: StructType, added: str) -> StructType:
