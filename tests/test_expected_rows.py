@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from tests.builders import add_transaction, fresh, line, to_sources
 from tillsight.config import ReportParams
-from tillsight.operators import accounting, facts, joins, line_rules, lines, quality
+from tillsight.operators import accounting, facts, joins, line_rules, lines, performance, quality
 
 PARAMS = ReportParams(as_of=dt.date(2022, 1, 3))
 TXN = "7-787-1"
@@ -141,6 +141,50 @@ def test_late_receipts_use_the_first_known_load(spark):
     assert values(late, "the_transaction_id", "first_loaded_at", "days_late") == [("7-787-2", dt.datetime(2022, 1, 3, 2), 2)]
 
 
+def test_data_gaps_end_at_days_with_receipts(spark):
+    rows = fresh()
+    rows["transaction_detail"] += [line(when=dt.datetime(2021, 6, 1, 23), the_transaction_status="canceled")] * 2
+    gaps = values(quality.store_data_gaps(to_sources(spark, rows), PARAMS), "but_num_business_unit", "first_day", "last_day", "day_count")
+    assert [g[1:] for g in gaps if g[0] == 787] == [
+        (dt.date(2021, 1, 1), dt.date(2021, 5, 31), 151), (dt.date(2021, 6, 2), dt.date(2022, 1, 2), 215)
+    ]
+    others = [g for g in gaps if g[0] != 787]
+    assert len(others) == len(PARAMS.store_numbers) - 1
+    assert {g[1:] for g in others} == {(dt.date(2021, 1, 1), dt.date(2022, 1, 3), 368)}
+
+
+def test_reconciliation_explains_every_amount(spark):
+    """Lines of 24.00: one with two channels and two payments, its look-alike under another number
+    and no tax row, one without an article, one without a currency, and one offline sale."""
+    rows = fresh()
+    rows["transaction_detail"] += [line(), line(num=2), line(num=3, sku_idr_sku=None), line(num=4, cur_idr_currency=99)]
+    rows["delivery_detail"].append(delivery(TXN, 1))
+    rows["transaction_tender"].append(payment(TXN, 1))
+    add_transaction(rows, "7-787-2", the_to_type="offline")
+    made = accounting.sales_reconciliation(to_sources(spark, rows), PARAMS)
+    assert values(
+        made, "cur_code_currency", "received_amount", "dropped_amount", "merged_amount", "repeated_amount",
+        "offline_amount", "sales_table_amount",
+    ) == [("EUR", *map(Decimal, (96, -24, -24, 168, 24, 240))), (None, *map(Decimal, (24, -24, 0, 0, 0, 0)))]
+
+
+def test_performance_merges_universes_and_ignores_further_payments(spark):
+    rows = fresh()
+    rows["sku"].append({**rows["sku"][0], "sku_idr_sku": 43, "unv_label": "Course"})
+    rows["sku"].append({**rows["sku"][0], "sku_idr_sku": 44, "unv_label": "GOLF"})
+    add_transaction(rows, "7-787-2", when=dt.datetime(2022, 1, 2, 9), sku_idr_sku=43)
+    add_transaction(rows, "7-787-3", when=dt.datetime(2021, 1, 4, 9))
+    add_transaction(rows, "7-787-4", when=dt.datetime(2022, 1, 1, 9), sku_idr_sku=44)
+    add_transaction(rows, "7-787-5", when=dt.datetime(2021, 7, 1, 9))
+    rows["transaction_tender"].append(payment(TXN, 1))
+    rows["delivery_detail"].append(delivery(TXN, 1))
+    mapping = spark.createDataFrame([("Course", "RUN"), ("GOLF", None)], "unv_label string, canonical_universe string")
+    made = performance.year_to_date_performance(to_sources(spark, rows), PARAMS, mapping)
+    assert values(made, "universe", "item_quantity_n", "amount_including_tax_n", "amount_including_tax_n_1", "growth") == [
+        ("GOLF", 2, Decimal(24), Decimal(0), None), ("RUN", 4, Decimal(48), Decimal(24), 1.0)
+    ]
+
+
 def test_universe_translations_need_two_labels_in_use(spark):
     cash = spark.createDataFrame([("HIKING",), ("Rando",), ("Rando",), ("GOLF",), (None,)], "unv_label string")
     mapping = spark.createDataFrame(

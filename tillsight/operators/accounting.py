@@ -6,7 +6,8 @@ line reports) but fix the multiplicity:
 
 * :func:`accounting_sales_totals` counts each line once per store and day;
 * :func:`prorated_payment_totals` splits each line across its (channel, payment type, payment
-  group, tax rate) combinations, so per-payment totals add up to the line totals exactly.
+  group, tax rate) combinations, so per-payment totals add up to the line totals exactly;
+* :func:`sales_reconciliation` explains the way from the receipts' amounts to the sales table's.
 """
 
 from __future__ import annotations
@@ -15,15 +16,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import MEASURES, MONEY_MEASURES, ReportParams
-from tillsight.functions import transaction_day
-from tillsight.operators.joins import LINE, TXN, delivery_channels, known_payments, line_tax_rates
+from tillsight.functions import amount_including_tax, store_number_from_id, transaction_day, use_initial
+from tillsight.operators.joins import (
+    LINE,
+    TXN,
+    delivery_channels,
+    known_payments,
+    line_tax_rates,
+    valid_tenders,
+)
 from tillsight.operators.lines import (
+    SALE_COLUMNS,
     SKU_COLUMNS,
     STORE_COLUMNS,
     filter_date_window,
     filter_not_canceled,
     line_measures,
+    line_rows,
     listed_stores,
+    tag_line_sets,
 )
 from tillsight.sources import Sources
 
@@ -132,3 +143,65 @@ def prorated_payment_totals(src: Sources, params: ReportParams) -> DataFrame:
         F.sum("item_quantity").cast("long").alias("item_quantity"),
         *[F.sum(m).cast("decimal(38,4)").alias(m) for m in MONEY_MEASURES],
     ).select(*keys, "line_count", *MEASURES)
+
+
+RECONCILED_BY = ("store_number", "the_date_transaction", "cur_code_currency")
+
+
+def _received_amounts(src: Sources, params: ReportParams) -> DataFrame:
+    """Per in-scope source row, fully equal rows once: its amount, and the same amount negated where a
+    missing article, currency, delivery or known payment drops it."""
+    td = filter_not_canceled(filter_date_window(src.transaction_detail, params.start_date, params.as_of))
+    stores = listed_stores(src.business_unit, params.store_numbers).select("but_idr_business_unit")
+    partners = (
+        (src.delivery_detail.select(TXN).distinct(), TXN, "_delivery"),
+        (valid_tenders(src.transaction_tender, src.tender_type).select(TXN).distinct(), TXN, "_payment"),
+        (src.sku.select("sku_idr_sku", "sku_num_sku_r3", "fam_idr_family"), "sku_idr_sku", "_article"),
+        (src.currency.select("cur_idr_currency", "cur_code_currency"), "cur_idr_currency", "_currency"),
+    )
+    rows = td.join(stores, "but_idr_business_unit", "left_semi")
+    for partner, key, found in partners:
+        rows = rows.join(partner.withColumn(found, F.lit(True)), key, "left")
+    # Repeated rows go after the joins: they lie in one partition there.
+    amount = F.when(F.col("_article"), amount_including_tax(use_initial())).otherwise(F.col("f_to_tax_in"))
+    complete = F.col("_delivery") & F.col("_payment") & F.col("_article") & F.col("_currency")
+    return rows.distinct().select(
+        store_number_from_id().alias("store_number"),
+        transaction_day("the_date_transaction").alias("the_date_transaction"),
+        "cur_code_currency",
+        amount.alias("received"),
+        F.when(complete.isNull(), -amount).alias("dropped"),
+    )
+
+
+def sales_reconciliation(src: Sources, params: ReportParams) -> DataFrame:
+    """Per store number, day and currency of the source rows, how their amounts including tax become
+    the sales table's: what is received, dropped for a missing partner, merged because two lines
+    look alike, repeated for several channels, payments or tax rates, and added again as offline
+    lines. The five amounts add up to ``sales_table_amount``."""
+    amount, everywhere = F.col("amount_including_tax"), F.col("line_set") == 0
+    sales = (
+        tag_line_sets(line_rows(src, params)).distinct()
+        .groupBy("line_set", *SALE_COLUMNS).agg(F.sum(amount).alias("_repeated"))
+        .select(
+            *RECONCILED_BY,
+            F.when(everywhere, amount).alias("net"),
+            F.when(everywhere, F.col("_repeated")).alias("all_channels"),
+            F.when(~everywhere, F.col("_repeated")).alias("offline"),
+        )
+    )
+    parts = ("received", "dropped", "net", "all_channels", "offline")
+    totals = (
+        _received_amounts(src, params).unionByName(sales, allowMissingColumns=True)
+        .groupBy(*RECONCILED_BY).agg(*[F.coalesce(F.sum(p), F.lit(0)).alias(p) for p in parts])
+    )
+    received, dropped, net, all_channels, offline = map(F.col, parts)
+    amounts = {
+        "received_amount": received,
+        "dropped_amount": dropped,
+        "merged_amount": net - received - dropped,
+        "repeated_amount": all_channels - net,
+        "offline_amount": offline,
+        "sales_table_amount": all_channels + offline,
+    }
+    return totals.select(*RECONCILED_BY, *[a.cast("decimal(38,4)").alias(name) for name, a in amounts.items()])

@@ -50,6 +50,7 @@ from tillsight.operators.joins import (
     delivery_channels,
     known_payments,
     line_tax_rates,
+    valid_tenders,
 )
 from tillsight.sources import Sources
 
@@ -64,6 +65,10 @@ LINE_COLUMNS: tuple[str, ...] = (
 )
 # The sales table's grouping keys: every line column but the five measures.
 CASH_FACT_KEYS: tuple[str, ...] = tuple(c for c in LINE_COLUMNS if c not in MEASURES)
+# What is left of a line row without the columns that repeat it: channel, payment and tax rate.
+SALE_COLUMNS: tuple[str, ...] = tuple(
+    c for c in LINE_COLUMNS if c not in ("type_canal", "mop", "tnt_tender_group", "tax_rate")
+)
 
 SKU_COLUMNS = (
     "sku_idr_sku", "sku_num_sku_r3", "sku_ean_num", "mdl_num_model", "mdl_label",
@@ -208,6 +213,19 @@ def line_rows(src: Sources, params: ReportParams) -> DataFrame:
     return joined_lines(src, params).select(*line_row_columns(), is_offline_sale().alias("is_offline"))
 
 
+def sale_lines(src: Sources, params: ReportParams) -> DataFrame:
+    """The all-channel lines, each once whatever its channels, payments and tax rates.
+
+    Deliveries and payments only have to exist, so they never multiply the lines."""
+    covered = (
+        scoped_lines(src, params)
+        .join(src.delivery_detail.select(TXN), TXN, "left_semi")
+        .join(valid_tenders(src.transaction_tender, src.tender_type).select(TXN), TXN, "left_semi")
+    )
+    columns = [column for name, column in zip(LINE_COLUMNS, line_row_columns()) if name in SALE_COLUMNS]
+    return covered.select(*columns).distinct()
+
+
 def all_channel_lines(rows: DataFrame) -> DataFrame:
     """Distinct line rows over all channels."""
     return rows.select(*LINE_COLUMNS).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import EXCLUDED_STATUS, ReportParams
-from tillsight.functions import format_tax_rate, store_number_from_id
+from tillsight.functions import format_tax_rate, store_number_from_id, transaction_day
 from tillsight.operators.joins import LINE, TXN, delivery_channels, known_payments, valid_tenders
 from tillsight.operators.lines import filter_date_window, filter_not_canceled, listed_stores, scoped_lines
 from tillsight.sources import SOURCE_TABLES, Sources, missing_columns, read_table
@@ -288,6 +288,34 @@ def late_receipts(src: Sources, loads: DataFrame, params: ReportParams, previous
     )
 
 
+def store_data_gaps(src: Sources, params: ReportParams) -> DataFrame:
+    """Longest runs of days, from the start date to the run date, on which a listed store number has
+    no receipt line of any status. The reporting grid shows them as days without sales.
+
+    The days just outside the window stand for days with data, so a store without any has one gap."""
+    stores = listed_stores(src.business_unit, params.store_numbers).select("but_idr_business_unit", "but_num_business_unit")
+    lines = filter_date_window(src.transaction_detail, params.start_date, params.as_of)
+    seen = lines.join(stores, "but_idr_business_unit").select(
+        "but_num_business_unit", transaction_day("the_date_transaction").alias("day")
+    )
+    numbers = F.array(*[F.lit(n).cast("long") for n in sorted(set(params.store_numbers))])
+    one = dt.timedelta(days=1)
+    ends = F.array(F.lit(params.start_date - one), F.lit(params.as_of + one))
+    outside = src.transaction_detail.sparkSession.range(1).select(F.explode(numbers).alias("but_num_business_unit"))
+    outside = outside.select("but_num_business_unit", F.explode(ends).alias("day"))
+    before = F.lag("day").over(Window.partitionBy("but_num_business_unit").orderBy("day"))
+    return (
+        outside.unionByName(seen).distinct().withColumn("before", before)
+        .select(
+            "but_num_business_unit",
+            F.date_add("before", 1).alias("first_day"),
+            F.date_sub("day", 1).alias("last_day"),
+            (F.datediff("day", "before") - 1).alias("day_count"),
+        )
+        .where("day_count > 0")
+    )
+
+
 def universe_translations(cash_fact: DataFrame, mapping: DataFrame) -> DataFrame:
     """Universe labels of the sales table that name the same universe as another label in use, with
     their sales rows. ``mapping`` (unv_label, canonical_universe) is applied once; a label without

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import ReportParams, apply_recommended_conf
-from tillsight.operators import accounting, facts, joins, line_rules, lines, periods, quality, spine
+from tillsight.operators import accounting, facts, joins, line_rules, lines, performance, periods, quality, spine
 from tillsight.plans.reporting import CashReport
 from tillsight.sources import Sources, TableStore
 from tillsight.sources.tables import read_table, source_path
@@ -328,8 +328,26 @@ def universe_translations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.universe_translations(report.cash_fact(), read_table(spark, source_dir, "universe_mapping"))
 
 
+def store_data_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of days without any receipt from a listed store."""
+    return quality.store_data_gaps(_sources(spark, source_dir), report_params(spark))
+
+
 # Bookkeeping views.
 
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the amounts on source receipts become those of the sales table."""
+    report = _report(spark, source_dir)
+    return accounting.sales_reconciliation(report.sources, report.params)
+
+
+def year_to_date_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of each store and universe against the comparison days, each sale counted once."""
+    report = _report(spark, source_dir)
+    mapping = read_table(spark, source_dir, "universe_mapping")
+    return performance.year_to_date_performance(report.sources, report.params, mapping)
+
+
 def accounting_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     report = _report(spark, source_dir)
     return accounting.accounting_sales_totals(report.sources, report.params)
