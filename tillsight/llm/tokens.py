@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -95,6 +96,11 @@ def token_bytes(path: str) -> list[bytes]:
     return [table.get(i, b"") for i in range(max(table) + 1)]
 
 
+@lru_cache(maxsize=4)
+def token_table(path: str) -> pa.BinaryArray:
+    return pa.array(token_bytes(path), pa.binary())
+
+
 def _packed(parts: list[bytes]) -> pa.ListArray:
     ends = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
@@ -148,8 +154,12 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     at, names = encoded.columns.index(ids), [*encoded.columns, "decoded"]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bytes_of = token_bytes(tokenizer).__getitem__
-        made = [b"".join(map(bytes_of, row or ())) for row in batch.column(at).to_pylist()]
-        return pa.record_batch([*batch.columns, pa.array(made, pa.binary())], names)
+        column = batch.column(at)
+        tokens = token_table(tokenizer).take(column.flatten())
+        # The taken tokens lie end to end in one buffer: a row is the stretch that its tokens fill.
+        token_ends = np.cumsum(np.concatenate(([0], pc.binary_length(tokens))), dtype=np.int32)
+        row_ends = np.cumsum(np.concatenate(([0], pc.fill_null(pc.list_value_length(column), 0))), dtype=np.int64)
+        buffers = [None, pa.py_buffer(token_ends[row_ends]), tokens.buffers()[2] or pa.py_buffer(b"")]
+        return pa.record_batch([*batch.columns, pa.Array.from_buffers(pa.binary(), len(column), buffers)], names)
 
     return map_slices(encoded, run, extended(encoded.schema, "decoded binary"))
