@@ -84,6 +84,19 @@ def test_every_near_vector_is_found_among_copies_and_odd_rows(spark):
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in found] == [(0, i, 29 + i, 0.0) for i in range(1, 6)]
 
 
+def test_ties_go_to_the_smaller_id(spark):
+    rng = np.random.default_rng(3)
+    matrix = rng.integers(-1, 2, (90, 4)) * 1.0
+    rows = [(int(i), v.tolist()) for i, v in zip(rng.permutation(90), matrix) if v.any()]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {}
+    for r in vectors.search(table, table, neighbours=6, recall=1.0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    for query, vector in rows:
+        near = sorted((float(np.sqrt(((np.array(v) - vector) ** 2).sum())), i) for i, v in rows if i != query)
+        assert found[query] == near[:6]
+
+
 def test_bucket_links_connect_like_all_pairs():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 4, dtype=np.uint64)

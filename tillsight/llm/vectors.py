@@ -5,9 +5,9 @@ transforms) and stores each under the signed axis nearest to it. A query looks i
 of the axes nearest to its own rotated vector, in every table, and all candidates found there are
 ranked by their exact Euclidean distance.
 
-How many cells a query must probe depends on how far apart neighbours lie, so it is measured:
-on a bounded sample, the smallest number that reaches the wanted recall is chosen. All rows are
-indexed. Equal vectors are searched once.
+How many tables there must be, and how many of their cells a query must probe, depends on how far
+apart neighbours lie, so it is measured: on a bounded sample, the cheapest choice that reaches the
+wanted recall is taken. All rows are indexed. Equal vectors are searched once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.tables import keep
 
-TABLES = 2
+MAX_TABLES = 4
 ROTATIONS = 3
 RECALL = 0.97
 SAMPLE_ROWS = 4000
@@ -30,6 +30,7 @@ SAMPLE_QUERIES = 200
 # Rows of one block of a cell; larger cells are searched in several blocks.
 ROWS_PER_BLOCK = 20_000
 QUERIES_PER_BLOCK = 2_000
+PAIRS_AT_A_TIME = 100_000
 
 
 def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -61,38 +62,49 @@ def nearest_axis(vectors: np.ndarray, table: int) -> np.ndarray:
     return np.concatenate((turned, -turned), axis=1).argmax(axis=1)
 
 
-def _nearest(queries: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and exact distances of about the ``count`` nearest rows of each query, unordered."""
-    squares = (rows**2).sum(axis=1) - 2 * queries @ rows.T
-    count = min(count, len(rows))
-    at = np.argpartition(squares, count - 1, axis=1)[:, :count]
-    return at, np.sqrt(((rows[at] - queries[:, None]) ** 2).sum(axis=2))
-
-
-def probes_needed(sample: np.ndarray, neighbours: int, recall: float, tables: int) -> int:
-    """The smallest number of cells to probe per table that finds the wanted share of the true
-    nearest neighbours among the sample's rows."""
+def _nearest(queries: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, row, exact distance) of the ``count`` nearest rows of each query and of all that tie
+    with the last of them, in order of query."""
+    norms = (rows**2).sum(axis=1)
+    squares = norms - 2 * queries @ rows.T
+    last = np.partition(squares, min(count, len(rows)) - 1, axis=1)[:, min(count, len(rows)) - 1]
+    rounding = 1e-12 * (norms.max() + (queries**2).sum(axis=1))
+    asked, found = np.nonzero(squares <= (last + rounding)[:, None])
+    distances = np.zeros(len(asked))
+    for at in range(0, len(asked), PAIRS_AT_A_TIME):
+        part = slice(at, at + PAIRS_AT_A_TIME)
+        distances[part] = np.sqrt(((rows[found[part]] - queries[asked[part]]) ** 2).sum(axis=1))
+    return asked, found, distances
+
+
+def tables_and_probes(sample: np.ndarray, neighbours: int, recall: float, max_tables: int) -> tuple[int, int]:
+    """The number of tables, and of cells to probe in each, that finds the wanted share of the true
+    nearest neighbours among the sample's rows with the fewest probes in all."""
     if len(sample) < 2:
-        return 1
+        return 1, 1
     queries = sample[:SAMPLE_QUERIES]
-    at, distance = _nearest(queries, sample, neighbours + 1)
-    others = distance > 0
-    best = np.full(at.shape, np.iinfo(np.int64).max)
-    for table in range(tables):
+    asked, found, distance = _nearest(queries, sample, neighbours + 1)
+    asked, found = asked[distance > 0], found[distance > 0]
+    if not len(asked):
+        return 1, 1
+    best, choices = np.full(len(asked), np.iinfo(np.int64).max), []
+    for table in range(max_tables):
         order = axes_by_nearness(queries, table).argsort(axis=1)
-        best = np.minimum(best, np.take_along_axis(order, nearest_axis(sample, table)[at], axis=1))
-    ranks = np.sort(best[others])
-    return int(ranks[math.ceil(recall * len(ranks)) - 1]) + 1 if len(ranks) else 1
+        best = np.minimum(best, order[asked, nearest_axis(sample, table)[found]])
+        probes = int(np.sort(best)[math.ceil(recall * len(best)) - 1]) + 1
+        choices.append(((table + 1) * probes, table + 1, probes))
+    return min(choices)[1:]
 
 
 def usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
-    """(id, vector array<double>) of the rows that take part: not null, of the most frequent
-    length, all components finite, not all zero."""
+    """(id, vector array<double>) of the rows that take part: not null, all components finite, not
+    all zero."""
     made = vectors.select(F.col(id_column).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    made = made.where(finite & F.exists("vector", lambda x: x != 0))
-    sizes = made.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return made.where(F.size("vector") == (sizes["size"] if sizes else 0))
+    # NaN counts as larger than infinity here.
+    least, most, infinity = F.array_min("vector"), F.array_max("vector"), F.lit(float("inf"))
+    return made.where((least > -infinity) & (most < infinity) & ((least != 0) | (most != 0))).where(
+        ~F.exists("vector", F.isnull)
+    )
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -103,27 +115,32 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def search(
     vectors: DataFrame, queries: DataFrame, id_column: str = "vec_id", vector: str = "embedding",
-    neighbours: int = 10, recall: float = RECALL, tables: int = TABLES,
+    neighbours: int = 10, recall: float = RECALL, max_tables: int = MAX_TABLES,
 ) -> DataFrame:
     """(query_id, rank, id column, score): the nearest found rows of ``vectors`` for each row of
     ``queries``, without the row of the query's own id; ties go to the smaller id.
 
-    Both tables hold ``id_column`` and ``vector``. An empty table gives an empty result.
+    Both tables hold ``id_column`` and ``vector``. Only vectors of the length that is most frequent in
+    ``vectors`` take part. An empty table gives an empty result.
     """
-    rows, asked = usable(vectors, id_column, vector), usable(queries, id_column, vector)
+    rows, size = usable(vectors, id_column, vector), F.size("vector")
+    sizes = rows.groupBy(size.alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if not sizes:
+        return _empty(vectors, id_column)
+    rows, asked = rows.where(size == sizes["size"]), keep(usable(queries, id_column, vector).where(size == sizes["size"]))
     found = neighbours + 1  # the query's own row may be among them
-    first = Window.partitionBy("vector").orderBy("id")
+    # Hashes go first, so that sorting seldom compares whole vectors.
+    same = (F.xxhash64("vector").alias("hash"), "vector")
+    first = Window.partitionBy("hash", "vector").orderBy("id")
     classes = keep(
-        rows.withColumn("at", F.row_number().over(first)).where(F.col("at") <= found)
-        .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        rows.select("id", *same).withColumn("at", F.row_number().over(first)).where(F.col("at") <= found)
+        .groupBy("hash", "vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).drop("hash")
     )
     asked_classes = keep(asked.groupBy("vector").agg(F.min("id").alias("asked")))
 
     sample = classes.orderBy(F.xxhash64("vector"), F.col("ids")[0]).limit(SAMPLE_ROWS).select("vector").toArrow()
-    if not sample.num_rows:
-        return _empty(vectors, id_column)
     sample_rows = _matrix(sample["vector"])
-    probes = probes_needed(sample_rows, neighbours, recall, tables)
+    tables, probes = tables_and_probes(sample_rows, neighbours, recall, max_tables)
     axes = 2 * rotate(sample_rows[:1], 0).shape[1]
 
     def cells_of(side: pa.RecordBatch, per_table: int) -> np.ndarray:
@@ -168,22 +185,26 @@ def search(
         return side.mapInArrow(run, f"block long, {types}")
 
     def rank(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        out_asked, out_id, out_score = [], [], []
-        if rows.num_rows and asked.num_rows:
-            names, ids = asked["asked"].to_pylist(), rows["ids"].to_pylist()
-            for at in range(0, len(names), 256):
-                part = _matrix(asked["vector"].slice(at, 256))
-                near, distance = _nearest(part, _matrix(rows["vector"]), found)
-                for name, places, scores in zip(names[at : at + 256], near.tolist(), distance.tolist()):
-                    best = sorted((s, i) for s, p in zip(scores, places) for i in ids[p])[:found]
-                    out_asked += [name] * len(best)
-                    out_id += [i for _, i in best]
-                    out_score += [s for s, _ in best]
-        return pa.table({
-            "asked": pa.array(out_asked, asked.schema.field("asked").type),
-            "id": pa.array(out_id, asked.schema.field("asked").type),
-            "score": pa.array(out_score, pa.float64()),
-        })
+        """The nearest ids of a block's rows for each of its queries; equal vectors bring all their ids."""
+        names = asked["asked"].combine_chunks()
+        if not rows.num_rows or not asked.num_rows:
+            return pa.table({"asked": names[:0], "id": names[:0], "score": pa.array([], pa.float64())})
+        lists, matrix = rows["ids"].combine_chunks(), _matrix(rows["vector"])
+        ids, sizes = lists.flatten(), lists.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        id_order = ids.to_numpy(zero_copy_only=False).argsort(kind="stable").argsort()
+        parts = []
+        for at in range(0, asked.num_rows, 256):
+            query, row, score = _nearest(_matrix(asked["vector"].slice(at, 256)), matrix, found)
+            copies = sizes[row]
+            nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+            query, score, place = np.repeat(query, copies), np.repeat(score, copies), np.repeat(starts[row], copies) + nth
+            order = np.lexsort((id_order[place], score, query))
+            query, score, place = query[order], score[order], place[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < found
+            parts.append((query[best] + at, place[best], score[best]))
+        query, place, score = (np.concatenate(column) for column in zip(*parts))
+        return pa.table({"asked": names.take(pa.array(query)), "id": ids.take(pa.array(place)), "score": pa.array(score)})
 
     id_type = vectors.schema[id_column].dataType.simpleString()
     hits = (
