@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillsight.llm import chat, line_dedup, minhash, packing, pii, quality, simhash, tokens, urls, vectors
 from tillsight.llm.components import connected_components
 
-DOCS = "doc_id long, text string, score string, fingerprint string, n_lines string, spans string, ids string"
+DOCS = "doc_id long, text string, score string, fingerprint string, n_lines string, spans string, ids string, row_key string, key string"
 
 
 def documents(spark, texts):
-    return spark.createDataFrame([(i, t, "x", "x", "x", "x", "x") for i, t in enumerate(texts)], DOCS)
+    return spark.createDataFrame([(i, t, *["x"] * 7) for i, t in enumerate(texts)], DOCS)
 
 
 @pytest.fixture(scope="module")

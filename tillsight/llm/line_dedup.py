@@ -240,8 +240,9 @@ def drop_repeated_lines(
         keys = document_keys(keyed).select("key").distinct()
     repeated = keep(repeated_keys(keys, index))
     drops = document_keys(keyed).join(repeated, "key").groupBy("row_key").agg(F.collect_set("key").alias("_drop"))
-    joined = docs.withColumn("_row_key", row_key).join(drops, F.col("_row_key") == F.col("row_key"), "left")
-    joined = joined.drop("_row_key", "row_key")
+    drops = drops.withColumnRenamed("row_key", "_drop_row")
+    joined = docs.withColumn("_row", row_key).join(drops, F.col("_row") == F.col("_drop_row"), "left")
+    joined = joined.drop("_row", "_drop_row")
     at, last, names = docs.columns.index(text), len(docs.columns), [*docs.columns, "n_lines", "n_dropped"]
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
