@@ -76,10 +76,11 @@ def period_comparison(
     joined = spine.join(current, current_keys, "left").join(comparison, comparison_keys, "left")
 
     def total(measure: str, suffix: str, other: str) -> F.Column:
-        summed = F.coalesce(F.col(f"{measure}{suffix}"), F.lit(0))
-        if not params.exact_period_totals:
-            summed = summed * F.coalesce(F.col(f"rows{other}"), F.lit(1))
-        return summed.cast("long" if measure == "item_quantity" else "decimal(38,4)")
+        """Most grid rows sold nothing: their zeros need no decimal arithmetic."""
+        summed = F.col(f"{measure}{suffix}")
+        made = summed if params.exact_period_totals else summed * F.coalesce(F.col(f"rows{other}"), F.lit(1))
+        kind = "long" if measure == "item_quantity" else "decimal(38,4)"
+        return F.when(summed.isNull(), F.lit(0).cast(kind)).otherwise(made.cast(kind))
 
     measures = []
     for m in MEASURES:
