@@ -188,3 +188,9 @@ def test_spelled_out_personal_data_is_added_and_removed(spark, pii_model):
     assert [r.text for r in made] == [
         "mail [EMAIL] or [EMAIL] now", "call [PHONE] or [PHONE].", texts[2], "é😀 [IP] and [CARD]", None, "",
     ]
+
+
+def test_texts_with_thousands_of_matches_keep_all_positions(spark):
+    # Made-up addresses; each match starts 8 characters after the last.
+    made = spark.createDataFrame([("a@b.org " * 2500,)], "text string").select(pii.strict_spans(F.col("text")).alias("spans")).first()
+    assert [(s.start, s.end) for s in made.spans] == [(8 * i, 8 * i + 7) for i in range(2500)]

@@ -40,6 +40,8 @@ FEATURES = (
     "digits", "groups", "plus", "brackets", "dots", "slashes", "dashes", "spaces", "first_zero",
     "phone_word", "number_word", "at_sign", "spelled_at", "spelled_dot", "loose_dot",
 )
+# Each match copies its block's earlier ones, so long lists are gathered in blocks.
+MATCHES_PER_BLOCK = 100
 TREES = 12
 DEPTH = 3
 EXAMPLES = 3000
@@ -88,8 +90,19 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
                          pair["hit"].alias("value"), F.right(pair["piece"], F.lit(20)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    found = F.aggregate(F.filter(pairs, lambda p: p["hit"].isNotNull()), begin, step, lambda s: s["found"])
+    def block(done: Column, hits: Column, number: Column) -> Column:
+        """``done`` and the next block's matches, which start where the last block ended."""
+        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("found"))
+        return F.concat(done, F.array(F.aggregate(F.slice(hits, number * MATCHES_PER_BLOCK + 1, MATCHES_PER_BLOCK), begin, step)))
+
+    def all_blocks(hits: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(hits) / MATCHES_PER_BLOCK).cast("int"))
+        start = F.array(F.struct(F.lit(0).alias("at"), none.alias("found")))
+        return F.aggregate(numbers, start, lambda done, number: block(done, hits, number))
+
+    # The lambda's argument holds the hits, so that the text is searched once and not for every block.
+    hits = F.array(F.filter(pairs, lambda p: p["hit"].isNotNull()))
+    found = F.flatten(F.transform(F.transform(hits, all_blocks)[0], lambda done: done["found"]))
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
