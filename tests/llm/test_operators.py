@@ -190,6 +190,14 @@ def test_spelled_out_personal_data_is_added_and_removed(spark, pii_model):
     ]
 
 
+def test_every_number_in_a_row_is_removed(spark, pii_model):
+    # Invented numbers.
+    texts = [" ".join(f"030 {n}" for n in range(1234567, 1234867)), "call (212) 555-0147  (212) 555-0148/(212) 555-0149 now",
+             "2021-03-04 2021-03-05 2021-03-06"]
+    made = pii.redact(documents(spark, texts), pii_model).orderBy("doc_id").collect()
+    assert [r.text for r in made] == [" ".join(["[PHONE]"] * 300), "call [PHONE]  [PHONE]/[PHONE] now", texts[2]]
+
+
 def test_texts_with_thousands_of_matches_keep_all_positions(spark):
     # Made-up addresses; each match starts 8 characters after the last.
     made = spark.createDataFrame([("a@b.org " * 2500,)], "text string").select(pii.strict_spans(F.col("text")).alias("spans")).first()

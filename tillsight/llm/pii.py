@@ -2,9 +2,11 @@
 
 Strict formats (e-mail and IP addresses, card numbers that pass the Luhn check, international
 phone numbers) always count. Further generators propose anything that looks remotely alike: spelled
-out addresses, number groups of any format. Boosted trees, trained on invented examples with
-known labels, judge each proposal by its format and the words around it, and thresholds set on
-examples that the trees did not see keep the false alarms rare.
+out addresses, number groups of any format. They propose several overlapping spans at each place,
+since only the judgement tells where one of several numbers in a row ends. Boosted trees, trained
+on invented examples with known labels, judge each proposal by its format and the words around it,
+and thresholds set on examples that the trees did not see keep the false alarms rare. Of the
+accepted spans, the best that do not overlap stay.
 
 Everything runs in Spark's own expressions: the trees are turned into one column expression.
 """
@@ -30,15 +32,23 @@ STRICT = {
 }
 AT = r"(?:@|[\[(]at[\])]| at )"
 DOT = r"(?:\.|[\[(]dot[\])]| dot )"
+# The longest span to propose from a place; a phone number has up to 15 digits after a leading 00.
 PROPOSED = {
-    "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+ ?{AT} ?[A-Za-z0-9-]{{1,63}}+(?: ?{DOT} ?[A-Za-z0-9-]{{2,63}}+){{1,4}}",
-    "phone": r"(?<![0-9A-Za-z+])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,24}+(?![0-9A-Za-z])",
+    "email": rf"[A-Za-z0-9._%+-]{{1,64}}+ ?{AT} ?[A-Za-z0-9-]{{1,63}}+(?: ?{DOT} ?[A-Za-z0-9-]{{2,63}}+){{1,4}}",
+    "phone": r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,16}(?![0-9A-Za-z])",
 }
+# What each span starts with; the next one may start right after it.
+STARTS = {
+    "email": rf"(?<![A-Za-z0-9._%+-])(?=({PROPOSED['email']}))[A-Za-z0-9._%+-]++",
+    "phone": rf"(?<![0-9A-Za-z+])(?=({PROPOSED['phone']}))[+(]?[0-9]++",
+}
+# Where a span may end earlier.
+ENDS = {"email": rf"(?= ?{DOT})", "phone": r"(?<=[0-9])(?=[^0-9])"}
 PHONE_WORDS = r"(?i)(phone|tel|call|mobile|cell|fax|whatsapp|sms)[^a-z]*$"
 NUMBER_WORDS = r"(?i)(order|invoice|ref|no|isbn|version|date|total|price|item|id|code)[^a-z]*$"
 FEATURES = (
     "digits", "groups", "plus", "brackets", "dots", "slashes", "dashes", "spaces", "first_zero",
-    "phone_word", "number_word", "at_sign", "spelled_at", "spelled_dot", "loose_dot",
+    "phone_word", "number_word", "at_sign", "spelled_at", "spelled_dot", "loose_dot", "first_group", "last_group",
 )
 # Each match copies its block's earlier ones, so long lists are gathered in blocks.
 MATCHES_PER_BLOCK = 100
@@ -47,12 +57,15 @@ DEPTH = 3
 EXAMPLES = 3000
 # Share of the unseen negative examples that may pass.
 FALSE_ALARMS = 0.002
+# Between examples in a row.
+GAPS = (" ", "  ", "/")
 # Formats of the invented examples; each # becomes a digit. (kind, is personal data, words before, value)
 EXAMPLE_FORMATS = (
     ("phone", 1, "", "(###) ###-####"), ("phone", 1, "call ", "(###) ###-####"),
     ("phone", 1, "phone: ", "###-###-####"), ("phone", 1, "tel. ", "0# ## ## ## ##"),
     ("phone", 1, "mobile ", "### ### ####"), ("phone", 1, "fax ", "0##/#######"),
     ("phone", 1, "whatsapp ", "##########"), ("phone", 1, "", "1 (###) ###-####"),
+    ("phone", 1, "", "0## #######"),
     ("phone", 0, "", "20##-##-##"), ("phone", 0, "date ", "##.##.20##"), ("phone", 0, "on ", "##/##/20##"),
     ("phone", 0, "order no. ", "##########"), ("phone", 0, "ISBN ", "978-#-##-######-#"),
     ("phone", 0, "total ", "#.###.###"), ("phone", 0, "", "########"), ("phone", 0, "", "################"),
@@ -86,18 +99,21 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["piece"])
         end = start + F.char_length(pair["hit"])
+        # The words before a row of numbers count for each of them.
+        before = F.when(pair["piece"].rlike("[^ ()./-]"), F.right(pair["piece"], F.lit(20))).otherwise(state["before"])
         found = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
-                         pair["hit"].alias("value"), F.right(pair["piece"], F.lit(20)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+                         pair["hit"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), before.alias("before"), F.concat(state["found"], F.array(found)).alias("found"))
 
     def block(done: Column, hits: Column, number: Column) -> Column:
         """``done`` and the next block's matches, which start where the last block ended."""
-        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("found"))
+        last = F.element_at(done, -1)
+        begin = F.struct(last["at"].alias("at"), last["before"].alias("before"), none.alias("found"))
         return F.concat(done, F.array(F.aggregate(F.slice(hits, number * MATCHES_PER_BLOCK + 1, MATCHES_PER_BLOCK), begin, step)))
 
     def all_blocks(hits: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.floor(F.size(hits) / MATCHES_PER_BLOCK).cast("int"))
-        start = F.array(F.struct(F.lit(0).alias("at"), none.alias("found")))
+        start = F.array(F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("found")))
         return F.aggregate(numbers, start, lambda done, number: block(done, hits, number))
 
     # The lambda's argument holds the hits, so that the text is searched once and not for every block.
@@ -137,32 +153,62 @@ def _features(span: Column) -> Column:
         _count(value, "[()\\[\\]]"), _count(value, "[.]"), _count(value, "/"), _count(value, "-"), _count(value, " "),
         flag(value.rlike("^[(]?0")), flag(before.rlike(PHONE_WORDS)), flag(before.rlike(NUMBER_WORDS)),
         flag(value.contains("@")), flag(value.rlike("[\\[(]at[\\])]")), flag(value.rlike("[ \\])\\[(]dot[ \\])\\[(]")),
-        flag(value.rlike("[.] ")),
+        flag(value.rlike("[.] ")), F.length(F.regexp_extract(value, "[0-9]+", 0)).cast("double"),
+        F.length(F.regexp_extract(value, "[0-9]*$", 0)).cast("double"),
     )
     return F.struct(*[column.alias(name) for name, column in zip(FEATURES, made)])
 
 
+def _spans_from_each_start(text: Column, kind: str) -> Column:
+    """The longest span from each place where one can start, and its beginnings that are spans too."""
+    starts = F.zip_with(_matches(text, STARTS[kind], kind), F.regexp_extract_all(text, F.lit(STARTS[kind]), F.lit(1)),
+                        lambda span, longest: span.withField("value", longest))
+
+    def beginnings(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), ""))
+
+    def spans(start: Column) -> Column:
+        values = F.flatten(F.transform(F.array(F.split(start["value"], ENDS[kind])), beginnings))
+        return F.transform(F.filter(values, lambda v: v.rlike(f"^(?:{PROPOSED[kind]})$")), lambda v: start.withField(
+            "end", start["start"] + F.char_length(v)).withField("value", v))
+
+    return F.flatten(F.transform(starts, spans))
+
+
 def _proposals(text: Column) -> Column:
-    """Everything the loose generators find."""
+    """Everything the loose generators find, by kind and start."""
     spelled = text.contains("@") | text.rlike(r"[\[(]at[\])]|[ \])]dot ")
-    emails = F.when(spelled, _matches(text, PROPOSED["email"], "email"))
+    emails = F.when(spelled, _spans_from_each_start(text, "email"))
     return F.concat(F.coalesce(emails, F.filter(_matches(F.lit(""), "x", "email"), lambda s: F.lit(False))),
-                    _matches(text, PROPOSED["phone"], "phone"))
+                    _spans_from_each_start(text, "phone"))
 
 
 def examples(spark: SparkSession) -> DataFrame:
-    """(kind, label, features..., unseen): invented values in the example formats, as the generators
-    propose them. Every fourth example is kept from the trees, to set the thresholds."""
+    """(kind, label, features..., unseen): invented values in the example formats, alone and three in a
+    row, as the generators propose them. Spans across two values are no personal data; mere parts of
+    personal data are left out. Every fourth example is kept from the trees, to set the thresholds."""
     formats = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(label).alias("label"), F.lit(b).alias("before"),
                                  F.lit(v).alias("format")) for k, label, b, v in EXAMPLE_FORMATS])
     rows = spark.range(0, EXAMPLES, 1, 2).withColumn("f", F.element_at(formats, (F.col("id") % len(EXAMPLE_FORMATS) + 1).cast("int")))
-    digit = lambda c, i: F.when(c == "#", F.pmod(F.xxhash64("id", i), F.lit(10)).cast("string")).otherwise(c)
-    value = F.array_join(F.transform(F.split("f.format", ""), digit), "")
-    text = F.concat(F.lit("some words "), F.col("f.before"), value, F.lit(" and more"))
-    spans = F.filter(_proposals(text), lambda s: s["kind"] == F.col("f.kind"))
-    return rows.select("id", "f.label", F.explode(spans).alias("span")).select(
-        "label", "span.kind", _features(F.col("span")).alias("x"), (F.xxhash64("id") % 4 == 0).alias("unseen")
-    ).select("kind", "label", "unseen", "x.*")
+    draw = lambda n, *of: F.pmod(F.xxhash64("id", *of), F.lit(n))
+    digit = lambda k: lambda c, i: F.when(c == "#", draw(10, i, F.lit(k)).cast("string")).otherwise(c)
+    values = F.array(*[F.array_join(F.transform(F.split("f.format", ""), digit(k)), "") for k in range(3)])
+    gap = F.element_at(F.array(*map(F.lit, GAPS)), (draw(len(GAPS), F.lit("gap")) + 1).cast("int"))
+    count = F.when(draw(2, F.lit("count")) == 0, 1).otherwise(3)
+    lead = F.concat(F.lit("some words "), F.col("f.before"))
+    text = F.concat(lead, F.concat_ws("", F.slice(F.transform(values, lambda v, i: F.when(i > 0, F.concat("gap", v)).otherwise(v)), 1, count)),
+                    F.lit(" and more"))
+    spans = F.filter(_proposals(F.col("text")), lambda s: s["kind"] == F.col("f.kind"))
+    size, length = F.length("f.format"), F.col("span.end") - F.col("span.start")
+    offset = F.pmod(F.col("span.start") - F.length(lead), size + F.length("gap"))
+    whole = (offset == 0) & (length == size)
+    return (
+        rows.withColumn("gap", gap).withColumn("text", text).select("*", F.explode(spans).alias("span"))
+        .where((F.col("f.label") == 0) | whole | (offset + length > size))
+        .select(F.when(whole, F.col("f.label")).otherwise(0).alias("label"), "span.kind", _features(F.col("span")).alias("x"),
+                (F.xxhash64("id") % 4 == 0).alias("unseen"))
+        .select("kind", "label", "unseen", "x.*")
+    )
 
 
 def _nodes(node) -> tuple | float:
@@ -200,19 +246,46 @@ def fit(spark: SparkSession) -> PiiModel:
     return PiiModel(trees, thresholds)
 
 
+def _best_apart(spans: Column) -> Column:
+    """Of ``spans`` (with margins, by start), those that do not overlap and have the highest sum of
+    margin times length.
+
+    Each path is a choice among the spans so far, with a 1 for every span it keeps. Of the paths that
+    end before the next span starts only the best can win, so few stay open."""
+    begin = F.array(F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("end"), F.lit("").alias("kept")))
+
+    def step(paths: Column, span: Column) -> Column:
+        best = F.array_max(F.filter(paths, lambda p: p["end"] <= span["start"]))
+        total = best["total"] + span["margin"] * (span["end"] - span["start"])
+        kept = F.concat(F.rpad(best["kept"], span["number"], "0"), F.lit("1"))
+        added = F.struct(total.alias("total"), span["end"].alias("end"), kept.alias("kept"))
+        return F.concat(F.array(best, added), F.filter(paths, lambda p: p["end"] > span["start"]))
+
+    def choose(spans: Column) -> Column:
+        numbered = F.transform(spans, lambda s, i: s.withField("number", i))
+        marks = F.split(F.array_max(F.aggregate(numbered, begin, step))["kept"], "")
+        marked = F.zip_with(spans, marks, lambda s, mark: F.struct(s.alias("span"), mark.alias("mark")))
+        return F.transform(F.filter(marked, lambda m: m["mark"] == "1"), lambda m: m["span"])
+
+    # The lambda's argument holds the spans, so that they are judged once.
+    return F.transform(F.array(spans), choose)[0]
+
+
 def _accepted(model: PiiModel, strict: Column, proposals: Column) -> Column:
-    """The proposals that touch no strict span and pass the trees' threshold for their kind."""
+    """The best proposals of each kind that touch no strict span and pass the trees' threshold."""
 
     def good(span: Column) -> Column:
         free = ~F.exists(strict, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
         passed = F.lit(False)
         for kind, threshold in model.thresholds.items():
             passed = passed | ((span["kind"] == kind) & (span["margin"] > threshold))
-        return free & passed
+        return passed & free
 
     judged = F.transform(proposals, lambda s: s.withField("x", _features(s)))
     judged = F.transform(judged, lambda s: s.withField("margin", _margin(model.trees, s["x"])).dropFields("x"))
-    return F.transform(F.filter(judged, good), lambda s: s.dropFields("margin"))
+    apart = lambda spans: F.concat(*[_best_apart(of_kind(spans, kind)) for kind in PROPOSED])
+    best = F.transform(F.array(F.filter(judged, good)), apart)[0]
+    return F.transform(best, lambda s: s.dropFields("margin"))
 
 
 def of_kind(spans: Column, kind: str) -> Column:
