@@ -198,6 +198,14 @@ def test_every_number_in_a_row_is_removed(spark, pii_model):
     assert [r.text for r in made] == [" ".join(["[PHONE]"] * 300), "call [PHONE]  [PHONE]/[PHONE] now", texts[2]]
 
 
+def test_a_verdict_does_not_depend_on_the_rest_of_the_text(spark, pii_model):
+    # Invented addresses.
+    texts = ["ann12 at mail3[dot]example[dot]org", "we arrive at noon. Then we eat", "ann12 at example.org"]
+    made = pii.redact(documents(spark, texts + [f"{t} , @" for t in texts]), pii_model).orderBy("doc_id").collect()
+    assert [r.text for r in made[3:]] == [f"{r.text} , @" for r in made[:3]]
+    assert [r.text for r in made[:2]] == ["[EMAIL]", texts[1]]
+
+
 def test_texts_with_thousands_of_matches_keep_all_positions(spark):
     # Made-up addresses; each match starts 8 characters after the last.
     made = spark.createDataFrame([("a@b.org " * 2500,)], "text string").select(pii.strict_spans(F.col("text")).alias("spans")).first()

@@ -177,10 +177,7 @@ def _spans_from_each_start(text: Column, kind: str) -> Column:
 
 def _proposals(text: Column) -> Column:
     """Everything the loose generators find, by kind and start."""
-    spelled = text.contains("@") | text.rlike(r"[\[(]at[\])]|[ \])]dot ")
-    emails = F.when(spelled, _spans_from_each_start(text, "email"))
-    return F.concat(F.coalesce(emails, F.filter(_matches(F.lit(""), "x", "email"), lambda s: F.lit(False))),
-                    _spans_from_each_start(text, "phone"))
+    return F.concat(*[_spans_from_each_start(text, kind) for kind in PROPOSED])
 
 
 def examples(spark: SparkSession) -> DataFrame:
