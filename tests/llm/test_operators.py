@@ -164,6 +164,16 @@ def test_distrust_flows_back_and_trust_forward(spark):
     assert (made[8].host, made[8].path, made[8].rule) == ("net", "", None)
 
 
+def test_many_hosts_that_link_to_blocked_ones_are_all_blocked(spark):
+    link = lambda host: f'<a href="https://{host}/x">'
+    rows = [(i, f"http://bad{i}.net/", "") for i in range(10)]
+    rows += [(i, f"http://farm{i}.info/", "".join(link(f"bad{j}.net") for j in range(10))) for i in range(10, 110)]
+    rows += [(110, "http://one.info/", link("bad0.net")), (111, "http://behind.info/", link("farm10.info"))]
+    rows += [(112, "http://mixed.info/", link("bad0.net") + "".join(link(f"fine{j}.info") for j in range(9)))]
+    made = {r.page_id: r.verdict for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert made == {**{i: "block" for i in range(112)}, 112: "allow"}
+
+
 def test_open_windows_pour_into_full_or_power_of_two_sequences():
     packer = packing.WindowPacker(16)
     sizes = [5, 11, 3, 40, 7, 7, 7, 1]

@@ -3,7 +3,8 @@
 Rules name a host (with its subdomains) and a path prefix; the longest that fits decides. Pages
 without a rule get their host's verdict. It comes from two personalised PageRanks over the links
 between hosts: trust flows from hosts whose pages the rules allow to the hosts they link to, and
-distrust flows backwards, from hosts whose pages are blocked to the hosts that link to them.
+distrust flows backwards, from hosts whose pages are blocked to the hosts that link to them. A host
+takes on distrust by the share of its own links that lead there, however many others link there too.
 """
 
 from __future__ import annotations
@@ -68,15 +69,8 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     tolerance.
     """
     out = links.groupBy("source").agg(F.sum("links").alias("total"))
-    back = links.groupBy("target").agg(F.sum("links").alias("total"))
-    flows = keep(
-        links.join(out, "source").select(
-            F.lit("trust").alias("kind"), F.col("source").alias("giver"), F.col("target").alias("taker"),
-            (F.col("links") / F.col("total")).alias("part"))
-        .unionByName(links.join(back, "target").select(
-            F.lit("distrust").alias("kind"), F.col("target").alias("giver"), F.col("source").alias("taker"),
-            (F.col("links") / F.col("total")).alias("part")))
-    )
+    flows = keep(links.join(out, "source").withColumn("part", F.col("links") / F.col("total")).selectExpr(
+        "stack(2, 'trust', source, target, 'distrust', target, source) as (kind, giver, taker)", "part"))
     start = keep(
         seeds.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) as (kind, seed)").where("seed > 0")
         .withColumn("score", F.col("seed") * (1 - DAMPING))
