@@ -150,6 +150,14 @@ def test_fingerprint_likeness_follows_shared_shingles(spark):
     assert abs(made[0].near - 1 / 3) < 0.12 and made[1].near == 1 and made[2].near < 0.1
 
 
+def test_fingerprints_of_short_texts_estimate_as_well(spark):
+    # Two shingles each, one of them shared.
+    rows = [(" ".join(f"w{i}x{j}" for j in range(6)), " ".join(f"w{i}x{j}" for j in range(1, 7))) for i in range(30)]
+    made = spark.createDataFrame(rows, "a string, b string").select(
+        minhash.likeness(minhash.fingerprint("a"), minhash.fingerprint("b")).alias("near")).collect()
+    assert max(abs(r.near - 1 / 3) for r in made) < 0.15
+
+
 def test_distrust_flows_back_and_trust_forward(spark):
     link = lambda host: f'<a href="https://{host}/x">'
     rows = [

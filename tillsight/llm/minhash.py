@@ -2,7 +2,7 @@
 
 Every five-word shingle is hashed once; the hash's top bits choose a bin and each bin keeps its
 smallest hash. Empty bins are filled by optimal densification: each walks its own fixed random
-sequence of bins and borrows from the first filled one. Only a few bits of each bin are
+sequence of bins, which ends with all of them, and borrows from the first filled one. Only a few bits of each bin are
 stored, and the likeness of two fingerprints is corrected for the bits that agree by chance.
 """
 
@@ -22,6 +22,8 @@ BIN_BITS = 8
 WALK = 64
 # Each bin's random sequence of bins to borrow from, the same everywhere.
 BORROW = np.random.default_rng(7).integers(0, BINS, (BINS, WALK))
+# How the sequence ends: every bin once, so that each walk meets a filled one.
+REST = np.random.default_rng(13).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 SALTS = np.random.default_rng(11).integers(0, 2**63, BINS).astype(np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64(np.iinfo(np.uint64).max)
@@ -44,8 +46,8 @@ def signature(text: str) -> bytes:
         found = filled[lender]
         made[empty[found]] = bins[lender[found]]
         empty = empty[~found]
-    # A text with very few shingles may leave bins whose whole walk was empty.
-    made[empty] = bins[filled].min()
+    if empty.size:
+        made[empty] = bins[REST[empty, filled[REST[empty]].argmax(axis=1)]]
     # Mixed with the bin's own number first, so that unequal hashes agree by chance independently.
     low = ((made ^ SALTS) * MIX >> np.uint64(64 - STORED_BITS)).astype(np.uint8)
     return (low[::2] << 4 | low[1::2]).tobytes()
