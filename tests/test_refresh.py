@@ -49,11 +49,11 @@ def test_window_refresh_keeps_older_days_and_rebuilds_recent_ones(spark, data_di
 
 def test_files_of_any_order_and_age_end_equal_to_a_full_build(spark):
     """Made-up receipts arrive in files: a recent one, one dated two years earlier, one that repeats a
-    row and adds a line to the first receipt; then a file is replaced under its old name."""
+    row and adds a line to the first receipt; then a file is replaced under its old name. Later a tax is
+    corrected, payments go and come back, a store is renamed, and a file is replaced by one of another name."""
     rows = fresh()
     add_transaction(rows, "7-787-2", when=dt.datetime(2021, 1, 4, 10), qty=5)
     rows["transaction_tax"].append({**rows["transaction_tax"][0], "ttx_num_line": 2})
-    src = to_sources(spark, rows)
     first, old = rows["transaction_detail"]
     folder, store = scratch("arrivals"), TableStore(spark, scratch("store"))
     os.makedirs(folder)
@@ -67,6 +67,7 @@ def test_files_of_any_order_and_age_end_equal_to_a_full_build(spark):
         os.utime(os.path.join(folder, f"{name}.parquet"), (at, at))
 
     def check(lines_so_far):
+        src = to_sources(spark, rows)
         made = incremental.run_incremental_cash_fact(spark, folder, src, PARAMS, store, files_per_batch=1)
         full = to_sources(spark, {**rows, "transaction_detail": lines_so_far})
         expected = lines.cash_fact(lines.line_rows(full, PARAMS))
@@ -85,6 +86,18 @@ def test_files_of_any_order_and_age_end_equal_to_a_full_build(spark):
     changed = {**old, "f_qty_item": 9}
     arrive("b", [changed], now + 20)
     check([first, changed, more])
+    rows["transaction_tax"][0]["f_amt_percent"] += 1
+    check([first, changed, more])
+    payments = rows["transaction_tender"]
+    rows["transaction_tender"] = [p for p in payments if p["the_transaction_id"] != old["the_transaction_id"]]
+    check([first, changed, more])
+    rows["transaction_tender"] = payments
+    check([first, changed, more])
+    rows["business_unit"][0]["but_name_business_unit"] += " new"
+    check([first, changed, more])
+    os.rename(os.path.join(folder, "b.parquet"), scratch("replaced"))
+    arrive("d", [old], now + 30)
+    check([first, old, more])
 
 
 def test_a_stopped_rewrite_is_finished_on_the_next_start(spark):

@@ -5,14 +5,20 @@ a table, and each micro-batch recomputes the transactions it brings lines of, fr
 and replaces their rows. Late lines, repeated rows and second lines of an old receipt need no
 special care, and the stream holds no state of its own.
 
-A file is read once. If one was replaced under its old name, the next start notices its new
-modification time and builds a new generation of the table from all files.
+Deliveries, payments and taxes may come after their lines or be corrected. A hash of each
+transaction's rows in those tables shows on the next start which sales to recompute.
+
+A file is read once. If one was replaced or is gone, or a table of items, stores, currencies or
+payment types changed, the next start builds a new generation of the table from all files.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsight.config import ReportParams
 from tillsight.operators import lines
@@ -22,6 +28,10 @@ from tillsight.sources.store import keep
 
 TABLE = "cash_fact"
 ARRIVED = "arrived_lines"
+DETAIL_HASHES = "detail_hashes"
+DIMENSION_HASHES = "dimension_hashes"
+DETAILS = ("delivery_detail", "transaction_tender", "transaction_tax")
+DIMENSIONS = ("sku", "currency", "business_unit", "tender_type")
 PARTITIONS = ("year", "month")
 FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_modification_time")
 
@@ -30,17 +40,39 @@ def _batch_table(batch_id: int) -> str:
     return f"{ARRIVED}/batch={batch_id}"
 
 
+def _hashed(src: Sources, name: str) -> DataFrame:
+    """Source ``name`` with its name as ``source`` and a ``hash`` of each row, in a type whose sums cannot overflow."""
+    columns = REQUIRED_COLUMNS[name]
+    row = F.xxhash64(F.lit(name), *columns, *[F.col(c).isNull() for c in columns])
+    return getattr(src, name).withColumns({"source": F.lit(name), "hash": row.cast("decimal(20,0)")})
+
+
+def detail_hashes(src: Sources) -> DataFrame:
+    """(transaction, hash) over its deliveries, payments and taxes."""
+    rows = reduce(DataFrame.unionByName, [_hashed(src, name).select(TXN, "hash") for name in DETAILS])
+    return rows.groupBy(TXN).agg(F.sum("hash").alias("hash"))
+
+
+def dimension_hashes(src: Sources) -> DataFrame:
+    """(source, hash) of the tables that sales of any transaction may use."""
+    rows = reduce(DataFrame.unionByName, [_hashed(src, name).select("source", "hash") for name in DIMENSIONS])
+    return rows.groupBy("source").agg(F.sum("hash").alias("hash"))
+
+
 def merge_batch(batch: DataFrame, batch_id: int, src: Sources, params: ReportParams, store: TableStore) -> None:
     """Add a micro-batch of lines to the arrived ones and bring its transactions up to date in the
     sales table. Running the same batch again gives the same tables."""
-    spark = batch.sparkSession
     arrived = store.replace(batch, _batch_table(batch_id))
-    touched = keep(arrived.select(TXN).distinct())
+    recompute(keep(arrived.select(TXN).distinct()), batch.schema, src, params, store)
+
+
+def recompute(touched: DataFrame, lines_schema: StructType, src: Sources, params: ReportParams, store: TableStore) -> None:
+    """Replace the sales of the ``touched`` transactions by those of all their arrived lines."""
 
     def of_touched(df: DataFrame) -> DataFrame:
         return df.join(touched, TXN, "left_semi")
 
-    all_lines = spark.read.schema(batch.schema).parquet(store.path(ARRIVED))
+    all_lines = store.spark.read.schema(lines_schema).parquet(store.path(ARRIVED))
     touched_src = src.replace(
         transaction_detail=of_touched(all_lines),
         delivery_detail=of_touched(src.delivery_detail),
@@ -52,15 +84,17 @@ def merge_batch(batch: DataFrame, batch_id: int, src: Sources, params: ReportPar
     if not store.exists(TABLE):
         store.replace(changed, TABLE, PARTITIONS)
         return
-    # Lines are only ever added, so a transaction's old rows lie in the months of its new ones.
-    months = changed.select(*PARTITIONS).distinct()
-    table = store.read(TABLE, changed.schema).join(F.broadcast(months), [*PARTITIONS], "left_semi")
+    # A transaction that lost its sales has rows only in the table.
+    table = store.read(TABLE, changed.schema)
+    months = keep(changed.select(*PARTITIONS).unionByName(of_touched(table).select(*PARTITIONS)).distinct())
+    table = table.join(F.broadcast(months), [*PARTITIONS], "left_semi")
     others = table.join(touched, TXN, "left_anti").select(*changed.columns)
     store.replace_partitions(others.unionByName(changed), TABLE, PARTITIONS, months)
 
 
-def current_generation(spark: SparkSession, lines_dir: str, store: TableStore) -> TableStore:
-    """The newest generation's tables, or a new generation if a file it has read was replaced."""
+def current_generation(spark: SparkSession, lines_dir: str, dimensions: DataFrame, store: TableStore) -> TableStore:
+    """The tables of the generation that has read only files still there unchanged, with the same
+    ``dimensions``; a new generation if there is none."""
     files = spark.read.parquet(lines_dir).select(*FILE_COLUMNS).distinct()
     number = 0
     while True:
@@ -68,8 +102,11 @@ def current_generation(spark: SparkSession, lines_dir: str, store: TableStore) -
         if not generation.exists(_batch_table(0)):
             return generation
         seen = spark.read.parquet(generation.path(ARRIVED)).select("file_path", F.col("file_modification_time").alias("read"))
-        if seen.distinct().join(files, "file_path").where("read <> file_modification_time").isEmpty():
-            return generation
+        stale = seen.distinct().join(files, "file_path", "left").where("not read <=> file_modification_time")
+        if generation.exists(DIMENSION_HASHES) and stale.isEmpty():
+            known = generation.read(DIMENSION_HASHES, dimensions.schema)
+            if dimensions.exceptAll(known).isEmpty() and known.exceptAll(dimensions).isEmpty():
+                return generation
         number += 1
 
 
@@ -78,20 +115,29 @@ def run_incremental_cash_fact(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read every receipt-line file under ``lines_dir`` that has not been read yet, however old its
-    date, and return the sales table. ``files_per_batch`` limits a micro-batch, not the run."""
-    store = current_generation(spark, lines_dir, store)
+    date, recompute the transactions whose deliveries, payments or taxes changed, and return the sales
+    table. ``files_per_batch`` limits a micro-batch, not the run."""
+    dimensions, details = keep(dimension_hashes(src)), keep(detail_hashes(src))
+    store = current_generation(spark, lines_dir, dimensions, store)
+    if not store.exists(_batch_table(0)):
+        store.replace(dimensions, DIMENSION_HASHES)
+        store.replace(details, DETAIL_HASHES)
     stream = spark.readStream.schema(src.transaction_detail.schema).option("maxFileAge", "100000d")
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    arriving = stream.parquet(lines_dir).select(*REQUIRED_COLUMNS["transaction_detail"], *FILE_COLUMNS)
     query = (
-        stream.parquet(lines_dir)
-        .select(*REQUIRED_COLUMNS["transaction_detail"], *FILE_COLUMNS)
-        .writeStream.option("checkpointLocation", store.path("stream"))
+        arriving.writeStream.option("checkpointLocation", store.path("stream"))
         .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, src, params, store))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    known = store.read(DETAIL_HASHES, details.schema).withColumnRenamed("hash", "known")
+    changed = keep(details.join(known, TXN, "full").where("not hash <=> known").select(TXN))
+    if not changed.isEmpty():
+        recompute(changed, arriving.schema, src, params, store)
+        store.replace(details, DETAIL_HASHES)
     schema = lines.cash_fact(lines.line_rows(src, params)).schema
     store.finish_rewrite(TABLE, schema, PARTITIONS)
     return store.read(TABLE, schema) if store.exists(TABLE) else spark.createDataFrame([], schema)
