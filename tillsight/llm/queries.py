@@ -8,10 +8,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import line_dedup, packing, pii, quality, simhash, tokens, urls, vectors
+from tillsight.llm import line_dedup, packing, pii, quality, simhash, token_counts, tokens, urls, vectors
+from tillsight.sources.store import shared_folder
 
 MIN_DOCS = 10
 QUERY_STEP = 100
+CONTEXT_TOKENS = 1024
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -99,3 +101,11 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The token count of every document, and whether it exceeds a context of 1024 tokens."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    cache = f"{shared_folder(spark)}/tillsight/token_counts"
+    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), cache)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
