@@ -21,7 +21,7 @@ from tillsight.plans import queries
 from tillsight.plans.reporting import CashReport
 
 
-def _query_names() -> list[str]:
+def query_names() -> list[str]:
     return sorted(
         name for name, fn in inspect.getmembers(queries, inspect.isfunction)
         if fn.__module__ == queries.__name__ and not name.startswith("_")
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     window = sub.add_parser("refresh-window", help="recompute the sales table from a date on")
     window.add_argument("--from", dest="refresh_from", required=True, type=dt.date.fromisoformat)
     query = sub.add_parser("query", help="run one named query")
-    query.add_argument("name", choices=_query_names())
+    query.add_argument("name", choices=query_names())
     query.add_argument("--output", help="write the result here as Parquet instead of showing it")
     for p in (refresh, window, query):
         p.add_argument("--source", required=True, help="folder of the source tables")
