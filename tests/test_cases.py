@@ -17,7 +17,7 @@ def build(spark, rows, params=PARAMS):
     src = to_sources(spark, rows)
     cash = lines.cash_fact(lines.line_rows(src, params), params.align_union).cache()
     grid = spine.reporting_spine(cash, src.day_calendar, params).cache()
-    comparison = periods.period_comparison(grid, cash, src.day_calendar, params).cache()
+    comparison = periods.period_comparison(grid, facts.daily_cells(cash), src.day_calendar, params).cache()
     return cash, grid, comparison
 
 
@@ -157,7 +157,7 @@ def test_day_and_comparison_day_scale_each_other(spark):
     assert [(r.item_quantity_n, r.item_quantity_n_1) for r in hit] == [(6, 3)]
     cash, grid, _ = build(spark, rows)
     calendar = to_sources(spark, rows).day_calendar
-    exact = periods.period_comparison(grid, cash, calendar, PARAMS.with_options(exact_period_totals=True)).collect()
+    exact = periods.period_comparison(grid, facts.daily_cells(cash), calendar, PARAMS.with_options(exact_period_totals=True)).collect()
     assert [(r.item_quantity_n, r.item_quantity_n_1) for r in exact if r.item_quantity_n] == [(2, 3)]
 
 
@@ -170,7 +170,7 @@ def test_second_currency_sees_mixed_totals(spark):
     assert hit == [("CHF", 3), ("EUR", 3)]
     calendar = to_sources(spark, rows).day_calendar
     by_currency = periods.period_comparison(
-        grid, build(spark, rows)[0], calendar, PARAMS.with_options(match_currency=True)
+        grid, facts.daily_cells(build(spark, rows)[0]), calendar, PARAMS.with_options(match_currency=True)
     )
     assert rows_of(by_currency.where("item_quantity_n <> 0"), "cur_code_currency", "item_quantity_n") == [
         ("CHF", 1), ("EUR", 2)

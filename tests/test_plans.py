@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tillsight.config import ReportParams, apply_recommended_conf
-from tillsight.operators import lines, periods, spine
+from tillsight.operators import facts, lines, periods, spine
 from tillsight.sources import Sources
 
 PARAMS = ReportParams(as_of=dt.date(2023, 3, 31))
@@ -56,7 +56,7 @@ def test_sales_table_sums_in_the_join_partitions(spark, src, capsys):
 def test_comparison_joins_cells_not_rows(src, capsys):
     cash = lines.cash_fact(lines.line_rows(src, PARAMS))
     grid = spine.reporting_spine(cash, src.day_calendar, PARAMS)
-    text = plan_text(periods.period_comparison(grid, cash, src.day_calendar, PARAMS), capsys)
+    text = plan_text(periods.period_comparison(grid, facts.daily_cells(cash), src.day_calendar, PARAMS), capsys)
     assert "CartesianProduct" not in text
     assert "count(1)" in text
 

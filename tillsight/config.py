@@ -125,5 +125,6 @@ class ReportParams:
         return dt.date(self.as_of.year, 1, 1)
 
     def key(self) -> str:
-        """A stable text form, used to keep outputs of different parameter sets apart."""
-        return repr(dataclasses.astuple(self))
+        """A stable text form, used to keep outputs of different parameter sets apart. The run date is left out: each
+        day's run goes on with the tables of the last."""
+        return repr(dataclasses.astuple(dataclasses.replace(self, as_of=None)))

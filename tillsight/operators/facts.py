@@ -19,6 +19,8 @@ CELL_KEYS: tuple[str, ...] = (
     "store_name", "store_number", "type_canal", "the_date_transaction", "mop",
     "cnt_country_code", "unv_label",
 )
+# Daily cells are stored by month and apart by currency.
+DAILY_KEYS: tuple[str, ...] = ("year", "month", *CELL_KEYS, "cur_code_currency")
 
 
 def cash_fact_by_line(cash_fact: DataFrame) -> DataFrame:
@@ -37,11 +39,17 @@ def cash_fact_formatted(cash_fact: DataFrame) -> DataFrame:
 
 def period_cells(cash_fact: DataFrame, keys: tuple[str, ...] = CELL_KEYS) -> DataFrame:
     """Per cell: the number of sales rows and the sums of the five measures. Nulls group together."""
-    return cash_fact.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum("item_quantity").cast("long").alias("item_quantity"),
-        *[F.sum(m).cast("decimal(38,4)").alias(m) for m in MONEY_MEASURES],
-    ).select(*keys, "row_count", *MEASURES)
+    return sum_measures(cash_fact, keys, F.count(F.lit(1)).alias("row_count")).select(*keys, "row_count", *MEASURES)
+
+
+def daily_cells(cash_fact: DataFrame) -> DataFrame:
+    """The cells of the sales table by month and currency: all that the daily comparison reads of it."""
+    return period_cells(cash_fact, DAILY_KEYS)
+
+
+def add_cells(cells: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``cells`` with all key columns but ``keys`` summed away."""
+    return sum_measures(cells, keys, F.sum("row_count").alias("row_count")).select(*keys, "row_count", *MEASURES)
 
 
 def weekly_store_totals(cash_fact: DataFrame) -> DataFrame:

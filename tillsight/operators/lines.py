@@ -240,9 +240,11 @@ def offline_lines(rows: DataFrame) -> DataFrame:
     return distinct.withColumn("type_canal", F.lit(INSTORE))
 
 
-def sum_measures(df: DataFrame, keys) -> DataFrame:
-    """Sum the five measures per group of ``keys``; money as decimal(38,4). An all-null sum is null."""
+def sum_measures(df: DataFrame, keys, *more: Column) -> DataFrame:
+    """Sum the five measures per group of ``keys``; money as decimal(38,4). An all-null sum is null. ``more`` are
+    further aggregates."""
     return df.groupBy(*keys).agg(
+        *more,
         F.sum("item_quantity").cast("long").alias("item_quantity"),
         *[F.sum(m).cast("decimal(38,4)").alias(m) for m in MONEY_MEASURES],
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import MEASURES, ReportParams
-from tillsight.operators.facts import CELL_KEYS, period_cells
+from tillsight.operators.facts import CELL_KEYS, add_cells
 from tillsight.operators.spine import year_to_date_days
 
 COMPARISON_KEYS: tuple[str, ...] = (
@@ -41,13 +41,13 @@ def _side(cells: DataFrame, keys: tuple[str, ...], day_column: str, suffix: str)
 
 
 def period_comparison(
-    spine: DataFrame, cash_fact: DataFrame, calendar: DataFrame, params: ReportParams
+    spine: DataFrame, cells: DataFrame, calendar: DataFrame, params: ReportParams
 ) -> DataFrame:
     """Each grid row with the five measures for its day (``_n``) and comparison day (``_n_1``).
 
-    Each side first keeps only the sales rows of its own days. The predicates name the sales
-    table's ``year`` and ``month`` too (the calendar year and month of its day), so a table
-    stored by month is pruned to the months each side needs."""
+    ``cells`` are the sales table's daily cells. Each side first keeps only those of its own days. The
+    predicates name their ``year`` and ``month`` too, so a table stored by month is pruned to the months
+    each side needs."""
     keys = CELL_KEYS + (("cur_code_currency",) if params.match_currency else ())
     day = F.col("the_date_transaction")
     year_to_date = (
@@ -55,22 +55,22 @@ def period_comparison(
         & (F.col("month") <= params.as_of.month)
         & day.between(F.lit(params.year_start), F.lit(params.as_of))
     )
-    current = _side(period_cells(cash_fact.where(year_to_date), keys), keys, "the_date_transaction", "_n")
+    current = _side(add_cells(cells.where(year_to_date), keys), keys, "the_date_transaction", "_n")
     comp_day = F.col("day_id_day_comp")
     # At most one row per year-to-date day: a bounded broadcast.
     comparison_days = year_to_date_days(calendar, params).select(
         F.year(comp_day).alias("year"), F.month(comp_day).alias("month"), comp_day.alias("the_date_transaction")
     ).distinct()
-    # The months those days fall in: at most thirteen, known before the scan, so the sales
-    # table is pruned to them statically.
+    # The months those days fall in: at most thirteen, known before the scan, so the cells
+    # are pruned to them statically.
     months = comparison_days.select("year", "month").distinct().collect()
     in_months = F.lit(False)
     for row in months:
         in_months = in_months | ((F.col("year") == row["year"]) & (F.col("month") == row["month"]))
-    comparison_rows = cash_fact.where(in_months).join(
+    comparison_cells = cells.where(in_months).join(
         F.broadcast(comparison_days), ["year", "month", "the_date_transaction"], "left_semi"
     )
-    comparison = _side(period_cells(comparison_rows, keys), keys, "the_date_transaction_comp", "_n_1")
+    comparison = _side(add_cells(comparison_cells, keys), keys, "the_date_transaction_comp", "_n_1")
     current_keys = list(keys)
     comparison_keys = ["the_date_transaction_comp" if k == "the_date_transaction" else k for k in keys]
     joined = spine.join(current, current_keys, "left").join(comparison, comparison_keys, "left")

@@ -155,7 +155,7 @@ def _comparison(spark: SparkSession, source_dir: str, job: str, write: bool, **o
     grid = report.build_reporting_spine(cash)
     if write:
         return report.build_period_comparison(grid, cash)
-    return periods.period_comparison(grid, cash, report.sources.day_calendar, report.params)
+    return report.period_comparison(grid, facts.daily_cells(cash))
 
 
 def period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,7 +180,8 @@ def active_payment_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_cash_reporting(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the four report tables in order; return each table's row count."""
+    """Rebuild the four report tables in order; return each table's row count. The spot-check preview of the new
+    comparison is written as a table of its own, ``active_payment_preview``."""
     return _report(spark, source_dir, "refresh_cash_reporting").refresh().row_counts
 
 

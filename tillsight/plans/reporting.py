@@ -1,9 +1,9 @@
 """The till report as a sequence of table builds.
 
 :class:`CashReport` binds the sources, the parameters and a table store. Its ``build_*`` methods
-write the four report tables in dependency order; each later table reads the written sales
+write the report tables in dependency order; each later table reads the written sales
 table rather than recomputing it, so the sales table is the one materialised stage that the
-grid, the comparison and the display table share.
+daily cells, the grid, the comparison and the display table share.
 """
 
 from __future__ import annotations
@@ -18,16 +18,19 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tillsight.config import ReportParams, apply_recommended_conf
 from tillsight.operators import facts, lines, periods, spine
 from tillsight.sources import Sources, TableStore
+from tillsight.sources.store import Version, discarding_kept
 
 REPORT_TABLES = ("cash_fact", "cash_fact_formatted", "reporting_spine", "period_comparison")
-# The sales table is stored by calendar month, so a window of recent days only rewrites the
-# months it touches.
-CASH_FACT_PARTITIONS = ("year", "month")
+PREVIEW = "active_payment_preview"
+# The sales table is stored by calendar month, so a window of recent days only renews the months it touches.
+MONTHS = ("year", "month")
+# What is made of the sales table month by month, and so renewed month by month.
+MONTHLY = {"daily_cells": facts.daily_cells, "cash_fact_formatted": facts.cash_fact_formatted}
 
 
 @dataclasses.dataclass
 class RefreshResult:
-    """Row count of each table a refresh wrote, and the spot-check preview read after the writes."""
+    """Row count of each table a refresh wrote, and the spot-check preview, a table of its own."""
 
     row_counts: DataFrame
     preview: DataFrame
@@ -93,61 +96,87 @@ class CashReport:
 
     # Written tables.
 
-    def build_cash_fact(self) -> DataFrame:
-        """Write the sales table (by month), replacing any earlier version; return the table."""
-        return self.store.replace(self.cash_fact(), "cash_fact", CASH_FACT_PARTITIONS)
+    def _write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Version:
+        return self.store.write(df, name, partition_by, self.params.as_of)
 
-    def written_cash_fact(self) -> DataFrame:
-        """The sales table as last written, built first if there is none."""
-        schema = self.cash_fact().schema
-        self.store.finish_rewrite("cash_fact", schema, CASH_FACT_PARTITIONS)
-        if not self.store.exists("cash_fact"):
-            return self.build_cash_fact()
-        return self.store.read("cash_fact", schema)
+    def build_cash_fact(self) -> DataFrame:
+        """Write the sales table (by month), replacing any earlier version; return the table. Tables made of the
+        earlier version go."""
+        version = self._write(self.cash_fact(), "cash_fact", MONTHS)
+        self.store.publish(version, withdrawn=(*MONTHLY, *REPORT_TABLES, PREVIEW))
+        return self.store.read(version)
 
     def build_cash_fact_formatted(self, cash_fact: DataFrame) -> DataFrame:
-        return self.store.replace(facts.cash_fact_formatted(cash_fact), "cash_fact_formatted")
+        return self.store.replace(facts.cash_fact_formatted(cash_fact), "cash_fact_formatted", MONTHS, self.params.as_of)
 
     def build_reporting_spine(self, cash_fact: DataFrame) -> DataFrame:
         grid = spine.reporting_spine(cash_fact, self.sources.day_calendar, self.params)
-        return self.store.replace(grid, "reporting_spine")
+        return self.store.replace(grid, "reporting_spine", as_of=self.params.as_of)
+
+    def period_comparison(self, grid: DataFrame, cells: DataFrame) -> DataFrame:
+        return periods.period_comparison(grid, cells, self.sources.day_calendar, self.params)
 
     def build_period_comparison(self, grid: DataFrame, cash_fact: DataFrame) -> DataFrame:
-        comparison = periods.period_comparison(grid, cash_fact, self.sources.day_calendar, self.params)
-        return self.store.replace(comparison, "period_comparison")
+        comparison = self.period_comparison(grid, facts.daily_cells(cash_fact))
+        return self.store.replace(comparison, "period_comparison", as_of=self.params.as_of)
+
+    def _write_comparison(self, cash_fact: DataFrame, cells: DataFrame) -> list[Version]:
+        """The grid, the comparison and its preview."""
+        grid = self._write(spine.reporting_spine(cash_fact, self.sources.day_calendar, self.params), "reporting_spine")
+        comparison = self._write(self.period_comparison(self.store.read(grid), cells), "period_comparison")
+        preview = periods.active_payment_preview(self.store.read(comparison), self.params.preview_rows)
+        return [grid, comparison, self._write(preview, PREVIEW)]
 
     def refresh(self) -> RefreshResult:
-        """Rebuild the four report tables in order, each replacing its earlier version whole.
-
-        The sales table is written first and the three others are built from it as written.
-        Every step is a full rewrite from the sources, so rerunning after a stop at any point
-        ends with four complete tables of the rerun."""
-        cash_fact = self.build_cash_fact()
-        formatted = self.build_cash_fact_formatted(cash_fact)
-        grid = self.build_reporting_spine(cash_fact)
-        comparison = self.build_period_comparison(grid, cash_fact)
-        written = dict(zip(REPORT_TABLES, (cash_fact, formatted, grid, comparison)))
-        counts = [(name, df.count()) for name, df in written.items()]
+        """Rebuild all report tables from the sources, the sales table first, the others from it as written.
+
+        They are published together at the end, so a stop at any point leaves all tables of the last refresh."""
+        with discarding_kept(self.spark):
+            cash_fact = self._write(self.cash_fact(), "cash_fact", MONTHS)
+            rows = self.store.read(cash_fact)
+            monthly = {name: self._write(make(rows), name, MONTHS) for name, make in MONTHLY.items()}
+            versions = [cash_fact, *monthly.values()]
+            versions += self._write_comparison(rows, self.store.read(monthly["daily_cells"]))
+            self.store.publish(*versions)
+        written = {version.name: self.store.read(version) for version in versions}
+        counts = [(name, written[name].count()) for name in REPORT_TABLES]
         schema = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
-        row_counts = self.spark.createDataFrame(counts, schema)
-        preview = periods.active_payment_preview(comparison, self.params.preview_rows)
-        return RefreshResult(row_counts, preview)
+        return RefreshResult(self.spark.createDataFrame(counts, schema), written[PREVIEW])
 
     def refresh_window(self, refresh_from: dt.date) -> DataFrame:
-        """Recompute the written sales table's days from ``refresh_from`` to the run date.
-
-        Groups dated in the window are rebuilt from the lines of those days only (the date
-        filter reaches the scan); rows of other days are kept as written. Only the months the
-        window touches are rewritten, and a month left without rows is emptied. A stop part way
-        loses nothing: the next run first finishes the saved rewrite."""
-        table = self.written_cash_fact()
-        start = max(refresh_from, self.params.start_date)
-        window = dataclasses.replace(self.params, start_date=start)
-        rebuilt = lines.cash_fact(lines.line_rows(self.sources, window), self.params.align_union)
-        day = F.col("the_date_transaction")
-        months = F.lit(start.year * 12 + start.month - 1)
-        written = table.where((F.col("year") * 12 + F.col("month") - 1) >= months)
-        merged = written.where((day < F.lit(start)) | (day > F.lit(self.params.as_of))).unionByName(rebuilt)
-        touched = written.select(*CASH_FACT_PARTITIONS).unionByName(merged.select(*CASH_FACT_PARTITIONS))
-        self.store.replace_partitions(merged, "cash_fact", CASH_FACT_PARTITIONS, touched)
-        return self.store.read("cash_fact", table.schema)
+        """Recompute the sales table's days from ``refresh_from`` to the run date; return the table.
+
+        If the table was last brought up to date for an earlier day, the days since then are recomputed too.
+        Groups dated in the window are rebuilt from the lines of those days only (the date filter reaches the
+        scan) and days before it are kept as written. Only the months of the window are renewed, in the sales table and
+        in the tables made of it month by month; the grid and the comparison, where there are any, are rebuilt from
+        the daily cells. All are published together."""
+        tables = self.store.published()
+        if "cash_fact" not in tables:
+            self.build_cash_fact()
+            tables = self.store.published()
+        older = tables["cash_fact"]
+        start = max(min(refresh_from, older.as_of + dt.timedelta(days=1)), self.params.start_date)
+        window = lines.line_rows(self.sources, dataclasses.replace(self.params, start_date=start))
+
+        def month_of(partition: dict[str, str]) -> tuple[int, int]:
+            return int(partition["year"]), int(partition["month"])
+
+        first = (start.year, start.month)
+        with discarding_kept(self.spark):
+            begun = self.store.read(older.where(lambda p: month_of(p) == first))
+            kept = begun.where(F.col("the_date_transaction") < F.lit(start))
+            renewed = self._write(kept.unionByName(lines.cash_fact(window, self.params.align_union)), "cash_fact", MONTHS)
+            versions = {"cash_fact": renewed}
+            for name in MONTHLY.keys() & tables.keys():
+                versions[name] = self._write(MONTHLY[name](self.store.read(renewed)), name, MONTHS)
+            versions = {
+                name: version.with_partitions_of(tables[name].where(lambda p: month_of(p) < first))
+                for name, version in versions.items()
+            }
+            table = self.store.read(versions["cash_fact"])
+            others = []
+            if "period_comparison" in tables and "daily_cells" in versions:
+                others = self._write_comparison(table, self.store.read(versions["daily_cells"]))
+            self.store.publish(*versions.values(), *others)
+        return table
