@@ -3,8 +3,10 @@
 Rules name a host (with its subdomains) and a path prefix; the longest that fits decides. Pages
 without a rule get their host's verdict. It comes from two personalised PageRanks over the links
 between hosts: trust flows from hosts whose pages the rules allow to the hosts they link to, and
-distrust flows backwards, from hosts whose pages are blocked to the hosts that link to them. A host
-takes on distrust by the share of its own links that lead there, however many others link there too.
+distrust flows backwards, from hosts whose pages are blocked to the hosts that link to them. A host's own
+judged pages count for themselves; for the others it takes on trust by the share of its incoming links that trusted
+hosts give, and distrust by the share of its own links that lead to distrusted ones. Both are shares from 0 to 1, so
+verdicts do not shift as the crawl grows.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
 BLOCK_SHARE = 0.5
 TOLERANCE = 1e-4
-MAX_ROUNDS = 50
 
 
 def host_of(url: Column) -> Column:
@@ -64,26 +65,27 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """(host, trust, distrust): the seeds' shares after they spread along ``links``.
 
-    Each round is one join and one aggregation over all host links, for both scores at once, and
-    writes its scores to the shared folder; rounds end when no score moves by more than the
-    tolerance.
+    A host's score is its own share, and for the rest of it the damped average over its neighbours. Each round is
+    one join and one aggregation over all host links, for both scores at once, and writes its scores to the
+    shared folder. Every round shrinks the changes by the damping factor at least, so it ends: when no score moves by
+    more than the tolerance.
     """
-    out = links.groupBy("source").agg(F.sum("links").alias("total"))
-    flows = keep(links.join(out, "source").withColumn("part", F.col("links") / F.col("total")).selectExpr(
-        "stack(2, 'trust', source, target, 'distrust', target, source) as (kind, giver, taker)", "part"))
-    start = keep(
-        seeds.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) as (kind, seed)").where("seed > 0")
-        .withColumn("score", F.col("seed") * (1 - DAMPING))
-    )
-    scores = start.select("kind", "host", "score")
-    for _ in range(MAX_ROUNDS):
+    ends = links.selectExpr("stack(2, 'trust', source, target, 'distrust', target, source) as (kind, giver, taker)", "links")
+    total = ends.groupBy("kind", "taker").agg(F.sum("links").alias("total"))
+    flows = keep(ends.join(total, ["kind", "taker"]).select("kind", "giver", "taker", (F.col("links") / F.col("total")).alias("part")))
+    own = seeds.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) as (kind, seed)").where("seed > 0")
+    own = keep(own.select("kind", "host", "seed"))
+    scores = own.withColumnRenamed("seed", "score")
+    none = F.lit(0.0)
+    while True:
         given = flows.join(scores, (flows.kind == scores.kind) & (flows.giver == scores.host)).select(
-            flows.kind, F.col("taker").alias("host"), (DAMPING * F.col("part") * F.col("score")).alias("score"),
-            F.lit(0.0).alias("was"))
+            flows.kind, F.col("taker").alias("host"), none.alias("seed"), (F.col("part") * F.col("score")).alias("given"),
+            none.alias("was"))
         moved = keep(
-            given.unionByName(start.select("kind", "host", "score", F.lit(0.0).alias("was")))
-            .unionByName(scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("was")))
-            .groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("was").alias("was"))
+            given.unionByName(own.select("kind", "host", "seed", none.alias("given"), none.alias("was")))
+            .unionByName(scores.select("kind", "host", none.alias("seed"), none.alias("given"), F.col("score").alias("was")))
+            .groupBy("kind", "host").agg(*[F.sum(c).alias(c) for c in ("seed", "given", "was")])
+            .select("kind", "host", (F.col("seed") + (1 - F.col("seed")) * DAMPING * F.col("given")).alias("score"), "was")
         )
         change = moved.agg(F.max(F.abs(F.col("score") - F.col("was")))).first()[0]
         scores = moved.select("kind", "host", "score")
@@ -100,8 +102,8 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     url, html).
 
     A host seeds trust and distrust with the shares of its pages that rules allow and block. A
-    host is blocked if its distrust exceeds its trust and reaches what a host with half of its
-    pages blocked has by itself. Pages without a host are allowed.
+    host is blocked if its distrust is a half or more and at least as large as its trust. Pages without a host are
+    allowed.
     """
     page = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
     rule, ruled = _decision(F.col("host"), F.col("path"), rules)
@@ -112,7 +114,7 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     )
     scores = keep(spread(seeds, keep(host_links(page)))).withColumnRenamed("host", "_host")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
-    bad = (distrust > trust) & (distrust >= BLOCK_SHARE * (1 - DAMPING))
+    bad = (distrust >= trust) & (distrust >= BLOCK_SHARE)
     return judged.join(scores, F.col("host") == F.col("_host"), "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(bad, "block").otherwise("allow")).alias("verdict"),

@@ -8,6 +8,9 @@ ranked by their exact Euclidean distance.
 How many tables there must be, and how many of their cells a query must probe, depends on how far
 apart neighbours lie, so it is measured: on a bounded sample, the cheapest choice that reaches the
 wanted recall is taken. All rows are indexed. Equal vectors are searched once.
+
+The measured choice does not hold for a query far from all others: its neighbours may lie in any cell. Queries that
+find too few rows, or only rows farther away than the choice holds for, are searched again in all cells of one table.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from tillsight.llm.tables import keep
 MAX_TABLES = 4
 ROTATIONS = 3
 RECALL = 0.97
+FAR_RECALL = 0.9
 SAMPLE_ROWS = 4000
 SAMPLE_QUERIES = 200
 # Rows of one block of a cell; larger cells are searched in several blocks.
@@ -77,23 +81,29 @@ def _nearest(queries: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndar
     return asked, found, distances
 
 
-def tables_and_probes(sample: np.ndarray, neighbours: int, recall: float, max_tables: int) -> tuple[int, int]:
+def tables_and_probes(sample: np.ndarray, neighbours: int, recall: float, max_tables: int) -> tuple[int, int, float]:
     """The number of tables, and of cells to probe in each, that finds the wanted share of the true
-    nearest neighbours among the sample's rows with the fewest probes in all."""
+    nearest neighbours among the sample's rows with the fewest probes in all; and the distance up to which that
+    holds: of all neighbours beyond it too few are found, or the sample has none."""
     if len(sample) < 2:
-        return 1, 1
+        return 1, 1, 0.0
     queries = sample[:SAMPLE_QUERIES]
     asked, found, distance = _nearest(queries, sample, neighbours + 1)
-    asked, found = asked[distance > 0], found[distance > 0]
+    asked, found, distance = asked[distance > 0], found[distance > 0], distance[distance > 0]
     if not len(asked):
-        return 1, 1
+        return 1, 1, 0.0
     best, choices = np.full(len(asked), np.iinfo(np.int64).max), []
     for table in range(max_tables):
         order = axes_by_nearness(queries, table).argsort(axis=1)
         best = np.minimum(best, order[asked, nearest_axis(sample, table)[found]])
         probes = int(np.sort(best)[math.ceil(recall * len(best)) - 1]) + 1
-        choices.append(((table + 1) * probes, table + 1, probes))
-    return min(choices)[1:]
+        choices.append(((table + 1) * probes, table + 1, probes, best))
+    _, tables, probes, best = min(choices, key=lambda choice: choice[:3])
+    farthest_first = np.argsort(-distance, kind="stable")
+    share = np.cumsum(best[farthest_first] < probes) / np.arange(1, len(best) + 1)
+    weak = np.flatnonzero(share[neighbours:] < FAR_RECALL) + neighbours
+    covered = farthest_first[weak[-1] + 1 :] if weak.size else farthest_first
+    return tables, probes, float(distance[covered[0]]) if covered.size else 0.0
 
 
 def usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
@@ -140,38 +150,41 @@ def search(
 
     sample = classes.orderBy(F.xxhash64("vector"), F.col("ids")[0]).limit(SAMPLE_ROWS).select("vector").toArrow()
     sample_rows = _matrix(sample["vector"])
-    tables, probes = tables_and_probes(sample_rows, neighbours, recall, max_tables)
+    tables, probes, reach = tables_and_probes(sample_rows, neighbours, recall, max_tables)
     axes = 2 * rotate(sample_rows[:1], 0).shape[1]
 
-    def cells_of(side: pa.RecordBatch, per_table: int) -> np.ndarray:
+    def cells_of(side: pa.RecordBatch, per_table: int, in_tables: int) -> np.ndarray:
         matrix = _matrix(side.column("vector"))
         if per_table == 1:
-            return np.stack([nearest_axis(matrix, t) + t * axes for t in range(tables)], axis=1)
-        return np.concatenate([axes_by_nearness(matrix, t)[:, :per_table] + t * axes for t in range(tables)], axis=1)
+            return np.stack([nearest_axis(matrix, t) + t * axes for t in range(in_tables)], axis=1)
+        return np.concatenate([axes_by_nearness(matrix, t)[:, :per_table] + t * axes for t in range(in_tables)], axis=1)
 
-    def count_cells(side: DataFrame, per_table: int) -> dict[int, int]:
+    def count_cells(side: DataFrame, per_table: int, in_tables: int) -> dict[int, int]:
         """Rows per cell; there are never more cells than tables times signed axes."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(tables * axes, np.int64)
             for batch in batches:
-                total += np.bincount(cells_of(batch, per_table).ravel(), minlength=len(total))
+                total += np.bincount(cells_of(batch, per_table, in_tables).ravel(), minlength=len(total))
             yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
 
         counted = side.select("vector").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
         return {r["cell"]: r["n"] for r in counted.collect()}
 
-    row_blocks = {c: max(1, math.ceil(n / ROWS_PER_BLOCK)) for c, n in count_cells(classes, 1).items()}
-    ask_blocks = {c: max(1, math.ceil(n / QUERIES_PER_BLOCK)) for c, n in count_cells(asked_classes, probes).items()}
+    def blocks_of(side: DataFrame, per_table: int, in_tables: int, most: int) -> dict[int, int]:
+        """How many blocks of at most ``most`` rows each cell has."""
+        return {cell: max(1, math.ceil(n / most)) for cell, n in count_cells(side, per_table, in_tables).items()}
 
-    def deal(side: DataFrame, per_table: int, own: dict[int, int], other: dict[int, int], is_row: bool) -> DataFrame:
+    def deal(
+        side: DataFrame, per_table: int, in_tables: int, own: dict[int, int], other: dict[int, int], is_row: bool
+    ) -> DataFrame:
         """Each vector once per block that it meets: it belongs to one of its own side's blocks
         of a cell and meets all blocks of the other side's."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 at, blocks = [], []
-                for i, cells in enumerate(cells_of(batch, per_table).tolist()):
+                for i, cells in enumerate(cells_of(batch, per_table, in_tables).tolist()):
                     for cell in cells:
                         mine = i % own.get(cell, 1)
                         for theirs in range(other.get(cell, 1)):
@@ -207,15 +220,28 @@ def search(
         return pa.table({"asked": names.take(pa.array(query)), "id": ids.take(pa.array(place)), "score": pa.array(score)})
 
     id_type = vectors.schema[id_column].dataType.simpleString()
-    hits = (
-        deal(classes, 1, row_blocks, ask_blocks, True).groupBy("block")
-        .cogroup(deal(asked_classes, probes, ask_blocks, row_blocks, False).groupBy("block"))
-        .applyInArrow(rank, f"asked {id_type}, id {id_type}, score double")
-        .groupBy("asked", "id").agg(F.min("score").alias("score"))
-    )
     order = ("score", "id")
-    best = hits.withColumn("at", F.row_number().over(Window.partitionBy("asked").orderBy(*order)))
-    best = keep(best.where(F.col("at") <= found).drop("at"))
+    row_blocks = blocks_of(classes, 1, tables, ROWS_PER_BLOCK)
+
+    def nearest_in_cells(asking: DataFrame, probes: int, in_tables: int) -> DataFrame:
+        """(asked, id, score): the nearest rows that ``asking`` meets in the ``probes`` nearest cells of each table."""
+        ask_blocks = blocks_of(asking, probes, in_tables, QUERIES_PER_BLOCK)
+        hits = (
+            deal(classes, 1, in_tables, row_blocks, ask_blocks, True).groupBy("block")
+            .cogroup(deal(asking, probes, in_tables, ask_blocks, row_blocks, False).groupBy("block"))
+            .applyInArrow(rank, f"asked {id_type}, id {id_type}, score double")
+            .groupBy("asked", "id").agg(F.min("score").alias("score"))
+        )
+        best = hits.withColumn("at", F.row_number().over(Window.partitionBy("asked").orderBy(*order)))
+        return keep(best.where(F.col("at") <= found).drop("at"))
+
+    best = nearest_in_cells(asked_classes, probes, tables)
+    enough = min(found, rows.limit(found).count())
+    met = best.groupBy("asked").agg(F.count("*").alias("met"), F.max("score").alias("farthest"))
+    isolated = (F.coalesce("met", F.lit(0)) < enough) | (F.col("farthest") > reach)
+    isolated = keep(asked_classes.join(met, "asked", "left").where(isolated).select("vector", "asked"))
+    if probes < axes and not isolated.isEmpty():
+        best = best.join(isolated, "asked", "left_anti").unionByName(nearest_in_cells(isolated, axes, 1))
     named = asked.join(asked_classes, "vector").select(F.col("id").alias("query_id"), "asked")
     ranked = named.join(best, "asked").where("query_id <> id")
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)))
