@@ -3,11 +3,11 @@
 import os
 import tempfile
 
-from tillsight.__main__ import _query_names, main
+from tillsight.__main__ import query_names, main
 
 
-def test_query_names_cover_the_report():
-    names = _query_names()
+def testquery_names_cover_the_report():
+    names = query_names()
     assert {"cash_fact", "period_comparison", "refresh_cash_reporting", "listed_stores"} <= set(names)
     assert "report_params" not in names
 
