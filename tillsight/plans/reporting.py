@@ -8,12 +8,14 @@ daily cells, the grid, the comparison and the display table share.
 
 from __future__ import annotations
 
+import concurrent.futures
+import contextvars
 import dataclasses
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillsight.config import ReportParams, apply_recommended_conf
 from tillsight.operators import facts, lines, periods, spine
@@ -120,28 +122,38 @@ class CashReport:
         comparison = self.period_comparison(grid, facts.daily_cells(cash_fact))
         return self.store.replace(comparison, "period_comparison", as_of=self.params.as_of)
 
-    def _write_comparison(self, cash_fact: DataFrame, cells: DataFrame) -> list[Version]:
-        """The grid, the comparison and its preview."""
-        grid = self._write(spine.reporting_spine(cash_fact, self.sources.day_calendar, self.params), "reporting_spine")
-        comparison = self._write(self.period_comparison(self.store.read(grid), cells), "period_comparison")
+    def _write_grid(self, cash_fact: DataFrame) -> Version:
+        grid = spine.reporting_spine(cash_fact, self.sources.day_calendar, self.params)
+        return self._write(grid, "reporting_spine")
+
+    def _write_comparison(self, grid: Version, cells: Version) -> list[Version]:
+        """The comparison and its preview."""
+        made = self.period_comparison(self.store.read(grid), self.store.read(cells))
+        comparison = self._write(made, "period_comparison")
         preview = periods.active_payment_preview(self.store.read(comparison), self.params.preview_rows)
-        return [grid, comparison, self._write(preview, PREVIEW)]
+        return [comparison, self._write(preview, PREVIEW)]
 
     def refresh(self) -> RefreshResult:
         """Rebuild all report tables from the sources, the sales table first, the others from it as written.
 
-        They are published together at the end, so a stop at any point leaves all tables of the last refresh."""
+        They are published together at the end, so a stop at any point leaves all tables of the last refresh. The
+        daily cells, the display table and the grid do not need each other and are written at the same time."""
         with discarding_kept(self.spark):
             cash_fact = self._write(self.cash_fact(), "cash_fact", MONTHS)
             rows = self.store.read(cash_fact)
-            monthly = {name: self._write(make(rows), name, MONTHS) for name, make in MONTHLY.items()}
-            versions = [cash_fact, *monthly.values()]
-            versions += self._write_comparison(rows, self.store.read(monthly["daily_cells"]))
+            writes = {name: functools.partial(self._write, make(rows), name, MONTHS) for name, make in MONTHLY.items()}
+            writes["reporting_spine"] = functools.partial(self._write_grid, rows)
+            with concurrent.futures.ThreadPoolExecutor(len(writes)) as pool:
+                started = {name: pool.submit(contextvars.copy_context().run, write) for name, write in writes.items()}
+                made = {name: future.result() for name, future in started.items()}
+            versions = [cash_fact, *made.values(), *self._write_comparison(made["reporting_spine"], made["daily_cells"])]
             self.store.publish(*versions)
         written = {version.name: self.store.read(version) for version in versions}
-        counts = [(name, written[name].count()) for name in REPORT_TABLES]
-        schema = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
-        return RefreshResult(self.spark.createDataFrame(counts, schema), written[PREVIEW])
+        counts = [
+            written[name].agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+            for name in REPORT_TABLES
+        ]
+        return RefreshResult(functools.reduce(DataFrame.unionAll, counts), written[PREVIEW])
 
     def refresh_window(self, refresh_from: dt.date) -> DataFrame:
         """Recompute the sales table's days from ``refresh_from`` to the run date; return the table.
@@ -177,6 +189,7 @@ class CashReport:
             table = self.store.read(versions["cash_fact"])
             others = []
             if "period_comparison" in tables and "daily_cells" in versions:
-                others = self._write_comparison(table, self.store.read(versions["daily_cells"]))
+                grid = self._write_grid(table)
+                others = [grid, *self._write_comparison(grid, versions["daily_cells"])]
             self.store.publish(*versions.values(), *others)
         return table
