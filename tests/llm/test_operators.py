@@ -44,6 +44,20 @@ def test_empty_tables_give_empty_results(spark, folder, pii_model):
         assert made.count() == 0
 
 
+def test_helper_columns_leave_columns_of_their_names_alone(spark, pii_model):
+    texts = ["same line\nmail ann@example.org", "same line", "same line", None]  # an invented address
+    names = ("_row", "_copy", "_chosen", "_drop", "_drop_row", "spans", "_loose", "strict_spans")
+    docs = spark.createDataFrame([(t, *[f"{i} {n}" for n in names]) for i, t in enumerate(texts)], ", ".join(f"{c} string" for c in ("text", *names)))
+    own = {tuple(r)[1:] for r in docs.collect()}
+    redacted, without = pii.redact(docs, pii_model), line_dedup.dedup_lines(docs, min_docs=3)
+    for made in (redacted, without.drop("n_lines", "n_dropped")):
+        assert made.columns == docs.columns and {tuple(r)[1:] for r in made.collect()} == own
+    assert {r.text for r in redacted.collect()} == {"same line\nmail [EMAIL]", "same line", None}
+    assert {r.text for r in without.collect()} == {"mail ann@example.org", ""}
+    one = simhash.keep_one_of_each(docs)
+    assert one.columns == docs.columns and one.count() == 3 and {tuple(r)[1:] for r in one.collect()} < own
+
+
 def test_lines_come_back_when_documents_are_deleted(spark):
     docs = documents(spark, ["Same line \nown 1", "own 2\nSAME LINE", "same line", None, "", "\n\n"])
     extra = documents(spark, ["same line\nfresh", "fresh"])

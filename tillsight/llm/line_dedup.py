@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.tables import extended, keep, map_slices
+from tillsight.llm.tables import extended, free_names, keep, map_slices
 
 BLANKS = b" \t\n\x0b\x0c\r"
 KEYS_PER_SHARD = 1_000_000
@@ -239,10 +239,11 @@ def drop_repeated_lines(
     if keys is None:
         keys = document_keys(keyed).select("key").distinct()
     repeated = keep(repeated_keys(keys, index))
-    drops = document_keys(keyed).join(repeated, "key").groupBy("row_key").agg(F.collect_set("key").alias("_drop"))
-    drops = drops.withColumnRenamed("row_key", "_drop_row")
-    joined = docs.withColumn("_row", row_key).join(drops, F.col("_row") == F.col("_drop_row"), "left")
-    joined = joined.drop("_row", "_drop_row")
+    row, drop, drop_row = free_names(docs, "_row", "_drop", "_drop_row")
+    drops = document_keys(keyed).join(repeated, "key").groupBy("row_key").agg(F.collect_set("key").alias(drop))
+    drops = drops.withColumnRenamed("row_key", drop_row)
+    joined = docs.withColumn(row, row_key).join(drops, F.col(row) == F.col(drop_row), "left")
+    joined = joined.drop(row, drop_row)
     at, last, names = docs.columns.index(text), len(docs.columns), [*docs.columns, "n_lines", "n_dropped"]
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -21,6 +21,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.tables import free_names
+
 KINDS = ("email", "ip", "card", "phone")
 # Java patterns. Starts are tried only where a run of characters begins or the last match ended,
 # and runs are taken whole, so that matching time grows with the length of the text.
@@ -306,9 +308,16 @@ def spans_text(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+# Columns that finding personal data adds or uses.
+ADDED = ("strict_spans", "spans", "_loose")
+
+
 def redact(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
     """``docs`` with every span of ``text`` replaced by its kind, as in ``[EMAIL]``; spans that overlap
-    become one. A null text stays null."""
+    become one. A null text stays null; all other columns stay as they are."""
+    columns = docs.columns
+    own = {name: free for name, free in zip(ADDED, free_names(docs, *ADDED)) if name != free}
+    docs, text = docs.withColumnsRenamed(own), own.get(text, text)
     found = find_personal_data(docs, model, text)
     whole = F.col(text)
     ordered = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"].alias("kind"))))
@@ -324,4 +333,4 @@ def redact(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
         return F.concat(F.array_join(state["parts"], ""), F.substring(whole, state["at"] + 1, F.char_length(whole)))
 
     clean = F.when(F.size("spans") > 0, F.aggregate(ordered, begin, step, finish)).otherwise(whole)
-    return found.withColumn(text, clean).select(*docs.columns)
+    return found.withColumn(text, clean).select(*docs.columns).toDF(*columns)

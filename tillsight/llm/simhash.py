@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
-from tillsight.llm.tables import keep, map_slices
+from tillsight.llm.tables import free_names, keep, map_slices
 
 SEED = 42
 SHINGLE_WORDS = 4
@@ -186,9 +186,10 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: the one whose content hash is the
     smallest. Of rows that are equal in every column one stays."""
-    row = F.xxhash64(*docs.columns)
-    grouped = near_duplicates(docs.select(row.alias("_row"), text), "_row", text, **options)
-    chosen = grouped.select(F.col("component_id").alias("_chosen")).distinct()
-    kept = docs.withColumn("_row", row).join(chosen, F.col("_row") == F.col("_chosen"), "left_semi")
-    same = Window.partitionBy("_row").orderBy("_row")
-    return kept.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
+    row, copy, chosen = free_names(docs, "_row", "_copy", "_chosen")
+    content = F.xxhash64(*docs.columns)
+    grouped = near_duplicates(docs.select(content.alias(row), text), row, text, **options)
+    named = grouped.select(F.col("component_id").alias(chosen)).distinct()
+    kept = docs.withColumn(row, content).join(named, F.col(row) == F.col(chosen), "left_semi")
+    same = Window.partitionBy(row).orderBy(row)
+    return kept.withColumn(copy, F.row_number().over(same)).where(F.col(copy) == 1).select(*docs.columns)

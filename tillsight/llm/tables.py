@@ -11,12 +11,23 @@ from pyspark.sql.types import StructType
 
 from tillsight.sources.store import keep
 
-__all__ = ["keep", "extended", "fold_groups", "map_slices", "ROWS_PER_SLICE"]
+__all__ = ["keep", "extended", "fold_groups", "free_names", "map_slices", "ROWS_PER_SLICE"]
 
 ROWS_PER_SLICE = 256
 ARROW_TYPES = {"long": pa.int64(), "string": pa.string()}
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for helper columns, each with as many underscores before it as no column of ``df`` has."""
+    taken, found = {column.lower() for column in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
 def extended(schema: StructType, added: str) -> StructType:
     """``schema`` with the columns of the DDL text ``added`` after its own."""
     return StructType(schema.fields + StructType.fromDDL(added).fields)
