@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from tests.builders import add_transaction, fresh, line, to_sources
 from tillsight.config import ReportParams
-from tillsight.operators import accounting, facts, joins, line_rules, lines, performance, quality
+from tillsight.operators import accounting, audit, facts, joins, line_rules, lines, performance, quality, taxes
 
 PARAMS = ReportParams(as_of=dt.date(2022, 1, 3))
 TXN = "7-787-1"
@@ -193,3 +193,69 @@ def test_universe_translations_need_two_labels_in_use(spark):
     assert values(quality.universe_translations(cash, mapping), "canonical_universe", "unv_label", "sales_rows") == [
         ("HIKING", "HIKING", 1), ("HIKING", "Rando", 2)
     ]
+
+
+def test_sales_changes_have_causes_that_add_up(spark):
+    """Articles 42 to 46: more sold at a lower price, new, ended, returned more than sold, and a third that rounds."""
+    rows = fresh()
+    rows["transaction_detail"] = []
+    rows["sku"] += [{**rows["sku"][0], "sku_idr_sku": n, "sku_num_sku_r3": 500 + n} for n in range(43, 47)]
+    now, before = dt.datetime(2022, 1, 3, 9), dt.datetime(2021, 1, 4, 9)
+    sold = [(42, now, 5, 40), (42, before, 2, 20), (43, now, 1, 7), (44, before, 1, 3), (45, now, -1, -9), (45, before, 1, 9),
+            (46, now, 1, 1), (46, before, 3, 1)]
+    for number, (sku, when, quantity, amount) in enumerate(sold):
+        add_transaction(rows, f"7-787-{number}", when=when, qty=quantity, sku_idr_sku=sku, f_to_tax_in=Decimal(amount))
+    mapping = spark.createDataFrame([], "unv_label string, canonical_universe string")
+    made = performance.sales_change_drivers(to_sources(spark, rows), PARAMS, mapping)
+    assert values(made, "universe", "sales_change", *performance.EFFECTS) == [
+        ("RUN", Decimal(6), Decimal("29.3333"), Decimal("-9.3333"), Decimal(7), Decimal(-3), Decimal(-18))
+    ]
+
+
+def test_volume_effect_rounds_half_away_from_zero(spark):
+    """(q - q1) * a1 / q1 of 0.00005 and 0.000049999999, on either side of zero."""
+    df = spark.createDataFrame(
+        [(3, 2, Decimal("0.0001")), (1, 2, Decimal("0.0001")), (100000001, 200000001, Decimal("0.0001"))],
+        "q long, q1 long, a1 decimal(38,4)",
+    )
+    assert [r[0] for r in df.select(performance._volume_effect()).collect()] == [Decimal("0.0001"), Decimal("-0.0001"), Decimal(0)]
+
+
+def test_tax_statement_counts_lines_once_and_finds_wrong_tax(spark):
+    """Lines of 20.00 net and 4.00 tax: at 20 % twice (one loaded twice), at 5.5 %, with two rates, and without an article."""
+    rows = fresh()
+    tax = rows["transaction_tax"][0]
+    rows["transaction_detail"] = [line(), line(), line(num=2), line(num=3), line(num=4), line(num=5, sku_idr_sku=None, tdt_item_id=4000000004)]
+    rows["transaction_tax"] += [tax, {**tax, "txt_tax_name": "DKT:DEEE", "f_amt_percent": Decimal(1)}, {**tax, "ttx_num_line": 2}]
+    rows["transaction_tax"] += [{**tax, "ttx_num_line": 3, "f_amt_percent": Decimal("5.5")}, {**tax, "ttx_num_line": 4}]
+    rows["transaction_tax"].append({**tax, "ttx_num_line": 4, "f_amt_percent": Decimal(10)})
+    made = taxes.tax_declaration(to_sources(spark, rows), PARAMS)
+    assert values(made, "tax_rate", "line_count", "amount_excluding_tax", "tax_amount", "mismatched_lines") == [
+        (Decimal(20), 2, Decimal(40), Decimal(8), 0), (Decimal("5.5"), 1, Decimal(20), Decimal(4), 1),
+        (None, 2, Decimal(40), Decimal(8), 0),
+    ]
+
+
+def test_serials_are_followed_across_days_and_returns(spark):
+    rows = fresh()
+    at = lambda day, hour: dt.datetime(2022, 1, day, hour)
+    events = [("A", at(1, 9), "sale"), ("A", at(1, 10), "sale"), ("A", at(5, 9), "sale"), ("A", at(5, 9), "sale"),
+              ("A", at(5, 10), "return"), ("A", at(6, 9), "sale"), ("B", at(1, 9), "sale"), (" ", at(1, 9), "sale"), (" ", at(2, 9), "sale")]
+    rows["transaction_detail"] = [line(when=when, tdt_serial_number_rfid=s, tdt_type_detail=kind) for s, when, kind in events]
+    made = audit.serials_sold_twice(to_sources(spark, rows).transaction_detail)
+    assert values(made, "tdt_serial_number_rfid", "previous_date_transaction", "the_date_transaction") == [
+        ("A", at(1, 10), at(5, 9)), ("A", at(1, 9), at(1, 10))
+    ]
+
+
+def test_cashiers_are_compared_with_the_others_of_their_store(spark):
+    rows = fresh()
+    plain = {"f_amt_discount": Decimal(0)}
+    rows["transaction_detail"] = [
+        line(txn="1", **plain), line(txn="1", **plain), line(txn="2", the_transaction_status="canceled", **plain),
+        line(txn="3", the_num_operator=12, tdt_type_detail="return", **plain), line(txn="4", the_num_operator=None),
+    ]
+    made = audit.cashier_review(to_sources(spark, rows), PARAMS)
+    assert values(made, "cashier_id", "receipts", *audit.REVIEWED, *[f"expected_{n}" for n in audit.REVIEWED]) == [
+        (11, 2, 1, 0, 0, 0.0, 1.0, 1.0), (12, 1, 0, 1, 0, 1 / 3, 0.0, 1 / 3), (None, 1, 0, 0, 1, 1 / 3, 1 / 3, 0.0)
+    ]

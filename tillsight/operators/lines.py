@@ -144,6 +144,21 @@ def scoped_lines(src: Sources, params: ReportParams) -> DataFrame:
     )
 
 
+def source_rows(src: Sources, params: ReportParams) -> DataFrame:
+    """In-scope receipt rows of the listed stores as they arrived, with the store's number and country, the currency and
+    what the measures need of the article. Rows without a currency or an article stay; ``has_article`` is null there.
+
+    Rows loaded more than once are still repeated. ``distinct`` drops them, best after further joins."""
+    td = filter_not_canceled(filter_date_window(src.transaction_detail, params.start_date, params.as_of))
+    stores = listed_stores(src.business_unit, params.store_numbers)
+    articles = src.sku.select("sku_idr_sku", "sku_num_sku_r3", "fam_idr_family", F.lit(True).alias("has_article"))
+    return (
+        td.join(stores.select("but_idr_business_unit", "but_num_business_unit", "cnt_country_code"), "but_idr_business_unit")
+        .join(src.currency.select("cur_idr_currency", "cur_code_currency"), "cur_idr_currency", "left")
+        .join(articles, "sku_idr_sku", "left")
+    )
+
+
 def line_measures() -> list[Column]:
     """The five measures of a line row, by the rung-up / regularised and unit-price rules."""
     initial = use_initial()

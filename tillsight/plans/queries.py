@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import ReportParams, apply_recommended_conf
-from tillsight.operators import accounting, facts, joins, line_rules, lines, performance, periods, quality, spine
+from tillsight.operators import (
+    accounting, audit, facts, forecast, joins, line_rules, lines, performance, periods, quality, spine, taxes,
+)
 from tillsight.plans.reporting import CashReport
 from tillsight.sources import Sources, TableStore
 from tillsight.sources.tables import read_table, source_path
@@ -349,6 +351,19 @@ def year_to_date_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance.year_to_date_performance(report.sources, report.params, mapping)
 
 
+def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why sales of each store and universe differ from the comparison days: quantities, prices, new and ended articles."""
+    report = _report(spark, source_dir)
+    mapping = read_table(spark, source_dir, "universe_mapping")
+    return performance.sales_change_drivers(report.sources, report.params, mapping)
+
+
+def tax_declaration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net sales and tax of each store by tax rate."""
+    report = _report(spark, source_dir)
+    return taxes.tax_declaration(report.sources, report.params)
+
+
 def accounting_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     report = _report(spark, source_dir)
     return accounting.accounting_sales_totals(report.sources, report.params)
@@ -359,6 +374,29 @@ def prorated_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounting.prorated_payment_totals(report.sources, report.params)
 
 
+# Planning and audits.
+
+# The first of the days to forecast: the current extract's last four weeks can then be compared with it.
+FORECAST_FROM = dt.date(2023, 3, 4)
+
+
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected sales of each store for four weeks."""
+    report = _report(spark, source_dir)
+    return forecast.sales_forecast(report.sources, report.params, FORECAST_FROM)
+
+
+def serials_sold_twice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Serial numbers sold again without a return in between."""
+    return audit.serials_sold_twice(_sources(spark, source_dir).transaction_detail)
+
+
+def cashier_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canceled, returned and discounted receipts of each cashier beside those of the store's others."""
+    report = _report(spark, source_dir)
+    return audit.cashier_review(report.sources, report.params)
+
+
 # Refreshes of the written sales table.
 
 WINDOW_REFRESH_FROM = dt.date(2023, 3, 1)
