@@ -297,3 +297,13 @@ def test_texts_with_thousands_of_matches_keep_all_positions(spark):
     # Made-up addresses; each match starts 8 characters after the last.
     made = spark.createDataFrame([("a@b.org " * 2500,)], "text string").select(pii.strict_spans(F.col("text")).alias("spans")).first()
     assert [(s.start, s.end) for s in made.spans] == [(8 * i, 8 * i + 7) for i in range(2500)]
+
+
+def test_touching_spans_are_found_as_by_comparing_all(spark):
+    """Spans that lie apart, some without a gap, against every span up to a length of six."""
+    lists = [[], [(3, 5)], [(0, 2), (2, 4), (9, 10)], [(i, i + 1 + i % 2) for i in range(0, 24, 3)]]
+    rows = [(ordered, (start, start + length)) for ordered in lists for start in range(26) for length in range(1, 7)]
+    span = "struct<start: int, end: int>"
+    df = spark.createDataFrame(rows, f"ordered array<{span}>, span {span}")
+    for row in df.withColumn("touches", pii._touches(F.col("ordered"), F.col("span"))).collect():
+        assert row.touches == any(s.start < row.span.end and row.span.start < s.end for s in row.ordered), row

@@ -270,20 +270,37 @@ def _best_apart(spans: Column) -> Column:
     return F.transform(F.array(spans), choose)[0]
 
 
+def _touches(ordered: Column, span: Column) -> Column:
+    """Whether ``span`` overlaps one of ``ordered``, spans that lie apart and follow their start. The last one that starts
+    before the span's end is found by halving the steps, so long lists cost little more than short ones."""
+    steps = F.sequence(F.floor(F.log2(F.size(ordered) + 1)).cast("int"), F.lit(0), F.lit(-1))
+
+    def step(count: Column, k: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), k)
+        return F.when(F.get(ordered, further - 1)["start"] < span["end"], further).otherwise(count)
+
+    last = F.get(ordered, F.aggregate(steps, F.lit(0), step) - 1)
+    return F.coalesce(last["end"] > span["start"], F.lit(False))
+
+
 def _accepted(model: PiiModel, strict: Column, proposals: Column) -> Column:
     """The best proposals of each kind that touch no strict span and pass the trees' threshold."""
 
-    def good(span: Column) -> Column:
-        free = ~F.exists(strict, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+    def good(by_kind: Column, span: Column) -> Column:
         passed = F.lit(False)
         for kind, threshold in model.thresholds.items():
             passed = passed | ((span["kind"] == kind) & (span["margin"] > threshold))
-        return passed & free
+        for kind in KINDS:
+            passed = passed & ~_touches(by_kind[kind], span)
+        return passed
 
     judged = F.transform(proposals, lambda s: s.withField("x", _features(s)))
     judged = F.transform(judged, lambda s: s.withField("margin", _margin(model.trees, s["x"])).dropFields("x"))
+    # The lambda's argument holds the strict spans of each kind, so that they are picked once.
+    by_kind = F.array(F.struct(*[of_kind(strict, kind).alias(kind) for kind in KINDS]))
+    free = F.transform(by_kind, lambda spans: F.filter(judged, lambda s: good(spans, s)))
     apart = lambda spans: F.concat(*[_best_apart(of_kind(spans, kind)) for kind in PROPOSED])
-    best = F.transform(F.array(F.filter(judged, good)), apart)[0]
+    best = F.transform(free, apart)[0]
     return F.transform(best, lambda s: s.dropFields("margin"))
 
 
