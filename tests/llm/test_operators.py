@@ -307,3 +307,22 @@ def test_touching_spans_are_found_as_by_comparing_all(spark):
     df = spark.createDataFrame(rows, f"ordered array<{span}>, span {span}")
     for row in df.withColumn("touches", pii._touches(F.col("ordered"), F.col("span"))).collect():
         assert row.touches == any(s.start < row.span.end and row.span.start < s.end for s in row.ordered), row
+
+
+def test_formats_in_no_list_of_examples_are_judged_well(spark, pii_model):
+    # Invented numbers and addresses.
+    personal = [
+        "pay with 4111.1111.1111.1111 today", "her card 3782 822463 10005 expired", "card 5500_0000_0000_0004 was lost",
+        "host 2001:db8::1 answers", "seen from 10[.]0[.]0[.]12 again", "it was 2001:db8:85a3:0:0:8a2e:370:7334 then",
+        "ring 0049 30 1234567 please", "phone (030) 765 43 21 at noon", "tel 030-7654321 or later",
+        "write to zoe7 (at) mail (dot) example (dot) org", "ask tom[at]example[dot]net",
+    ]
+    harmless = [
+        "the number 4111.1111.1111.1112 fails", "std::add and a::b at 12:30:45", "a ratio of 1:2:3:4", "on 2021-03-04 2021-03-05 and later",
+        "order no. 1234567890", "price 1.234.567 or 12,345,678", "we meet at noon. Then we go", "version 10.2.3", "from 1999 - 2004 to 2010",
+        "", None,
+    ]
+    made = pii.redact(documents(spark, personal + harmless), pii_model).orderBy("doc_id").collect()
+    missed = [t for t, row in zip(personal, made) if t == row.text]
+    assert len(missed) <= 1, missed
+    assert [row.text for row in made[len(personal) :]] == harmless

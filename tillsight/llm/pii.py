@@ -2,11 +2,11 @@
 
 Strict formats (e-mail and IP addresses, card numbers that pass the Luhn check, international
 phone numbers) always count. Further generators propose anything that looks remotely alike: spelled
-out addresses, number groups of any format. They propose several overlapping spans at each place,
-since only the judgement tells where one of several numbers in a row ends. Boosted trees, trained
-on invented examples with known labels, judge each proposal by its format and the words around it,
-and thresholds set on examples that the trees did not see keep the false alarms rare. Of the
-accepted spans, the best that do not overlap stay.
+out addresses, long IP addresses, number groups of any format. They propose several overlapping spans
+at each place, since only the judgement tells where one of several numbers in a row ends. Boosted trees,
+trained on invented examples with known labels, judge each proposal by its format and the words around
+it. Thresholds are set on examples in formats that the trees never saw, as real texts hold such too.
+Of the accepted spans, the best that do not overlap stay.
 
 Everything runs in Spark's own expressions: the trees are turned into one column expression.
 """
@@ -34,40 +34,52 @@ STRICT = {
 }
 AT = r"(?:@|[\[(]at[\])]| at )"
 DOT = r"(?:\.|[\[(]dot[\])]| dot )"
-# The longest span to propose from a place; a phone number has up to 15 digits after a leading 00.
+NUMBER_DOT = r"(?:[\[(](?:dot|\.)[\])]| dot | ?\. ?)"
+# Eight groups, or fewer around a double colon.
+LONG_IP = r"(?=(?:[0-9A-Fa-f]++:){7}|[0-9A-Fa-f:]*?::)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}"
+# The longest span to propose from a place; a phone number has up to 15 digits after a leading 00, a card number
+# 13 to 19 digits.
 PROPOSED = {
     "email": rf"[A-Za-z0-9._%+-]{{1,64}}+ ?{AT} ?[A-Za-z0-9-]{{1,63}}+(?: ?{DOT} ?[A-Za-z0-9-]{{2,63}}+){{1,4}}",
+    "ip": rf"(?:[0-9]{{1,3}}(?:{NUMBER_DOT}[0-9]{{1,3}}){{3}}|{LONG_IP})(?![0-9A-Za-z:])",
+    "card": r"[0-9]{4}(?:[ ._/-]{0,3}[0-9]){9,15}(?![0-9A-Za-z])",
     "phone": r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,16}(?![0-9A-Za-z])",
 }
 # What each span starts with; the next one may start right after it.
 STARTS = {
     "email": rf"(?<![A-Za-z0-9._%+-])(?=({PROPOSED['email']}))[A-Za-z0-9._%+-]++",
+    "ip": rf"(?<![0-9A-Za-z:])(?=({PROPOSED['ip']}))[0-9A-Fa-f:]++",
+    "card": rf"(?<![0-9A-Za-z+])(?=({PROPOSED['card']}))[0-9]++",
     "phone": rf"(?<![0-9A-Za-z+])(?=({PROPOSED['phone']}))[+(]?[0-9]++",
 }
-# Where a span may end earlier.
-ENDS = {"email": rf"(?= ?{DOT})", "phone": r"(?<=[0-9])(?=[^0-9])"}
+# Where a span may end earlier; an IP address has no shorter form.
+ENDS = {"email": rf"(?= ?{DOT})", "ip": r"(?!)", "card": r"(?<=[0-9])(?=[^0-9])", "phone": r"(?<=[0-9])(?=[^0-9])"}
 PHONE_WORDS = r"(?i)(phone|tel|call|mobile|cell|fax|whatsapp|sms)[^a-z]*$"
+CARD_WORDS = r"(?i)(card|visa|mastercard|amex|credit|debit)[^a-z]*$"
 NUMBER_WORDS = r"(?i)(order|invoice|ref|no|isbn|version|date|total|price|item|id|code)[^a-z]*$"
 FEATURES = (
     "digits", "groups", "plus", "brackets", "dots", "slashes", "dashes", "spaces", "first_zero",
     "phone_word", "number_word", "at_sign", "spelled_at", "spelled_dot", "loose_dot", "first_group", "last_group",
+    "kind", "card_word", "check_digit", "colons", "letters",
 )
 # Each match copies its block's earlier ones, so long lists are gathered in blocks.
 MATCHES_PER_BLOCK = 100
-TREES = 12
-DEPTH = 3
-EXAMPLES = 3000
-# Share of the unseen negative examples that may pass.
+TREES = 16
+DEPTH = 4
+EXAMPLES = 4000
+# Share of the examples without personal data that may pass, and of personal data in unseen formats that may be missed.
 FALSE_ALARMS = 0.002
+MISSED = 0.05
 # Between examples in a row.
 GAPS = (" ", "  ", "/")
-# Formats of the invented examples; each # becomes a digit. (kind, is personal data, words before, value)
+# Formats of the invented examples: # becomes a digit, & a hexadecimal one, % the check digit of a card number and
+# ! a wrong one. (kind, is personal data, words before, value)
 EXAMPLE_FORMATS = (
     ("phone", 1, "", "(###) ###-####"), ("phone", 1, "call ", "(###) ###-####"),
     ("phone", 1, "phone: ", "###-###-####"), ("phone", 1, "tel. ", "0# ## ## ## ##"),
     ("phone", 1, "mobile ", "### ### ####"), ("phone", 1, "fax ", "0##/#######"),
     ("phone", 1, "whatsapp ", "##########"), ("phone", 1, "", "1 (###) ###-####"),
-    ("phone", 1, "", "0## #######"),
+    ("phone", 1, "", "0## #######"), ("phone", 1, "", "00## ## #######"), ("phone", 1, "call ", "00## ### ### ###"),
     ("phone", 0, "", "20##-##-##"), ("phone", 0, "date ", "##.##.20##"), ("phone", 0, "on ", "##/##/20##"),
     ("phone", 0, "order no. ", "##########"), ("phone", 0, "ISBN ", "978-#-##-######-#"),
     ("phone", 0, "total ", "#.###.###"), ("phone", 0, "", "########"), ("phone", 0, "", "################"),
@@ -79,6 +91,26 @@ EXAMPLE_FORMATS = (
     ("email", 0, "", "arrive at noon#. Then"), ("email", 0, "we met ", "them at ##. And"),
     ("email", 0, "", "look at page##. There"), ("email", 0, "", "sold @ ##.## each"), ("email", 0, "", "stay at home. Maybe"),
     ("email", 0, "", "point at dot dot dot"), ("email", 0, "", "rooms @ hotel. Book"),
+    ("ip", 1, "", "1##[.]1##[.]#[.]##"), ("ip", 1, "host ", "1## dot 1## dot ## dot #"), ("ip", 1, "", "1##(dot)##(dot)#(dot)1##"),
+    ("ip", 1, "", "2&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&"), ("ip", 1, "from ", "2&&&:&&&::&&"), ("ip", 1, "", "fe80::&&&&:&&&&:&&&&:&&&&"),
+    ("ip", 0, "see ", "#. #. #. #"), ("ip", 0, "", "a::b"), ("ip", 0, "", "## . ## . ## . ##"), ("ip", 0, "", "::"),
+    ("ip", 0, "", "fee::add"),
+    ("card", 1, "card ", "####.####.####.###%"), ("card", 1, "", "####/####/####/###%"), ("card", 1, "visa ", "####  ####  ####  ###%"),
+    ("card", 1, "", "####.####.####.###%"), ("card", 1, "amex ", "37## ###### ####%"), ("card", 1, "", "34## ###### ####%"),
+    ("card", 0, "", "####.####.####.###!"), ("card", 0, "order no. ", "####/####/####/###!"), ("card", 0, "ISBN ", "9780########!"),
+    ("card", 0, "", "20## 20## 20## 20##"), ("card", 0, "id ", "#### ###### ####!"), ("card", 0, "", "20##-##-## 20##-##-##"),
+    ("card", 0, "", "#### #### #### ###!"),
+)
+# Formats that the trees never see; the thresholds are set on them.
+UNSEEN_FORMATS = (
+    ("phone", 1, "mobile: ", "0### ######"), ("phone", 1, "", "(0##) ### ## ##"), ("phone", 1, "tel ", "###.###.####"),
+    ("phone", 0, "", "####-####"), ("phone", 0, "no. ", "### ### ## ##"), ("phone", 0, "price ", "##.###.###"), ("phone", 0, "", "20## 20## 20##"),
+    ("email", 1, "", "max##[at]example#[dot]com"), ("email", 1, "ask ", "liv# (at) mail.example.org"),
+    ("email", 0, "", "laughed at him##. Later"), ("email", 0, "", "look at this dot pattern"), ("email", 0, "", "##@ #.## for"),
+    ("ip", 1, "", "1##(.)1##(.)##(.)##"), ("ip", 1, "server ", "2&&&:&&&&:&&::&&&&:&"),
+    ("ip", 0, "", "#.# . # . #"), ("ip", 0, "", "add::"), ("ip", 0, "type ", "::face"),
+    ("card", 1, "", "####_####_####_###%"), ("card", 1, "credit card: ", "#### / #### / #### / ###%"),
+    ("card", 0, "", "####_####_####_###!"), ("card", 0, "ref ", "#### #### #####!"), ("card", 0, "", "19## - 20## - 19## - 20##"),
 )
 
 
@@ -157,6 +189,8 @@ def _features(span: Column) -> Column:
         flag(value.contains("@")), flag(value.rlike("[\\[(]at[\\])]")), flag(value.rlike("[ \\])\\[(]dot[ \\])\\[(]")),
         flag(value.rlike("[.] ")), F.length(F.regexp_extract(value, "[0-9]+", 0)).cast("double"),
         F.length(F.regexp_extract(value, "[0-9]*$", 0)).cast("double"),
+        F.array_position(F.array(*map(F.lit, KINDS)), span["kind"]).cast("double"), flag(before.rlike(CARD_WORDS)),
+        flag(F.call_function("luhn_check", _digits(value))), _count(value, ":"), _count(value, "[A-Za-z]"),
     )
     return F.struct(*[column.alias(name) for name, column in zip(FEATURES, made)])
 
@@ -182,20 +216,31 @@ def _proposals(text: Column) -> Column:
     return F.concat(*[_spans_from_each_start(text, kind) for kind in PROPOSED])
 
 
-def examples(spark: SparkSession) -> DataFrame:
-    """(kind, label, features..., unseen): invented values in the example formats, alone and three in a
-    row, as the generators propose them. Spans across two values are no personal data; mere parts of
-    personal data are left out. Every fourth example is kept from the trees, to set the thresholds."""
-    formats = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(label).alias("label"), F.lit(b).alias("before"),
-                                 F.lit(v).alias("format")) for k, label, b, v in EXAMPLE_FORMATS])
-    rows = spark.range(0, EXAMPLES, 1, 2).withColumn("f", F.element_at(formats, (F.col("id") % len(EXAMPLE_FORMATS) + 1).cast("int")))
+def _with_check_digit(value: Column) -> Column:
+    """``value`` with the digit in place of % that makes its digits pass the Luhn check, or in place of ! the next one."""
+    digits = F.array(*[F.lit(str(d)) for d in range(10)])
+    passes = lambda d: F.call_function("luhn_check", _digits(F.regexp_replace(value, F.lit("[%!]"), d)))
+    right = F.filter(digits, passes)[0]
+    wrong = F.pmod(right.cast("int") + 1, F.lit(10)).cast("string")
+    return F.when(value.rlike("[%!]"), F.replace(F.replace(value, F.lit("%"), right), F.lit("!"), wrong)).otherwise(value)
+
+
+def examples(spark: SparkSession, formats: tuple = EXAMPLE_FORMATS, count: int = EXAMPLES) -> DataFrame:
+    """(of: kind, label, format, personal: of the format, features...): ``count`` invented values in ``formats``, alone and three in a row, as the
+    generators propose them. Spans across two values are no personal data; mere parts of personal data are left out."""
+    listed = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(label).alias("label"), F.lit(b).alias("before"),
+                                F.lit(v).alias("format")) for k, label, b, v in formats])
+    rows = spark.range(0, count, 1, 2).withColumn("f", F.element_at(listed, (F.col("id") % len(formats) + 1).cast("int")))
     draw = lambda n, *of: F.pmod(F.xxhash64("id", *of), F.lit(n))
-    digit = lambda k: lambda c, i: F.when(c == "#", draw(10, i, F.lit(k)).cast("string")).otherwise(c)
+    digit = lambda k: lambda c, i: (
+        F.when(c == "#", draw(10, i, F.lit(k)).cast("string")).when(c == "&", F.lower(F.hex(draw(16, i, F.lit(k))))).otherwise(c)
+    )
     values = F.array(*[F.array_join(F.transform(F.split("f.format", ""), digit(k)), "") for k in range(3)])
+    values = F.transform(values, _with_check_digit)
     gap = F.element_at(F.array(*map(F.lit, GAPS)), (draw(len(GAPS), F.lit("gap")) + 1).cast("int"))
-    count = F.when(draw(2, F.lit("count")) == 0, 1).otherwise(3)
+    in_a_row = F.when(draw(2, F.lit("count")) == 0, 1).otherwise(3)
     lead = F.concat(F.lit("some words "), F.col("f.before"))
-    text = F.concat(lead, F.concat_ws("", F.slice(F.transform(values, lambda v, i: F.when(i > 0, F.concat("gap", v)).otherwise(v)), 1, count)),
+    text = F.concat(lead, F.concat_ws("", F.slice(F.transform(values, lambda v, i: F.when(i > 0, F.concat("gap", v)).otherwise(v)), 1, in_a_row)),
                     F.lit(" and more"))
     spans = F.filter(_proposals(F.col("text")), lambda s: s["kind"] == F.col("f.kind"))
     size, length = F.length("f.format"), F.col("span.end") - F.col("span.start")
@@ -204,9 +249,9 @@ def examples(spark: SparkSession) -> DataFrame:
     return (
         rows.withColumn("gap", gap).withColumn("text", text).select("*", F.explode(spans).alias("span"))
         .where((F.col("f.label") == 0) | whole | (offset + length > size))
-        .select(F.when(whole, F.col("f.label")).otherwise(0).alias("label"), "span.kind", _features(F.col("span")).alias("x"),
-                (F.xxhash64("id") % 4 == 0).alias("unseen"))
-        .select("kind", "label", "unseen", "x.*")
+        .select(F.when(whole, F.col("f.label")).otherwise(0).alias("label"), F.col("span.kind").alias("of"), "f.format",
+                (F.col("f.label") == 1).alias("personal"), _features(F.col("span")).alias("x"))
+        .select("of", "label", "format", "personal", "x.*")
     )
 
 
@@ -232,15 +277,24 @@ def _margin(trees: tuple, x: Column) -> Column:
     return total
 
 
+def _thresholds(unseen: DataFrame, seen: DataFrame) -> dict[str, float]:
+    """The lowest margin to accept for each kind: halfway between what the formats without personal data reach and what
+    personal data in unseen formats reaches, or just above the former where the two overlap."""
+    rows = unseen.unionByName(seen.where("not personal"))
+    false = F.percentile(F.when(~F.col("personal"), F.col("margin")), F.lit(1 - FALSE_ALARMS))
+    true = F.percentile(F.when(F.col("label") == 1, F.col("margin")), F.lit(MISSED))
+    limits = rows.groupBy("of").agg(false.alias("false"), F.greatest(false, true).alias("true"))
+    return {r["of"]: (r["false"] + r["true"]) / 2 for r in limits.collect()}
+
+
 def fit(spark: SparkSession) -> PiiModel:
-    """Train the trees on the invented examples and set each kind's threshold on the unseen ones."""
+    """Train the trees on the invented examples and set each kind's threshold with the help of those in unseen formats."""
     rows = examples(spark).cache()
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where("not unseen"))
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(assembled)
     trees = tuple((w, _nodes(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees))
-    margins = rows.where("unseen and label = 0").withColumn("x", F.struct(*FEATURES))
-    highest = margins.groupBy("kind").agg(F.percentile(_margin(trees, F.col("x")), F.lit(1 - FALSE_ALARMS)).alias("margin"))
-    thresholds = {r["kind"]: max(0.0, r["margin"]) for r in highest.collect()}
+    judged = lambda made: made.select("of", "label", "personal", _margin(trees, F.struct(*FEATURES)).alias("margin"))
+    thresholds = _thresholds(judged(examples(spark, UNSEEN_FORMATS, EXAMPLES // 2)), judged(rows))
     rows.unpersist()
     return PiiModel(trees, thresholds)
 
@@ -284,18 +338,18 @@ def _touches(ordered: Column, span: Column) -> Column:
 
 
 def _accepted(model: PiiModel, strict: Column, proposals: Column) -> Column:
-    """The best proposals of each kind that touch no strict span and pass the trees' threshold."""
+    """The best proposals of each kind that touch no strict span and whose margin lies above the threshold of their kind."""
 
     def good(by_kind: Column, span: Column) -> Column:
-        passed = F.lit(False)
-        for kind, threshold in model.thresholds.items():
-            passed = passed | ((span["kind"] == kind) & (span["margin"] > threshold))
+        passed = span["margin"] > 0
         for kind in KINDS:
             passed = passed & ~_touches(by_kind[kind], span)
         return passed
 
+    thresholds = F.create_map(*[F.lit(v) for pair in model.thresholds.items() for v in pair])
+    above = lambda span: _margin(model.trees, span["x"]) - thresholds[span["kind"]]
     judged = F.transform(proposals, lambda s: s.withField("x", _features(s)))
-    judged = F.transform(judged, lambda s: s.withField("margin", _margin(model.trees, s["x"])).dropFields("x"))
+    judged = F.transform(judged, lambda s: s.withField("margin", above(s)).dropFields("x"))
     # The lambda's argument holds the strict spans of each kind, so that they are picked once.
     by_kind = F.array(F.struct(*[of_kind(strict, kind).alias(kind) for kind in KINDS]))
     free = F.transform(by_kind, lambda spans: F.filter(judged, lambda s: good(spans, s)))
