@@ -150,6 +150,17 @@ def test_bucket_links_connect_like_all_pairs():
     assert groups(links) == groups(passing)
 
 
+def test_every_pair_within_four_bits_is_linked(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**64, 3000, dtype=np.uint64)
+    flips = [sum(1 << int(bit) for bit in rng.choice(64, 4 + i % 2, replace=False)) for i in range(len(base))]
+    other = base ^ np.array(flips, np.uint64)  # every second one five bits away
+    prints = np.concatenate((base, other)).view(np.int64)
+    rows = spark.createDataFrame([(int(p),) for p in prints], "fingerprint long")
+    found = {frozenset((r.a, r.b)) for r in simhash.links(rows).collect()}
+    assert found == {frozenset(map(int, pair)) for pair in zip(prints[:3000:2], prints[3000::2])}
+
+
 def test_long_chains_become_one_component(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     made = connected_components(edges.unionByName(spark.createDataFrame([(500, 400)], "a long, b long"))).collect()

@@ -2,10 +2,10 @@
 
 Candidates come from pigeonring filtering. The 64 bits form a ring of five segments. If two
 fingerprints differ in at most d bits, some segment starts a chain in which the first k segments
-together differ in at most k*d/5 bits, for every k. With d = 4 the first segment is equal and the
-second differs in at most one bit, so one of the second's halves is equal too: fingerprints are
-bucketed by segment and half of the next one, and pairs in a bucket must pass the chain's budgets
-before their full distance is counted.
+together differ in at most k*d/5 bits, for every k. With d = 4 the first segment is equal, the second
+differs in at most one bit and the second and third together in at most two. So of their four halves two
+are equal as well: fingerprints are bucketed by a segment and two halves of the next ones, about 26 bits,
+and pairs in a bucket must pass the chain's budgets before their full distance is counted.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
@@ -26,6 +26,10 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 # Segments of the ring: (lowest bit, bits).
 SEGMENTS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+# Halves of the two segments after a chain's first. One of these pairs is equal whenever at most one bit differs in the
+# halves 0 and 1, and at most two in all four.
+EQUAL_HALVES = ((0, 1), (0, 2), (0, 3), (1, 2), (1, 3))
+KIND_SHIFT = 40
 PAIRWISE_BUCKET = 8
 
 
@@ -69,19 +73,29 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     return map_slices(source, run, schema)
 
 
-def _bucket_keys(fingerprint):
-    """The ten bucket keys of a fingerprint: start segment, half of the next segment, their bits."""
+def _bits(fingerprint: Column, low: int, size: int) -> Column:
+    return F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << size) - 1))
+
+
+def _bucket_keys(fingerprint: Column) -> Column:
+    """The 25 bucket keys of a fingerprint: start segment, which halves of the next two, and all their bits."""
     keys = []
-    for i, (low, bits) in enumerate(SEGMENTS):
-        next_low, next_bits = SEGMENTS[(i + 1) % len(SEGMENTS)]
-        own = F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << bits) - 1))
-        cut = next_bits // 2
-        for half, (start, size) in enumerate(((next_low, cut), (next_low + cut, next_bits - cut))):
-            part = F.shiftrightunsigned(fingerprint, start).bitwiseAND(F.lit((1 << size) - 1))
-            keys.append(F.lit((2 * i + half) << 40) + F.shiftleft(own, 20) + part)
+    for i, segment in enumerate(SEGMENTS):
+        halves = []
+        for low, size in (SEGMENTS[(i + k) % len(SEGMENTS)] for k in (1, 2)):
+            cut = size // 2
+            halves += [_bits(fingerprint, low, cut), _bits(fingerprint, low + cut, size - cut)]
+        for number, (one, other) in enumerate(EQUAL_HALVES):
+            kind = F.lit((len(EQUAL_HALVES) * i + number) << KIND_SHIFT)
+            keys.append(kind + F.shiftleft(_bits(fingerprint, *segment), 20) + F.shiftleft(halves[one], 10) + halves[other])
     return F.array(*keys)
 
 
+def _ring_start(keys: np.ndarray) -> np.ndarray:
+    """The start segment that bucket keys tell."""
+    return (keys >> KIND_SHIFT) // len(EQUAL_HALVES)
+
+
 def near(ring_start: np.ndarray, a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
     """Which pairs pass the chain that starts at segment ``ring_start`` and differ in at most
     ``distance`` bits; the last budget of the chain is the full distance."""
@@ -124,11 +138,11 @@ def _links_of_sorted(keys: np.ndarray, prints: np.ndarray, distance: int) -> np.
         if not at.size:
             break
         a, b = small_prints[at], small_prints[at + shift]
-        hit = near((small_keys[at] >> 41).astype(np.int64), a, b, distance)
+        hit = near(_ring_start(small_keys[at]), a, b, distance)
         found.append(np.stack((a[hit], b[hit]), axis=1))
     starts = np.concatenate(([0], edges))
     for start, size in zip(starts[sizes > PAIRWISE_BUCKET], sizes[sizes > PAIRWISE_BUCKET]):
-        links = bucket_links(int(keys[start] >> 41), prints[start : start + size], distance)
+        links = bucket_links(int(_ring_start(keys[start])), prints[start : start + size], distance)
         found.append(np.array(links, np.uint64).reshape(-1, 2))
     return np.concatenate(found) if found else np.zeros((0, 2), np.uint64)
 
