@@ -70,6 +70,18 @@ def test_lines_come_back_when_documents_are_deleted(spark):
     assert kept(line_dedup.change_index(more, extra, delete=True)) == whole
 
 
+def test_a_growing_line_index_gets_more_shards(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 4)
+    docs = documents(spark, ["shared\nown", "shared"])
+    extra = documents(spark, ["shared\n" + "\n".join(f"line {i}" for i in range(20)), "own"])
+    index = line_dedup.build_index(docs, min_docs=3)
+    more = line_dedup.change_index(index, extra)
+    assert (index.shards, more.shards) == (1, 6)
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs, more).orderBy("doc_id").collect()] == ["own", ""]
+    fewer = line_dedup.change_index(more, extra, delete=True)
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs, fewer).orderBy("doc_id").collect()] == ["shared\nown", "shared"]
+
+
 def test_cuckoo_filter_forgets_deleted_keys():
     keys = [os.urandom(16) for _ in range(3000)]
     held = line_dedup.CuckooFilter.build(keys)

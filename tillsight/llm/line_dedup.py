@@ -156,20 +156,26 @@ def _filters_of(repeated: DataFrame) -> DataFrame:
     return repeated.select("shard", "key").groupBy("shard").applyInArrow(build, "shard int, filter binary")
 
 
+def _sharded(counted: DataFrame, total: int, min_docs: int) -> LineIndex:
+    """The index of ``counted`` (key, n_docs), which has ``total`` rows."""
+    shards = max(1, math.ceil(total / KEYS_PER_SHARD))
+    counts = counted.select(_shard(shards), "key", "n_docs")
+    return LineIndex(counts, keep(_filters_of(counts.where(F.col("n_docs") >= min_docs))), shards, min_docs)
+
+
 def build_index(docs: DataFrame, text: str = "text", min_docs: int = 10) -> LineIndex:
     """The index of a corpus. The number of shards grows with the number of distinct lines, so
     a shard always fits one task."""
     counted = keep(count_keys(docs, text))
-    shards = max(1, math.ceil(counted.count() / KEYS_PER_SHARD))
-    counts = counted.select(_shard(shards), "key", "n_docs")
-    return LineIndex(counts, keep(_filters_of(counts.where(F.col("n_docs") >= min_docs))), shards, min_docs)
+    return _sharded(counted, counted.count(), min_docs)
 
 
 def change_index(index: LineIndex, docs: DataFrame, text: str = "text", delete: bool = False) -> LineIndex:
     """The index after ``docs`` were added to the corpus, or deleted from it.
 
     Filters change by single insertions and deletions: only keys whose count crosses
-    ``min_docs`` are touched. Deleting documents that were added before restores the index.
+    ``min_docs`` are touched. Deleting documents that were added before restores the index. Once shards hold twice
+    the lines they should, the index is divided into more of them.
     """
     sign = -1 if delete else 1
     change = count_keys(docs, text).select(_shard(index.shards), "key", (sign * F.col("n_docs")).alias("change"))
@@ -179,6 +185,10 @@ def change_index(index: LineIndex, docs: DataFrame, text: str = "text", delete:
         .groupBy("shard", "key")
         .agg(F.sum("n_docs").alias("before"), F.sum(F.col("n_docs") + F.col("change")).alias("n_docs"))
     )
+    counts = merged.where("n_docs > 0").select("shard", "key", "n_docs")
+    total = counts.count()
+    if total > 2 * KEYS_PER_SHARD * index.shards:
+        return _sharded(counts, total, index.min_docs)
     was, now = F.col("before") >= index.min_docs, F.col("n_docs") >= index.min_docs
     crossed = merged.where(was != now).select("shard", "key", now.alias("enters"))
 
@@ -199,7 +209,6 @@ def change_index(index: LineIndex, docs: DataFrame, text: str = "text", delete:
     )
     # A filter that ran full is rebuilt, larger, from the exact table.
     full = filters.where(F.length("filter") == 0).select("shard")
-    counts = merged.where("n_docs > 0").select("shard", "key", "n_docs")
     rebuilt = _filters_of(counts.where(F.col("n_docs") >= index.min_docs).join(full, "shard"))
     filters = keep(filters.where(F.length("filter") > 0).unionByName(rebuilt))
     return LineIndex(counts, filters, index.shards, index.min_docs)
