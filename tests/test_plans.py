@@ -7,6 +7,7 @@ import pytest
 
 from tillsight.config import ReportParams, apply_recommended_conf
 from tillsight.operators import facts, lines, periods, spine
+from tillsight.plans import queries
 from tillsight.sources import Sources
 
 PARAMS = ReportParams(as_of=dt.date(2023, 3, 31))
@@ -61,6 +62,30 @@ def test_comparison_joins_cells_not_rows(src, capsys):
     assert "count(1)" in text
 
 
+@pytest.mark.parametrize("name", [
+    "refresh_cash_reporting",
+])
+def test_the_grid_is_compared_where_it_is_made(spark, data_dir, monkeypatch, capsys, name):
+    """With cells too big to broadcast, the grid's rows go from their last multiplication through both joins
+    without a shuffle or a sort."""
+    made, compare = [], periods.period_comparison
+
+    def recorded(*args):
+        made.append(compare(*args))
+        return made[-1]
+
+    monkeypatch.setattr(periods, "period_comparison", recorded)
+    getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = plan_text(made[0].select("*"), capsys).split("\n\n")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above = tree[: tree.index("BroadcastNestedLoopJoin")]
+    assert above.count("ShuffledHashJoin") == 2
+    assert "Exchange" not in above and "Sort" not in above
+
+
 def test_hot_transaction_is_split_and_result_unchanged(spark, data_dir, capsys):
     """A third of the lines under one transaction id: adaptive execution splits that id in the
     joins (the grouping then shuffles on its full key) and the sales table is unchanged."""

@@ -9,6 +9,8 @@ numbers come from joining per-cell totals and row counts instead of rows:
     x_n_1 = (sum of x over comparison rows, 0 if none) * max(n, 1)
 
 so the join never builds the ``n x m`` rows. ``exact_period_totals`` drops the factors.
+The grid is far larger than the cells. Both joins hash the cells and let the grid's rows pass by,
+so a grid divided by store and payment type, as it is made, is neither shuffled nor sorted.
 Matching is plain equality (a null never matches). Currency is not matched unless
 ``match_currency``: a store with two currencies then shows the same mixed totals under each.
 """
@@ -73,7 +75,9 @@ def period_comparison(
     comparison = _side(add_cells(comparison_cells, keys), keys, "the_date_transaction_comp", "_n_1")
     current_keys = list(keys)
     comparison_keys = ["the_date_transaction_comp" if k == "the_date_transaction" else k for k in keys]
-    joined = spine.join(current, current_keys, "left").join(comparison, comparison_keys, "left")
+    joined = spine.join(current.hint("shuffle_hash"), current_keys, "left").join(
+        comparison.hint("shuffle_hash"), comparison_keys, "left"
+    )
 
     def total(measure: str, suffix: str, other: str) -> F.Column:
         """Most grid rows sold nothing: their zeros need no decimal arithmetic."""

@@ -3,7 +3,8 @@
 Members come from the sales table, so a store without sales has no grid rows, and a null is a
 member like any value. The grid is by definition the product of four member sets. Each set is
 written as a small table first, so Spark plans the product with their real sizes and every build
-reads the sources anew.
+reads the sources anew. Making the grid's rows again from these sets costs less than reading or
+shuffling them, so they are divided among the tasks before they are multiplied.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ MEMBER_ORDERS: tuple[tuple[str, ...], ...] = (
     ("unv_label",),
 )
 
+# What divides the grid among tasks: columns that the comparison matches on both of its sides.
+DIVIDED_BY: tuple[str, ...] = ("cnt_country_code", "store_name", "store_number", "type_canal", "mop")
+
 
 def spine_store_channels(cash_fact: DataFrame) -> DataFrame:
     """Distinct store tuples of the sales table, each in both channels."""
@@ -70,13 +74,16 @@ def spine_members(cash_fact: DataFrame, calendar: DataFrame, params: ReportParam
 
 
 def grid_product(members: list[DataFrame]) -> DataFrame:
-    """Every combination of the member sets' rows. The first two sets' combinations are spread
-    over all tasks before the others multiply them."""
-    first, second, *others = [keep(df) for df in members]
-    grid = first.crossJoin(second).repartition(first.sparkSession.sparkContext.defaultParallelism)
-    for member in others:
-        grid = grid.crossJoin(member)
-    return grid
+    """Every combination of the member sets' rows.
+
+    Stores and payment types are divided among the tasks by :data:`DIVIDED_BY` before days and universes multiply
+    them, so a join on these columns and others finds the grid's rows in place. Rows that differ only in their
+    universe follow each other, which keeps written grids small."""
+    days, stores, payments, universes = [keep(df) for df in members]
+    spark = days.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    divided = stores.crossJoin(F.broadcast(payments)).repartition(tasks, *DIVIDED_BY)
+    return divided.crossJoin(F.broadcast(days)).crossJoin(F.broadcast(universes))
 
 
 def reporting_spine(cash_fact: DataFrame, calendar: DataFrame, params: ReportParams) -> DataFrame:

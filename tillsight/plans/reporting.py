@@ -111,10 +111,16 @@ class CashReport:
     def build_cash_fact_formatted(self, cash_fact: DataFrame) -> DataFrame:
         return self.store.replace(facts.cash_fact_formatted(cash_fact), "cash_fact_formatted", MONTHS, self.params.as_of)
 
-    def build_reporting_spine(self, cash_fact: DataFrame) -> DataFrame:
-        grid = spine.reporting_spine(cash_fact, self.sources.day_calendar, self.params)
+    def reporting_spine(self, cash_fact: DataFrame) -> DataFrame:
+        """The grid, made from its written member sets by whatever reads it."""
+        return spine.reporting_spine(cash_fact, self.sources.day_calendar, self.params)
+
+    def write_reporting_spine(self, grid: DataFrame) -> DataFrame:
         return self.store.replace(grid, "reporting_spine", as_of=self.params.as_of)
 
+    def build_reporting_spine(self, cash_fact: DataFrame) -> DataFrame:
+        return self.write_reporting_spine(self.reporting_spine(cash_fact))
+
     def period_comparison(self, grid: DataFrame, cells: DataFrame) -> DataFrame:
         return periods.period_comparison(grid, cells, self.sources.day_calendar, self.params)
 
@@ -122,13 +128,9 @@ class CashReport:
         comparison = self.period_comparison(grid, facts.daily_cells(cash_fact))
         return self.store.replace(comparison, "period_comparison", as_of=self.params.as_of)
 
-    def _write_grid(self, cash_fact: DataFrame) -> Version:
-        grid = spine.reporting_spine(cash_fact, self.sources.day_calendar, self.params)
-        return self._write(grid, "reporting_spine")
-
-    def _write_comparison(self, grid: Version, cells: Version) -> list[Version]:
+    def _write_comparison(self, grid: DataFrame, cells: Version) -> list[Version]:
         """The comparison and its preview."""
-        made = self.period_comparison(self.store.read(grid), self.store.read(cells))
+        made = self.period_comparison(grid, self.store.read(cells))
         comparison = self._write(made, "period_comparison")
         preview = periods.active_payment_preview(self.store.read(comparison), self.params.preview_rows)
         return [comparison, self._write(preview, PREVIEW)]
@@ -142,11 +144,12 @@ class CashReport:
             cash_fact = self._write(self.cash_fact(), "cash_fact", MONTHS)
             rows = self.store.read(cash_fact)
             writes = {name: functools.partial(self._write, make(rows), name, MONTHS) for name, make in MONTHLY.items()}
-            writes["reporting_spine"] = functools.partial(self._write_grid, rows)
+            grid = self.reporting_spine(rows)
+            writes["reporting_spine"] = functools.partial(self._write, grid, "reporting_spine")
             with concurrent.futures.ThreadPoolExecutor(len(writes)) as pool:
                 started = {name: pool.submit(contextvars.copy_context().run, write) for name, write in writes.items()}
                 made = {name: future.result() for name, future in started.items()}
-            versions = [cash_fact, *made.values(), *self._write_comparison(made["reporting_spine"], made["daily_cells"])]
+            versions = [cash_fact, *made.values(), *self._write_comparison(grid, made["daily_cells"])]
             self.store.publish(*versions)
         written = {version.name: self.store.read(version) for version in versions}
         counts = [
@@ -189,7 +192,7 @@ class CashReport:
             table = self.store.read(versions["cash_fact"])
             others = []
             if "period_comparison" in tables and "daily_cells" in versions:
-                grid = self._write_grid(table)
-                others = [grid, *self._write_comparison(grid, versions["daily_cells"])]
+                grid = self.reporting_spine(table)
+                others = [self._write(grid, "reporting_spine"), *self._write_comparison(grid, versions["daily_cells"])]
             self.store.publish(*versions.values(), *others)
         return table
