@@ -154,7 +154,8 @@ def ordered_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 def _comparison(spark: SparkSession, source_dir: str, job: str, write: bool, **options) -> DataFrame:
     report = _report(spark, source_dir, job, **options)
     cash = report.build_cash_fact()
-    grid = report.build_reporting_spine(cash)
+    grid = report.reporting_spine(cash)
+    report.write_reporting_spine(grid)
     if write:
         return report.build_period_comparison(grid, cash)
     return report.period_comparison(grid, facts.daily_cells(cash))
