@@ -65,6 +65,7 @@ def test_comparison_joins_cells_not_rows(src, capsys):
 @pytest.mark.parametrize("name", [
     "refresh_cash_reporting",
     "period_comparison",
+    "nonzero_quantity_rows",
 ])
 def test_the_grid_is_compared_where_it_is_made(spark, data_dir, monkeypatch, capsys, name):
     """With cells too big to broadcast, the grid's rows go from their last multiplication through both joins
