@@ -68,6 +68,7 @@ def test_comparison_joins_cells_not_rows(src, capsys):
     "nonzero_quantity_rows",
     "active_payment_preview",
     "period_comparison_exact",
+    "period_comparison_by_currency",
 ])
 def test_the_grid_is_compared_where_it_is_made(spark, data_dir, monkeypatch, capsys, name):
     """With cells too big to broadcast, the grid's rows go from their last multiplication through both joins
