@@ -71,7 +71,7 @@ def test_comparison_joins_cells_not_rows(src, capsys):
     "period_comparison_by_currency",
 ])
 def test_the_grid_is_compared_where_it_is_made(spark, data_dir, monkeypatch, capsys, name):
-    """With cells too big to broadcast, the grid's rows go from their last multiplication through both joins
+    """With cells too big to broadcast, the grid's rows go from their last multiplication through the join
     without a shuffle or a sort."""
     made, compare = [], periods.period_comparison
 
@@ -87,7 +87,7 @@ def test_the_grid_is_compared_where_it_is_made(spark, data_dir, monkeypatch, cap
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     above = tree[: tree.index("BroadcastNestedLoopJoin")]
-    assert above.count("ShuffledHashJoin") == 2
+    assert above.count("ShuffledHashJoin") == 1
     assert "Exchange" not in above and "Sort" not in above
 
 

@@ -47,11 +47,6 @@ def daily_cells(cash_fact: DataFrame) -> DataFrame:
     return period_cells(cash_fact, DAILY_KEYS)
 
 
-def add_cells(cells: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """``cells`` with all key columns but ``keys`` summed away."""
-    return sum_measures(cells, keys, F.sum("row_count").alias("row_count")).select(*keys, "row_count", *MEASURES)
-
-
 def weekly_store_totals(cash_fact: DataFrame) -> DataFrame:
     """Quantity and sales per calendar year, ISO week, store number, channel and payment type."""
     return cash_fact.groupBy("year", "week", "store_number", "type_canal", "mop").agg(

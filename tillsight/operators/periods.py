@@ -9,8 +9,9 @@ numbers come from joining per-cell totals and row counts instead of rows:
     x_n_1 = (sum of x over comparison rows, 0 if none) * max(n, 1)
 
 so the join never builds the ``n x m`` rows. ``exact_period_totals`` drops the factors.
-The grid is far larger than the cells. Both joins hash the cells and let the grid's rows pass by,
-so a grid divided by store and payment type, as it is made, is neither shuffled nor sorted.
+The grid is far larger than the cells, so both periods' totals are made per cell and the grid is joined
+to them once. The join hashes the cells and lets the grid's rows pass by: a grid divided by store and
+payment type, as it is made, is neither shuffled nor sorted.
 Matching is plain equality (a null never matches). Currency is not matched unless
 ``match_currency``: a store with two currencies then shows the same mixed totals under each.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import MEASURES, ReportParams
-from tillsight.operators.facts import CELL_KEYS, add_cells
+from tillsight.operators.facts import CELL_KEYS
 from tillsight.operators.spine import year_to_date_days
 
 COMPARISON_KEYS: tuple[str, ...] = (
@@ -33,13 +34,29 @@ COMPARISON_COLUMNS: tuple[str, ...] = COMPARISON_KEYS + tuple(
 )
 
 
-def _side(cells: DataFrame, keys: tuple[str, ...], day_column: str, suffix: str) -> DataFrame:
-    renamed = [F.col(k).alias(day_column) if k == "the_date_transaction" else F.col(k) for k in keys]
-    return cells.select(
-        *renamed,
-        F.col("row_count").alias(f"rows{suffix}"),
-        *[F.col(m).alias(f"{m}{suffix}") for m in MEASURES],
-    )
+def _side(cells: DataFrame, keys: tuple[str, ...], side: str) -> DataFrame:
+    """``cells`` as one side (``_n`` or ``_n_1``) of the comparison, with nulls on the other."""
+    columns = []
+    for name in ("row_count", *MEASURES):
+        for suffix in ("_n", "_n_1"):
+            value = F.col(name) if suffix == side else F.lit(None).cast(cells.schema[name].dataType)
+            columns.append(value.alias(name + suffix))
+    return cells.select(*keys, *columns)
+
+
+def compared_cells(current: DataFrame, comparison: DataFrame, keys: tuple[str, ...], exact: bool) -> DataFrame:
+    """The totals of each cell's day and comparison day, both under the day; null where nothing is summed."""
+    sides = _side(current, keys, "_n").unionByName(_side(comparison, keys, "_n_1"))
+    values = [name + suffix for name in ("row_count", *MEASURES) for suffix in ("_n", "_n_1")]
+    sums = sides.groupBy(*keys).agg(*[F.sum(value).alias(value) for value in values])
+
+    def total(measure: str, suffix: str, other: str) -> F.Column:
+        summed = F.col(measure + suffix)
+        made = summed if exact else summed * F.coalesce(F.col(f"row_count{other}"), F.lit(1))
+        return made.cast("long" if measure == "item_quantity" else "decimal(38,4)").alias(measure + suffix)
+
+    totals = [total(m, *pair) for m in MEASURES for pair in (("_n", "_n_1"), ("_n_1", "_n"))]
+    return sums.select(*keys, *totals)
 
 
 def period_comparison(
@@ -57,11 +74,10 @@ def period_comparison(
         & (F.col("month") <= params.as_of.month)
         & day.between(F.lit(params.year_start), F.lit(params.as_of))
     )
-    current = _side(add_cells(cells.where(year_to_date), keys), keys, "the_date_transaction", "_n")
     comp_day = F.col("day_id_day_comp")
     # At most one row per year-to-date day: a bounded broadcast.
     comparison_days = year_to_date_days(calendar, params).select(
-        F.year(comp_day).alias("year"), F.month(comp_day).alias("month"), comp_day.alias("the_date_transaction")
+        F.year(comp_day).alias("year"), F.month(comp_day).alias("month"), comp_day.alias("the_date_transaction"), "day_id_day"
     ).distinct()
     # The months those days fall in: at most thirteen, known before the scan, so the cells
     # are pruned to them statically.
@@ -69,27 +85,17 @@ def period_comparison(
     in_months = F.lit(False)
     for row in months:
         in_months = in_months | ((F.col("year") == row["year"]) & (F.col("month") == row["month"]))
-    comparison_cells = cells.where(in_months).join(
-        F.broadcast(comparison_days), ["year", "month", "the_date_transaction"], "left_semi"
-    )
-    comparison = _side(add_cells(comparison_cells, keys), keys, "the_date_transaction_comp", "_n_1")
-    current_keys = list(keys)
-    comparison_keys = ["the_date_transaction_comp" if k == "the_date_transaction" else k for k in keys]
-    joined = spine.join(current.hint("shuffle_hash"), current_keys, "left").join(
-        comparison.hint("shuffle_hash"), comparison_keys, "left"
+    comparison = (
+        cells.where(in_months)
+        .join(F.broadcast(comparison_days), ["year", "month", "the_date_transaction"])
+        .withColumn("the_date_transaction", F.col("day_id_day"))
     )
-
-    def total(measure: str, suffix: str, other: str) -> F.Column:
-        """Most grid rows sold nothing: their zeros need no decimal arithmetic."""
-        summed = F.col(f"{measure}{suffix}")
-        made = summed if params.exact_period_totals else summed * F.coalesce(F.col(f"rows{other}"), F.lit(1))
-        kind = "long" if measure == "item_quantity" else "decimal(38,4)"
-        return F.when(summed.isNull(), F.lit(0).cast(kind)).otherwise(made.cast(kind))
-
+    totals = compared_cells(cells.where(year_to_date), comparison, keys, params.exact_period_totals)
+    joined = spine.join(totals.hint("shuffle_hash"), list(keys), "left")
     measures = []
-    for m in MEASURES:
-        measures.append(total(m, "_n", "_n_1").alias(f"{m}_n"))
-        measures.append(total(m, "_n_1", "_n").alias(f"{m}_n_1"))
+    for name in COMPARISON_COLUMNS[len(COMPARISON_KEYS):]:
+        zero = F.lit(0).cast(totals.schema[name].dataType)
+        measures.append(F.coalesce(F.col(name), zero).alias(name))
     return joined.select(*COMPARISON_KEYS, *measures)
 
 
